@@ -8,3 +8,12 @@ DataFrame, SQL and Structured Streaming APIs.
 """
 
 __all__ = ["functions", "operators", "sources", "streaming", "plans"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions and stateful processors of this package run inside Spark's
+# Python workers.  Pickling them by value ships their code with each task, so
+# the workers need not have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

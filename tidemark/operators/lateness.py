@@ -32,21 +32,28 @@ ON_TIME, LATE, TOO_LATE = "on_time", "late", "too_late"
 
 
 def arrival_watermark(df: DataFrame, seq: str, event_time: str, delay_ms: int,
-                      span: int = DEFAULT_SPAN) -> DataFrame:
+                      span: int = DEFAULT_SPAN, prior_max: int | None = None) -> DataFrame:
     """Add ``max_before`` (largest event time among rows with a smaller seq,
-    null for the first) and ``watermark`` (``max_before - delay_ms``)."""
+    null for the first) and ``watermark`` (``max_before - delay_ms``).
+
+    ``prior_max`` is the largest event time of earlier input not in ``df``
+    (the batches a stream has already processed)."""
     scanned = running(df, [], [seq],
                       {"max_before": Running("max", F.col(event_time), "before_value")},
                       bucket_by(seq, span))
+    if prior_max is not None:
+        scanned = scanned.withColumn("max_before",
+                                     F.greatest(F.col("max_before"), F.lit(prior_max).cast("long")))
     return scanned.withColumn("watermark", F.col("max_before") - F.lit(delay_ms))
 
 
 def classify(df: DataFrame, seq: str, event_time: str, window_ms: int,
              delay_ms: int, lateness_ms: int = 0,
-             span: int = DEFAULT_SPAN) -> DataFrame:
+             span: int = DEFAULT_SPAN, prior_max: int | None = None) -> DataFrame:
     """Add ``window_start_ms``, ``window_end_ms``, ``watermark`` and
     ``lateness`` (``on_time``, ``late`` or ``too_late``)."""
-    marked = arrival_watermark(df, seq, event_time, delay_ms, span).drop("max_before")
+    marked = arrival_watermark(df, seq, event_time, delay_ms, span, prior_max) \
+        .drop("max_before")
     start = epoch_ms_window(F.col(event_time), window_ms)
     wm, end = F.col("watermark"), F.col("window_end_ms")
     return (marked.withColumn("window_start_ms", start)

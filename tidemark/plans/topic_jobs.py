@@ -62,3 +62,47 @@ def sensor_topic_filter(spark: SparkSession, data_dir: str,
     out = run_dir(spark, "sensor_topic_filter")
     topics.write_topic_files(topics.encode_sensor_csv(kept), out)
     return spark.read.schema("value string").text(out)
+
+
+PAGE_EVENT_TOPIC_FILTER_SQL = """
+WITH r AS (
+  SELECT DISTINCT part_no, msg_offset, msg_value FROM topic_messages
+  WHERE topic = 'page_events'
+), j AS (
+  SELECT CAST(msg_value AS JSON) AS j FROM r
+  WHERE msg_value IS NOT NULL AND json_valid(msg_value) AND json_type(msg_value) = 'OBJECT'
+), f AS (
+  SELECT CASE WHEN json_type(j, '$.user_id') IN ('BIGINT', 'UBIGINT', 'VARCHAR')
+               AND regexp_full_match(json_extract_string(j, '$.user_id'), '[+-]?[0-9]+')
+              THEN TRY_CAST(json_extract_string(j, '$.user_id') AS BIGINT) END AS user_id,
+         CASE WHEN json_type(j, '$.page_id') IN ('BIGINT', 'UBIGINT', 'VARCHAR')
+               AND regexp_full_match(json_extract_string(j, '$.page_id'), '[+-]?[0-9]+')
+              THEN TRY_CAST(json_extract_string(j, '$.page_id') AS BIGINT) END AS page_id,
+         json_extract_string(j, '$.status') AS status
+  FROM j
+)
+SELECT user_id, page_id, status FROM f WHERE status = 'success'
+"""
+
+
+SENSOR_TOPIC_FILTER_SQL = """
+WITH r AS (
+  SELECT DISTINCT part_no, msg_offset, msg_value AS line FROM topic_messages
+  WHERE topic = 'sensor_csv' AND msg_value IS NOT NULL
+), f AS (
+  SELECT string_split(regexp_replace(line, ',+$', ''), ',') AS fields FROM r
+), v AS (
+  SELECT fields[1] AS id, len(fields) AS nf,
+         CASE WHEN len(fields) >= 2 AND regexp_full_match(fields[2], '[+-]?[0-9]+')
+              THEN TRY_CAST(fields[2] AS BIGINT) END AS ts,
+         regexp_replace(fields[3], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS t3
+  FROM f
+), t AS (
+  SELECT id, nf, ts, CASE WHEN nf >= 3 AND regexp_full_match(t3,
+               '[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)')
+            THEN TRY_CAST(t3 AS DOUBLE) END AS temp
+  FROM v
+)
+SELECT id || ',' || CAST(temp AS VARCHAR) AS value FROM t
+WHERE nf >= 3 AND ts IS NOT NULL AND temp IS NOT NULL AND id = 'sensor_6'
+"""
