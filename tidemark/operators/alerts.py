@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.aggregates import valid_number
 from tidemark.operators.scan import DEFAULT_SPAN, Running, bucket_by, running
+from tidemark.session import materialize
 
 #: Differences this close below the threshold count as reaching it, so that
 #: decimal readings such as 33.0 - 23.0 compare as intended.
@@ -55,27 +56,29 @@ def rising_alerts(df: DataFrame, key: str, seq: str, value: str, time: str,
     runs: one such reading followed by strict rises.  A run's timers depend
     only on its rises and on the time of the next run's first reading, so runs
     are folded independently (with Spark's ``aggregate``), one grouped row per
-    run.  Output: ``key, alert_time``.
+    run; a hot key is spread over its many runs.  The readings with their rise
+    flags are written once to the shared folder between the two passes.
+    Output: ``key, alert_time``.
     """
     interval_us = int(round(interval_s * 1_000_000))
     prev = previous_reading(df, key, seq, value, span)
     rise = F.col("previous").isNotNull() & (F.col(value) > F.col("previous"))
-    t_us = F.unix_micros(F.col(time))
-    flagged = prev.select(key, seq, t_us.alias("_t"), rise.alias("_rise"),
-                          F.when(rise, 0).otherwise(1).alias("_rise_last"))
+    flagged = materialize(prev.select(
+        key, seq, F.unix_micros(F.col(time)).alias("_t"), rise.alias("_rise"),
+        F.when(rise, 0).otherwise(1).alias("_rise_last")), "rising_alerts")
     # Of two copies of a reading, the first may rise and the second is flat;
     # ordering rises first within a seq keeps that order.
     runs = running(flagged, [key], [seq, "_rise_last"],
                    {"_run": Running("count", F.when(~F.col("_rise"), F.lit(1)), "upto")},
                    bucket_by(seq, span))
-    per_run = (runs.groupBy(key, "_run").agg(
-        F.min(F.when(~F.col("_rise"), F.col("_t"))).alias("_head_t"),
-        F.array_sort(F.collect_list(F.when(F.col("_rise"), F.struct(
-            F.col(seq).alias("s"), F.col("_t").alias("t"))))).alias("_rises")))
-    nxt = per_run.select(F.col(key).alias("_k2"), (F.col("_run") - 1).alias("_run2"),
-                         F.col("_head_t").alias("_breaker_t"))
-    joined = per_run.join(nxt, on=[F.col(key).eqNullSafe(F.col("_k2")),
-                                   F.col("_run") == F.col("_run2")], how="left")
+    # A run's first reading also breaks the run before it: send it there too.
+    target = F.when(F.col("_rise"), F.array(F.col("_run"))) \
+        .otherwise(F.array(F.col("_run"), F.col("_run") - 1))
+    per_run = (runs.select(key, seq, "_t", "_rise", "_run", F.explode(target).alias("_of"))
+               .groupBy(key, "_of").agg(
+                   F.min(F.when(F.col("_run") > F.col("_of"), F.col("_t"))).alias("_breaker_t"),
+                   F.array_sort(F.collect_list(F.when(F.col("_rise"), F.struct(
+                       F.col(seq).alias("s"), F.col("_t").alias("t"))))).alias("_rises")))
     init = F.struct(F.lit(None).cast("long").alias("due"),
                     F.array().cast("array<bigint>").alias("alerts"))
 
@@ -94,7 +97,7 @@ def rising_alerts(df: DataFrame, key: str, seq: str, value: str, time: str,
         return F.when(last_fires, F.array_append(acc["alerts"], due)).otherwise(acc["alerts"])
 
     alerts = F.aggregate(F.col("_rises"), init, step, finish)
-    return joined.select(key, F.explode(alerts).alias("_due")) \
+    return per_run.select(key, F.explode(alerts).alias("_due")) \
         .select(key, F.timestamp_micros(F.col("_due")).alias("alert_time"))
 
 

@@ -95,22 +95,23 @@ def corrected_firings(classified: DataFrame, key: str, seq: str, value: str,
     accepted = classified.filter(F.col("lateness") != TOO_LATE)
     late = F.col("lateness") == LATE
     grp = Window.partitionBy(key, "window_start_ms")
-    ordered = grp.orderBy(F.col(seq), late.cast("int"))
-    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scored = accepted.select(
-        "*",
-        F.sum(F.when(~late, v)).over(grp).alias("_on_sum"),
-        F.count(F.when(~late, F.lit(1))).over(grp).alias("_on_rows"),
-        F.sum(F.when(late, v)).over(upto).alias("_late_sum"),
-        F.count(F.when(late, F.lit(1))).over(upto).alias("_late_n"))
-    corrected = F.when(F.col("_on_sum").isNull() & F.col("_late_sum").isNull(), F.lit(None)) \
-        .otherwise(F.coalesce("_on_sum", F.lit(0)) + F.coalesce("_late_sum", F.lit(0)))
-    late_rows = scored.filter(late).select(
-        *_window_cols(key), F.col("_late_n").cast("int").alias("firing"),
-        corrected.alias(out))
-    first = on_time_windows(classified, key, {out: F.sum(v)}) \
-        .select(key, "window_start", "window_end", F.lit(0).alias("firing"), out)
-    return first.unionByName(late_rows)
+    upto = grp.orderBy(F.col(seq), late.cast("int")) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    on_sum = F.sum(F.when(~late, v)).over(grp)
+    late_sum = F.sum(F.when(late, v)).over(upto)
+    late_n = F.count(F.when(late, F.lit(1))).over(upto)
+    on_seen = F.count(F.when(~late, F.lit(1))).over(upto)
+    corrected = F.when(on_sum.isNull() & late_sum.isNull(), F.lit(None).cast("long")) \
+        .otherwise(F.coalesce(on_sum, F.lit(0)) + F.coalesce(late_sum, F.lit(0)))
+    # One pass: each late row emits its correction, and the window's first
+    # on-time row emits the on-time firing.
+    firings = F.array(
+        F.when(late, F.struct(late_n.cast("int").alias("firing"), corrected.alias(out))),
+        F.when(~late & (on_seen == 1), F.struct(F.lit(0).alias("firing"), on_sum.alias(out))))
+    return (accepted.select(*_window_cols(key), firings.alias("_fs"))
+            .select(key, "window_start", "window_end",
+                    F.explode(F.filter("_fs", lambda f: f.isNotNull())).alias("_f"))
+            .select(key, "window_start", "window_end", "_f.firing", f"_f.{out}"))
 
 
 def window_results(classified: DataFrame, key: str, value: str, out: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.scan import DEFAULT_SPAN, Running, bucket_by, floor_bucket, running
+from tidemark.session import materialize
 
 
 def time_window(df: DataFrame, keys: list[str], ts: str, size: str,
@@ -64,9 +65,10 @@ def sessions(df: DataFrame, keys: list[str], time_ms: Column, gap_ms: int,
     # value, so they start (or continue) the same session whatever their order.
     prev = running(data, keys, [t], {"_prev": Running("max", F.col(t), "before_value")},
                    bucket)
-    starts = prev.withColumn(
+    # Written once between the passes, so the second does not recompute the first.
+    starts = materialize(prev.withColumn(
         "_start_t", F.when(F.col("_prev").isNull() | (F.col(t) - F.col("_prev") > gap_ms),
-                           F.col(t)))
+                           F.col(t))).drop("_prev"), "sessions")
     # Each event's session start is the latest start at or before it.
     tagged = running(starts, keys, [t],
                      {"_session": Running("max", F.col("_start_t"), "upto")}, bucket)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package relies on.  Time windows are computed on
 # epoch values and are zone independent; the zone only affects how timestamps
@@ -46,3 +46,18 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate result once as Parquet under the shared folder
+    and continue from the written table.
+
+    Multi-pass jobs use this between passes: later passes read the table
+    (columnar, pruned, with real statistics for the planner) instead of
+    recomputing the earlier passes, and a lost executor costs a re-read, not a
+    re-run of the lineage.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
