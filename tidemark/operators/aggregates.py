@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.scan import DEFAULT_SPAN, Running, bucket_by, running
+from tidemark.streaming import keyed_state
 
 
 def valid_number(c: Column) -> Column:
@@ -42,7 +43,9 @@ def running_total(df: DataFrame, key: str, seq: str, value: str, out: str,
                   span: int = DEFAULT_SPAN) -> DataFrame:
     """After every row, the 64-bit sum of non-null ``value`` of its key so far
     (null while none), in ``seq`` order; rows sharing a seq are folded one
-    after the other in either order."""
+    after the other in either order.  Streams keep the total in keyed state."""
+    if df.isStreaming:
+        return keyed_state.running_fold(df, "sum", key, seq, value, out)
     return running(df, [key], [seq],
                    {out: Running("sum", F.col(value).cast("long"))},
                    bucket_by(seq, span))
@@ -51,12 +54,16 @@ def running_total(df: DataFrame, key: str, seq: str, value: str, out: str,
 def running_count(df: DataFrame, key: str, seq: str, out: str = "n",
                   span: int = DEFAULT_SPAN) -> DataFrame:
     """1-based position of every row within its key in ``seq`` order."""
+    if df.isStreaming:
+        return keyed_state.running_fold(df, "count", key, seq, None, out)
     return running(df, [key], [seq], {out: Running("count")}, bucket_by(seq, span))
 
 
 def running_max(df: DataFrame, key: str, seq: str, value: str, out: str,
                 span: int = DEFAULT_SPAN) -> DataFrame:
     """Largest value (nulls and NaN skipped) of the key at or before each row."""
+    if df.isStreaming:
+        return keyed_state.running_fold(df, "max", key, seq, value, out)
     return running(df, [key], [seq],
                    {out: Running("max", valid_number(F.col(value)))},
                    bucket_by(seq, span))
@@ -94,6 +101,8 @@ def sum_changelog(df: DataFrame, key: str, seq: str, value: str,
     where ``value`` is the result carried.  Per key, adds minus withdrawals
     leave exactly the final sum.
     """
+    if df.isStreaming:
+        return keyed_state.sum_changelog(df, key, seq, value)
     v = F.col(value).cast("long")
     scanned = running(df, [key], [seq], {
         "_new": Running("sum", v, "upto"),

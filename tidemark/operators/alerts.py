@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.aggregates import valid_number
 from tidemark.operators.scan import DEFAULT_SPAN, Running, bucket_by, running
 from tidemark.session import materialize
+from tidemark.streaming import keyed_state
 
 #: Differences this close below the threshold count as reaching it, so that
 #: decimal readings such as 33.0 - 23.0 compare as intended.
@@ -36,6 +37,8 @@ def jump_alerts(df: DataFrame, key: str, seq: str, value: str, threshold: float,
     """``seq, key, previous, current`` for each reading that differs from the
     key's previous reading by at least ``threshold``.  The first reading never
     alerts; every reading becomes the previous one."""
+    if df.isStreaming:
+        return keyed_state.jump_alerts(df, key, seq, value, threshold, JUMP_TOLERANCE)
     prev = previous_reading(df, key, seq, value, span)
     return (prev.filter(F.abs(F.col(value) - F.col("previous"))
                         >= F.lit(threshold) - F.lit(JUMP_TOLERANCE))
