@@ -209,3 +209,16 @@ def test_routing_threshold_edges(spark):
     par = spark.createDataFrame([(i,) for i in range(1, 11)] + [(None,)], "v int")
     routes = [r.route for r in routing.route_by_parity(par, "v").collect()]
     assert routes.count("even") == 5 and routes.count("odd") == 6
+
+
+def test_sql_and_dataframe_forms_agree(spark, data_root):
+    import os
+
+    from tidemark.plans import order_jobs, sensor_jobs
+    data_dir = os.path.join(data_root, "sf0.01")
+    a = order_jobs.order_window_stats(spark, data_dir, use_sql=True)
+    b = order_jobs.order_window_stats(spark, data_dir, use_sql=False)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    c = sensor_jobs.filter_project(spark, data_dir, use_sql=True)
+    d = sensor_jobs.filter_project(spark, data_dir, use_sql=False)
+    assert c.exceptAll(d).count() == 0 and d.exceptAll(c).count() == 0 and c.count() > 0

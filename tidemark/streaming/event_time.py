@@ -19,12 +19,15 @@ a failure rewrites its own output instead of adding to it.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import lateness
 from tidemark.operators.scan import DEFAULT_SPAN
+from tidemark.streaming import keyed_state
 
 
 def _finish(query: StreamingQuery, timeout_s: float) -> StreamingQuery:
@@ -147,3 +150,33 @@ def wall_clock_window_counts(spark: SparkSession, readings: DataFrame, out_dir:
     query = (counts.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return _finish(query, timeout_s)
+
+
+def live_rising_alerts(spark: SparkSession, readings: DataFrame, out_dir: str, checkpoint: str,
+                       expected_batches: int, key: str = "sensor_id", seq: str = "seq",
+                       value: str = "temperature", interval_ms: int = 10_000,
+                       trigger: str = "2 seconds", timeout_s: float = 900) -> StreamingQuery:
+    """Run the processing-clock rising alert over a stream until
+    ``expected_batches`` batches with data have been processed and every timer
+    they armed has had time to fire, then stop.  Alerts are appended to
+    ``out_dir`` (Parquet)."""
+    alerts = keyed_state.wall_clock_rising_alerts(readings, key, seq, value, interval_ms)
+    query = (alerts.writeStream.format("parquet").outputMode("append")
+             .option("path", out_dir).option("checkpointLocation", checkpoint)
+             .trigger(processingTime=trigger).start())
+    deadline = time.monotonic() + timeout_s
+    with_data, last_data = set(), None
+    while time.monotonic() < deadline and query.isActive:
+        for p in query.recentProgress:
+            if p.numInputRows > 0 and p.batchId not in with_data:
+                with_data.add(p.batchId)
+                last_data = time.monotonic()
+        if len(with_data) >= expected_batches and \
+                time.monotonic() - last_data > interval_ms / 1000 + 2 and \
+                not query.status["isTriggerActive"]:
+            break
+        time.sleep(0.2)
+    query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    return query
