@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,14 +42,15 @@ def _finish(query: StreamingQuery, timeout_s: float) -> StreamingQuery:
 
 
 def _prior_max(spark: SparkSession, path: str, batch_id: int) -> int | None:
-    """Largest event time over batches before ``batch_id`` (one small row per
-    batch)."""
+    """Largest event time of all batches before ``batch_id``: the cumulative
+    mark the previous batch wrote (one row)."""
+    if batch_id == 0:
+        return None
     try:
-        marks = spark.read.parquet(path)
-    except Exception:  # no batch has completed yet
+        row = spark.read.parquet(f"{path}/batch={batch_id - 1}").first()
+    except AnalysisException:  # the previous batch wrote no mark
         return None
-    row = marks.filter(F.col("batch") < batch_id).agg(F.max("max_event_time")).first()
-    return None if row is None else row[0]
+    return None if row is None else row["max_event_time"]
 
 
 def late_window_job(spark: SparkSession, orders: DataFrame, out_dir: str, checkpoint: str,
@@ -60,8 +62,8 @@ def late_window_job(spark: SparkSession, orders: DataFrame, out_dir: str, checkp
 
     Outputs under ``out_dir``: ``results`` (per batch, the change of each
     touched window: money, non-null count and firings), ``late`` (too-late
-    rows, unchanged) and ``marks`` (each batch's largest event time).  Read the
-    results table with :func:`read_window_results`.
+    rows, unchanged) and ``marks`` (the largest event time up to each batch).
+    Read the results table with :func:`read_window_results`.
     """
     columns = orders.columns
 
@@ -81,7 +83,8 @@ def late_window_job(spark: SparkSession, orders: DataFrame, out_dir: str, checkp
               F.max(F.when(F.col("lateness") == lateness.ON_TIME, 1).otherwise(0)).alias("fired"),
               F.count(F.when(F.col("lateness") == lateness.LATE, 1)).alias("late_firings"))
          .write.mode("overwrite").parquet(f"{out_dir}/results/batch={batch_id}"))
-        batch.agg(F.max(event_time).alias("max_event_time")) \
+        mark = F.max(event_time) if prior is None else F.greatest(F.max(event_time), F.lit(prior))
+        batch.agg(mark.cast("long").alias("max_event_time")) \
             .write.mode("overwrite").parquet(f"{out_dir}/marks/batch={batch_id}")
 
     query = (orders.writeStream.foreachBatch(process)
