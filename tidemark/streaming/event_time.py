@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import lateness
 from tidemark.operators.scan import DEFAULT_SPAN
-from tidemark.streaming import keyed_state
+from tidemark.streaming import live_alerts
 
 
 def _finish(query: StreamingQuery, timeout_s: float) -> StreamingQuery:
@@ -163,7 +163,7 @@ def live_rising_alerts(spark: SparkSession, readings: DataFrame, out_dir: str, c
     ``expected_batches`` batches with data have been processed and every timer
     they armed has had time to fire, then stop.  Alerts are appended to
     ``out_dir`` (Parquet)."""
-    alerts = keyed_state.wall_clock_rising_alerts(readings, key, seq, value, interval_ms)
+    alerts = live_alerts.wall_clock_rising_alerts(readings, key, seq, value, interval_ms)
     query = (alerts.writeStream.format("parquet").outputMode("append")
              .option("path", out_dir).option("checkpointLocation", checkpoint)
              .trigger(processingTime=trigger).start())

@@ -1,27 +1,31 @@
 """Streaming word count that emits each word's updated count after every word.
 
 Lines arrive as a stream of ``line_id, line``; arrival order is ``line_id``,
-then the token's position in its line.  Each word's count so far is kept in
-keyed state (``transformWithStateInPandas`` with the RocksDB state store) and
-saved in the checkpoint with every micro-batch, so a restart resumes the
-counts.  Inside a micro-batch a word's occurrences are sorted by
-``(line_id, pos)`` before numbering; results are independent of how the
-stream is cut into batches as long as ``line_id`` rises from one batch to the
-next.
-
-Grouping is by word, so a micro-batch's occurrences of one word are numbered
-in one task; the work per task is bounded by the batch size
-(``maxFilesPerTrigger``), not by the stream's length.
+then the token's position in its line.  The counts so far are kept in keyed
+streaming state (``applyInPandasWithState``), saved in the checkpoint with
+every micro-batch, so a restart resumes them.  Results do not depend on how
+the stream is cut into batches, as long as ``line_id`` rises from one batch
+to the next.
+
+State is keyed by a hash bucket of the word rather than by the word itself:
+one Python call then numbers all words of a bucket at once with vectorised
+pandas operations, instead of one call per distinct word per batch.  Each
+bucket's state holds the counts of the words hashed to it, so
+``state_buckets`` should grow with the vocabulary (about ten thousand words
+per bucket is comfortable).  A bucket's rows of one micro-batch are handled in
+one task, so the work per task is bounded by the batch size
+(``maxFilesPerTrigger``), not by the length of the stream.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tidemark.functions.tokens import line_tokens
@@ -33,26 +37,28 @@ COUNT_SCHEMA = StructType([
     StructField("count", LongType()),
 ])
 
+STATE_SCHEMA = "words array<string>, counts array<bigint>"
 
-class RunningWordCount(StatefulProcessor):
-    """Numbers each occurrence of a word, continuing from the stored count."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", StructType([StructField("n", LongType())]))
+DEFAULT_STATE_BUCKETS = 256
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch.sort_values(["line_id", "pos"], kind="stable")
-        start = self.seen.get()[0] if self.seen.exists() else 0
-        counts = start + pd.RangeIndex(1, len(batch) + 1).to_numpy()
-        self.seen.update((int(counts[-1]),))
-        yield pd.DataFrame({"line_id": batch["line_id"].astype("int64"),
-                            "pos": batch["pos"].astype("int32"),
-                            "word": key[0],
-                            "count": counts.astype("int64")})
 
-    def close(self) -> None:
-        pass
+def _number_words(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Number the occurrences of every word of one state bucket, continuing
+    from the counts stored for the bucket."""
+    batch = pd.concat(list(chunks), ignore_index=True)
+    batch = batch.sort_values(["line_id", "pos"], kind="stable")
+    if state.exists:
+        words, counts = state.get
+        prior = pd.Series(np.asarray(counts, dtype="int64"), index=pd.Index(words, dtype=object))
+    else:
+        prior = pd.Series([], dtype="int64", index=pd.Index([], dtype=object))
+    rank = batch.groupby("word", sort=False).cumcount().to_numpy() + 1
+    start = batch["word"].map(prior).fillna(0).to_numpy(dtype="int64")
+    batch["count"] = start + rank
+    latest = batch.groupby("word", sort=False)["count"].max()
+    merged = latest.combine_first(prior).astype("int64")
+    state.update((merged.index.tolist(), merged.to_numpy().tolist()))
+    yield batch[["line_id", "pos", "word", "count"]]
 
 
 def stream_tokens(lines: DataFrame) -> DataFrame:
@@ -61,9 +67,9 @@ def stream_tokens(lines: DataFrame) -> DataFrame:
         .select("line_id", (F.col("pos") + 1).cast("int").alias("pos"), F.col("col").alias("word"))
 
 
-def running_word_counts(lines: DataFrame) -> DataFrame:
-    """Each token occurrence with its word's count so far (stream or batch)."""
-    return (stream_tokens(lines).groupBy("word")
-            .transformWithStateInPandas(statefulProcessor=RunningWordCount(),
-                                        outputStructType=COUNT_SCHEMA,
-                                        outputMode="Append", timeMode="None"))
+def running_word_counts(lines: DataFrame, state_buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
+    """Each token occurrence of a stream of lines with its word's count so far."""
+    bucket = F.pmod(F.xxhash64("word"), F.lit(state_buckets))
+    return (stream_tokens(lines).withColumn("_bucket", bucket).groupBy("_bucket")
+            .applyInPandasWithState(_number_words, COUNT_SCHEMA, STATE_SCHEMA, "append",
+                                    GroupStateTimeout.NoTimeout))
