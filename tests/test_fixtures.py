@@ -222,3 +222,27 @@ def test_sql_and_dataframe_forms_agree(spark, data_root):
     c = sensor_jobs.filter_project(spark, data_dir, use_sql=True)
     d = sensor_jobs.filter_project(spark, data_dir, use_sql=False)
     assert c.exceptAll(d).count() == 0 and d.exceptAll(c).count() == 0 and c.count() > 0
+
+
+def test_sequence_and_partition_profile(spark):
+    from tidemark.sources.sequence import sequence_scan
+    seq = sequence_scan(spark, 0, 100, 4)
+    assert seq.count() == 101 and seq.rdd.getNumPartitions() == 4
+    kept = seq.filter("id > 10")
+    prof = routing.partition_profile(kept, 4).collect()
+    before = [r.rows for r in prof if r.stage == "before"]
+    after = [r.rows for r in prof if r.stage == "after"]
+    assert sum(before) == sum(after) == 90
+    assert len(after) == 4 and max(after) - min(after) <= 4
+
+
+def test_window_apply_sees_whole_window(spark):
+    df = spark.createDataFrame([("s", ts(t), float(t)) for t in (1, 3, 14, 16, 29)],
+                               "id string, at timestamp, v double")
+    out = windows.window_apply(
+        df, ["id"], "at", "15 seconds", ["at", "v"],
+        lambda rows, start, end: F.struct(end.alias("end"), F.size(rows).alias("n"),
+                                          F.aggregate(rows, F.lit(0.0),
+                                                      lambda a, r: a + r["v"]).alias("total")),
+        "summary").orderBy("window_start").collect()
+    assert [(r.summary.n, r.summary.total) for r in out] == [(3, 18.0), (2, 45.0)]

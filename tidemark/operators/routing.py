@@ -48,3 +48,19 @@ def connect_map(first: DataFrame, first_map: Column, second: DataFrame,
     """Merge two differently typed inputs into one column, with one mapping
     per side."""
     return first.select(first_map.alias(name)).unionByName(second.select(second_map.alias(name)))
+
+
+def partition_profile(df: DataFrame, partitions: int) -> DataFrame:
+    """Rows per partition as the input is laid out (``stage = 'before'``) and
+    after round-robin redistribution into ``partitions`` partitions
+    (``'after'``), to show skew and its repair: ``stage, partition, rows``.
+
+    Both counts are partial aggregates per partition; only one row per
+    partition is shuffled.
+    """
+    def profile(frame: DataFrame, stage: str) -> DataFrame:
+        return (frame.select(F.spark_partition_id().alias("partition"))
+                .groupBy("partition").agg(F.count(F.lit(1)).alias("rows"))
+                .select(F.lit(stage).alias("stage"), "partition", "rows"))
+
+    return profile(df, "before").unionByName(profile(df.repartition(partitions), "after"))

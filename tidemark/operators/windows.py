@@ -40,6 +40,24 @@ def time_window(df: DataFrame, keys: list[str], ts: str, size: str,
                     F.col("_w.end").alias("window_end"), *aggs))
 
 
+def window_apply(df: DataFrame, keys: list[str], ts: str, size: str, columns: list[str],
+                 fn, name: str) -> DataFrame:
+    """A function over all of a window's rows: ``fn`` receives the window's
+    rows (an array of structs of ``columns``, sorted) and its ``start`` and
+    ``end`` columns, and returns the column ``name``.
+
+    The rows of one key's window are gathered in one place, so this suits
+    windows whose contents are bounded; incremental aggregates should use
+    :func:`time_window` instead.
+    """
+    w = F.window(ts, size)
+    grouped = (df.groupBy(*keys, w.alias("_w"))
+               .agg(F.array_sort(F.collect_list(F.struct(*columns))).alias("_rows")))
+    return grouped.select(*keys, F.col("_w.start").alias("window_start"),
+                          F.col("_w.end").alias("window_end"),
+                          fn(F.col("_rows"), F.col("_w.start"), F.col("_w.end")).alias(name))
+
+
 def epoch_ms_window(event_ms: Column, size_ms: int) -> Column:
     """Start (epoch ms) of the epoch-aligned window of ``size_ms`` holding
     ``event_ms``; correct for instants before 1970 as well."""
