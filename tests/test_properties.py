@@ -150,7 +150,7 @@ def test_sessions_match_model(spark, rows):
     got = sorted((r.k, int(r.session_start.timestamp() * 1000), r.n, r.total)
                  for r in windows.sessions(df, ["k"], F.col("t") * 1000, 10_000,
                                            {"n": F.count(F.lit(1)), "total": F.sum("v")},
-                                           bucket_ms=16_000).collect())
+                                           bucket_ms=16_000, hot_rows=3).collect())
     model = []
     for k in {r[0] for r in rows}:
         ev = sorted((t * 1000, v) for kk, t, v in rows if kk == k)

@@ -80,18 +80,44 @@ def bucket_by(order_col: str, span: int = DEFAULT_SPAN) -> Column:
     return floor_bucket(F.col(order_col), span)
 
 
+def _hot_keys(df: DataFrame, keys: list[str], hot_rows: int) -> DataFrame:
+    """Keys with more than ``hot_rows`` rows (at most rows / hot_rows of them),
+    counted with a partial aggregate, as ``_scan_hot_<i>`` columns."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_scan_rows"))
+    return counts.filter(F.col("_scan_rows") > hot_rows).select(
+        *[F.col(k).alias(f"_scan_hot_{i}") for i, k in enumerate(keys)],
+        F.lit(True).alias("_scan_hot"))
+
+
 def running(df: DataFrame, keys: list[str], order: list[str],
-            aggregates: dict[str, Running], bucket: Column | None = None) -> DataFrame:
+            aggregates: dict[str, Running], bucket: Column | None = None,
+            hot_rows: int | None = None) -> DataFrame:
     """Add one column per entry of ``aggregates`` holding its running value.
 
     ``keys`` may be empty for a running value over the whole input.  ``order``
     is the order inside a key; ``bucket`` must be non-decreasing along it
     (defaults to buckets of the first order column).  Null keys form one group.
+
+    With ``hot_rows``, only keys holding more rows than that are cut into
+    buckets; every other key keeps all its rows in one bucket, needs no
+    offsets, and adds one summary row at most.  This keeps the summary table
+    small when most keys are sparse, at the cost of one partial-aggregate
+    count per key.
     """
     if bucket is None:
         bucket = bucket_by(order[0])
     b = "_scan_bucket"
-    data = df.withColumn(b, bucket)
+    if keys and hot_rows is not None:
+        hot = _hot_keys(df, keys, hot_rows)
+        on = [F.col(k).eqNullSafe(F.col(f"_scan_hot_{i}")) for i, k in enumerate(keys)]
+        data = (df.join(hot, on=on, how="left")
+                .withColumn(b, F.when(F.col("_scan_hot"), bucket).otherwise(F.lit(0).cast("long")))
+                .drop(*[f"_scan_hot_{i}" for i in range(len(keys))]))
+        summary_rows = data.filter(F.col("_scan_hot"))
+        data = data.drop("_scan_hot")
+    else:
+        data = df.withColumn(b, bucket)
+        summary_rows = data
     order_cols = [F.col(c) for c in order]
 
     in_bucket = Window.partitionBy(*keys, b).orderBy(*order_cols)
@@ -138,7 +164,7 @@ def running(df: DataFrame, keys: list[str], order: list[str],
             off = F.last(s, ignorenulls=True).over(earlier)
         offsets.append(off.alias(f"_off_{name}"))
     key_alias = {k: f"_scan_key_{i}" for i, k in enumerate(keys)}
-    summaries = (data.groupBy(*keys, b).agg(*summary)
+    summaries = (summary_rows.groupBy(*keys, b).agg(*summary)
                  .select(*[F.col(k).alias(key_alias[k]) for k in keys],
                          F.col(b).alias("_scan_bucket_r"), *offsets))
 
