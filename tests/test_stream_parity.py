@@ -91,3 +91,33 @@ def test_count_window_average(spark, tmp_path, readings):
         .collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-9 for k in got)
+
+
+def test_built_in_windows_and_groups_on_streams(spark, tmp_path, data_root):
+    d = _data_dir(data_root)
+    land = _landing(spark, tmp_path, d, "sensor_readings",
+                    ["seq", "sensor_id", "temperature", "arrived_at"])
+    stream = spark.readStream.schema(
+        "seq long, sensor_id string, temperature double, arrived_at timestamp") \
+        .option("maxFilesPerTrigger", 1).parquet(land)
+    batch = spark.read.parquet(f"{d}/sensor_readings.parquet")
+    counts = {"readings": F.count(F.lit(1))}
+    cases = {
+        "windows": (windows.time_window(stream, ["sensor_id"], "arrived_at", "15 seconds", counts),
+                    windows.time_window(batch, ["sensor_id"], "arrived_at", "15 seconds", counts)),
+        "groups": (aggregates.group_count_avg(stream, "sensor_id", "temperature"),
+                   aggregates.group_count_avg(batch, "sensor_id", "temperature")),
+    }
+    for name, (streamed, expected) in cases.items():
+        query = (streamed.writeStream.outputMode("complete").format("memory")
+                 .queryName(f"parity_{name}")
+                 .option("checkpointLocation", str(tmp_path / f"ck_{name}"))
+                 .trigger(availableNow=True).start())
+        query.awaitTermination(300)
+        got = sorted(map(tuple, spark.table(f"parity_{name}").collect()), key=repr)
+        want = sorted(map(tuple, expected.collect()), key=repr)
+        assert len(got) == len(want)
+        for g, w in zip(got, want):
+            assert g[:-1] == w[:-1]
+            assert g[-1] == w[-1] or (g[-1] != g[-1] and w[-1] != w[-1]) or \
+                abs(g[-1] - w[-1]) < 1e-9
