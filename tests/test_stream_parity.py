@@ -121,3 +121,18 @@ def test_built_in_windows_and_groups_on_streams(spark, tmp_path, data_root):
             assert g[:-1] == w[:-1]
             assert g[-1] == w[-1] or (g[-1] != g[-1] and w[-1] != w[-1]) or \
                 abs(g[-1] - w[-1]) < 1e-9
+
+
+def test_running_max_by_on_streams(spark, tmp_path, data_root):
+    d = _data_dir(data_root)
+    cols = ["seq", "sensor_id", "reading_time", "temperature"]
+    land = _landing(spark, tmp_path, d, "sensor_readings", cols)
+    stream = spark.readStream.schema(
+        "seq long, sensor_id string, reading_time long, temperature double") \
+        .option("maxFilesPerTrigger", 1).parquet(land)
+    batch = spark.read.parquet(f"{d}/sensor_readings.parquet").select(*cols)
+    expected = aggregates.running_max_by(batch, "sensor_id", "seq", "temperature",
+                                         ["reading_time"], span=8)
+    _same(spark, tmp_path, "max_by",
+          aggregates.running_max_by(stream, "sensor_id", "seq", "temperature", ["reading_time"]),
+          expected.select("seq", "sensor_id", "max_seq", "max_reading_time", "max_temperature"))

@@ -77,7 +77,12 @@ def running_max_by(df: DataFrame, key: str, seq: str, value: str,
     largest ``value`` (nulls and NaN skipped); the earliest wins a tie.
 
     Adds ``prefix + c`` for ``seq``, ``value`` and each ``carry`` column.
+    Streams keep the winner in keyed state (one integral carry column).
     """
+    if df.isStreaming:
+        if len(carry) != 1:
+            raise ValueError("the streaming form carries exactly one column")
+        return keyed_state.running_max_by(df, key, seq, value, carry[0], prefix)
     v = valid_number(F.col(value))
     # Larger value first, then smaller seq (negated) wins a tie.
     best = F.when(v.isNotNull(), F.struct(
