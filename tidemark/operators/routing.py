@@ -29,11 +29,10 @@ def route_by_threshold(df: DataFrame, value: str, threshold: float) -> DataFrame
     return route(df, (v > F.lit(threshold)) & ~F.isnan(v), "high", "low")
 
 
-def write_routes(df: DataFrame, path: str, mode: str = "errorifexists") -> dict[str, str]:
-    """Write each route to ``path/route=<name>`` as Parquet in one pass and
-    return nothing but the layout convention."""
+def write_routes(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write each route to its own folder, ``path/route=<name>``, as Parquet
+    in one pass over the input."""
     df.write.mode(mode).partitionBy("route").parquet(path)
-    return {"layout": f"{path}/route=<name>"}
 
 
 def union_all(first: DataFrame, second: DataFrame) -> DataFrame:
