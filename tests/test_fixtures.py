@@ -88,12 +88,12 @@ def test_filtered_union_and_connect(spark):
     got = spark.sql("SELECT * FROM feed_a WHERE amount > 2 UNION ALL "
                     "SELECT * FROM feed_b WHERE amount < 2").collect()
     assert sorted(map(tuple, got)) == [(1, "beer", 3), (1, "diaper", 4), (4, "beer", 1)]
-    words = spark.createDataFrame([("hadoop",), ("spark",), ("flink",)], "w string")
+    words = spark.createDataFrame([("alpha",), ("beta",), ("gamma",)], "w string")
     nums = spark.range(1, 4)
     merged = routing.connect_map(words, F.concat(F.lit("String->String:"), "w"),
                                  nums, F.concat(F.lit("Long->String:"), F.col("id").cast("string")))
     values = sorted(r.value for r in merged.collect())
-    assert "String->String:hadoop" in values and "Long->String:1" in values and len(values) == 6
+    assert "String->String:alpha" in values and "Long->String:1" in values and len(values) == 6
     with pytest.raises(ValueError):
         routing.union_all(words, spark.readStream.format("rate").load())
 
