@@ -136,3 +136,15 @@ def test_running_max_by_on_streams(spark, tmp_path, data_root):
     _same(spark, tmp_path, "max_by",
           aggregates.running_max_by(stream, "sensor_id", "seq", "temperature", ["reading_time"]),
           expected.select("seq", "sensor_id", "max_seq", "max_reading_time", "max_temperature"))
+
+
+def test_delayed_notices_on_streams(spark, tmp_path, data_root):
+    d = _data_dir(data_root)
+    cols = ["seq", "sensor_id", "reading_time"]
+    land = _landing(spark, tmp_path, d, "sensor_readings", cols)
+    stream = spark.readStream.schema("seq long, sensor_id string, reading_time long") \
+        .option("maxFilesPerTrigger", 1).parquet(land)
+    batch = spark.read.parquet(f"{d}/sensor_readings.parquet").select(*cols)
+    _same(spark, tmp_path, "notices",
+          alerts.delayed_notices(stream, "sensor_id", "seq", "reading_time", 5, "1000 days"),
+          alerts.delayed_notices(batch, "sensor_id", "seq", "reading_time", 5))

@@ -104,18 +104,26 @@ def rising_alerts(df: DataFrame, key: str, seq: str, value: str, time: str,
         .select(key, F.timestamp_micros(F.col("_due")).alias("alert_time"))
 
 
-def delayed_notices(df: DataFrame, key: str, seq: str, time_s: str, delay_s: int) -> DataFrame:
+def delayed_notices(df: DataFrame, key: str, seq: str, time_s: str, delay_s: int,
+                    disorder: str = "1 day") -> DataFrame:
     """Each row emits ``length`` (its key's length in code points) at once and
     schedules a notice for its key ``delay_s`` later; notices due at the same
     time for the same key merge into one.  All notices fire by the end.
 
-    Output: ``kind, seq, key, at, id_length``.
+    Output: ``kind, seq, key, at, id_length``.  On a stream the merge is a
+    de-duplication on ``(key, due time)`` whose state is dropped once the
+    event-time watermark (``disorder`` behind the latest due time) passes it;
+    ``disorder`` must cover the latest a reading can arrive, since Spark drops
+    rows behind the watermark.
     """
     lengths = df.select(F.lit("length").alias("kind"), F.col(seq).cast("long").alias("seq"),
                         F.col(key), F.timestamp_seconds(F.col(time_s)).alias("at"),
                         F.length(F.col(key)).cast("int").alias("id_length"))
-    notices = (df.select(key, (F.col(time_s) + F.lit(delay_s)).alias("_due")).distinct()
+    due = df.select(key, F.timestamp_seconds(F.col(time_s) + F.lit(delay_s)).alias("_due"))
+    merged = due.withWatermark("_due", disorder).dropDuplicates([key, "_due"]) \
+        if df.isStreaming else due.distinct()
+    notices = (merged
                .select(F.lit("notice").alias("kind"), F.lit(None).cast("long").alias("seq"),
-                       F.col(key), F.timestamp_seconds(F.col("_due")).alias("at"),
+                       F.col(key), F.col("_due").alias("at"),
                        F.lit(None).cast("int").alias("id_length")))
     return lengths.unionByName(notices)
