@@ -148,3 +148,24 @@ def test_delayed_notices_on_streams(spark, tmp_path, data_root):
     _same(spark, tmp_path, "notices",
           alerts.delayed_notices(stream, "sensor_id", "seq", "reading_time", 5, "1000 days"),
           alerts.delayed_notices(batch, "sensor_id", "seq", "reading_time", 5))
+
+
+def test_rising_alerts_on_streams(spark, tmp_path, data_root):
+    d = _data_dir(data_root)
+    cols = ["seq", "sensor_id", "temperature", "arrived_at"]
+    land = _landing(spark, tmp_path, d, "sensor_readings", cols)
+    stream = spark.readStream.schema(
+        "seq long, sensor_id string, temperature double, arrived_at timestamp") \
+        .option("maxFilesPerTrigger", 1).parquet(land)
+    batch = spark.read.parquet(f"{d}/sensor_readings.parquet").select(*cols)
+    table = str(tmp_path / "out_rise")
+    ingest.run_to_table(alerts.rising_alerts(stream, "sensor_id", "seq", "temperature",
+                                             "arrived_at", 10), table, str(tmp_path / "ck_rise"))
+    got = sorted(map(tuple, spark.read.parquet(table).collect()), key=repr)
+    # Timers due after the last arrival fire only at the end of a bounded
+    # input, which a stream never reaches.
+    last = batch.agg(F.max("arrived_at")).first()[0]
+    want = sorted((tuple(r) for r in alerts.rising_alerts(batch, "sensor_id", "seq", "temperature",
+                                                          "arrived_at", 10).collect()
+                   if r.alert_time <= last), key=repr)
+    assert got == want and len(want) > 0

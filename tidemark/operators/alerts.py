@@ -63,6 +63,8 @@ def rising_alerts(df: DataFrame, key: str, seq: str, value: str, time: str,
     flags are written once to the shared folder between the two passes.
     Output: ``key, alert_time``.
     """
+    if df.isStreaming:
+        return keyed_state.rising_alerts(df, key, seq, value, time, interval_s)
     interval_us = int(round(interval_s * 1_000_000))
     prev = previous_reading(df, key, seq, value, span)
     rise = F.col("previous").isNotNull() & (F.col(value) > F.col("previous"))
