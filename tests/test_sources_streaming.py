@@ -32,16 +32,20 @@ def test_text_scan_plain_and_gzip(spark, tmp_path):
                    ("b/two.txt.gz", "g1"), ("b/two.txt.gz", "g2")]
 
 
-def test_text_overwrite_two_files(spark, tmp_path):
+def test_text_written_to_two_files_and_never_over_existing_files(spark, tmp_path):
     target = str(tmp_path / "out")
-    os.makedirs(target)
-    open(os.path.join(target, "old.txt"), "w").write("stale\n")
     df = spark.createDataFrame([(f"line {i}",) for i in range(10)], "line string")
     text.write_lines(df, "line", target, writers=2)
     files = [f for f in os.listdir(target) if f.startswith("part-")]
-    assert len(files) == 2 and not os.path.exists(os.path.join(target, "old.txt"))
+    assert len(files) == 2
     assert sorted(r.value for r in spark.read.text(target).collect()) == \
         sorted(f"line {i}" for i in range(10))
+    kept = str(tmp_path / "kept")
+    os.makedirs(kept)
+    open(os.path.join(kept, "old.txt"), "w").write("stale\n")
+    with pytest.raises(AnalysisException):
+        text.write_lines(df, "line", kept, writers=2)
+    assert os.listdir(kept) == ["old.txt"]
 
 
 def test_line_stream_resumes_without_repeats(spark, tmp_path):

@@ -36,14 +36,14 @@ def poll_snapshots(spark: SparkSession, url: str, table: str, properties: dict,
     """Read the whole table every ``period_s`` seconds, ``polls`` times, and
     append each snapshot to ``out_path`` tagged with ``snapshot_id`` (1..k).
 
-    Each snapshot is written to its own ``snapshot_id=<n>`` folder, so a
-    rerun of a poll replaces that poll's rows instead of doubling them.
+    Each snapshot is written once, to a new folder under
+    ``snapshot_id=<n>``; nothing already there is replaced.
     """
     for n in range(1, polls + 1):
         started = time.monotonic()
         snap = read_snapshot(spark, url, table, properties, columns, **partitioning)
-        (snap.withColumn("snapshot_id", F.lit(n)).write.mode("overwrite")
-         .parquet(f"{out_path}/snapshot_id={n}"))
+        snap.write.mode("errorifexists").parquet(
+            f"{out_path}/snapshot_id={n}/attempt=a{time.time_ns():020d}")
         if n < polls:
             time.sleep(max(0.0, period_s - (time.monotonic() - started)))
 

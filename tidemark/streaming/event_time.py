@@ -13,8 +13,9 @@ Two forms:
   between micro-batches.  It drops no row that the exact rules keep, so each
   result lies between the window's on-time sum and the sum of all its rows.
 
-Both write every output under a folder per batch id, so a batch replayed after
-a failure rewrites its own output instead of adding to it.
+Both write every output once per batch attempt
+(:mod:`tidemark.streaming.batch_output`); readers keep one committed attempt per
+batch, so a batch replayed after a failure is not counted twice.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators import lateness
 from tidemark.operators.scan import DEFAULT_SPAN
 from tidemark.streaming import live_alerts
+from tidemark.streaming.batch_output import read_batches, write_batch
 
 
 def _finish(query: StreamingQuery, timeout_s: float) -> StreamingQuery:
@@ -47,10 +49,11 @@ def _prior_max(spark: SparkSession, path: str, batch_id: int) -> int | None:
     if batch_id == 0:
         return None
     try:
-        row = spark.read.parquet(f"{path}/batch={batch_id - 1}").first()
+        row = spark.read.parquet(f"{path}/batch={batch_id - 1}").agg(
+            F.max("max_event_time")).first()
     except AnalysisException:  # the previous batch wrote no mark
         return None
-    return None if row is None else row["max_event_time"]
+    return None if row is None else row[0]
 
 
 def late_window_job(spark: SparkSession, orders: DataFrame, out_dir: str, checkpoint: str,
@@ -74,18 +77,20 @@ def late_window_job(spark: SparkSession, orders: DataFrame, out_dir: str, checkp
         # Cut lineage once, into the shared checkpoint folder: the
         # classification feeds three outputs.
         c = c.checkpoint(eager=True)
-        c.filter(F.col("lateness") == lateness.TOO_LATE).select(*columns) \
-            .write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}")
+        write_batch(c.filter(F.col("lateness") == lateness.TOO_LATE).select(*columns),
+                    f"{out_dir}/late", batch_id)
         v = F.col(value).cast("long")
         accepted = c.filter(F.col("lateness") != lateness.TOO_LATE)
-        (accepted.groupBy(key, "window_start_ms", "window_end_ms")
-         .agg(F.sum(v).alias("money"), F.count(v).alias("valued"),
-              F.max(F.when(F.col("lateness") == lateness.ON_TIME, 1).otherwise(0)).alias("fired"),
-              F.count(F.when(F.col("lateness") == lateness.LATE, 1)).alias("late_firings"))
-         .write.mode("overwrite").parquet(f"{out_dir}/results/batch={batch_id}"))
+        write_batch(accepted.groupBy(key, "window_start_ms", "window_end_ms")
+                    .agg(F.sum(v).alias("money"), F.count(v).alias("valued"),
+                         F.max(F.when(F.col("lateness") == lateness.ON_TIME, 1).otherwise(0))
+                         .alias("fired"),
+                         F.count(F.when(F.col("lateness") == lateness.LATE, 1))
+                         .alias("late_firings")),
+                    f"{out_dir}/results", batch_id)
         mark = F.max(event_time) if prior is None else F.greatest(F.max(event_time), F.lit(prior))
-        batch.agg(mark.cast("long").alias("max_event_time")) \
-            .write.mode("overwrite").parquet(f"{out_dir}/marks/batch={batch_id}")
+        write_batch(batch.agg(mark.cast("long").alias("max_event_time")),
+                    f"{out_dir}/marks", batch_id)
 
     query = (orders.writeStream.foreachBatch(process)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -95,7 +100,7 @@ def late_window_job(spark: SparkSession, orders: DataFrame, out_dir: str, checkp
 def read_window_results(spark: SparkSession, out_dir: str, key: str = "user_id") -> DataFrame:
     """The results table: one row per key and window with on-time or late
     rows, as updated by every firing so far: ``money`` and ``firings``."""
-    log = spark.read.parquet(f"{out_dir}/results")
+    log = read_batches(spark, f"{out_dir}/results")
     return (log.groupBy(key, "window_start_ms", "window_end_ms")
             .agg(F.when(F.sum("valued") > 0, F.sum("money")).alias("money"),
                  (F.max("fired") + F.sum("late_firings")).cast("long").alias("firings"))
@@ -104,7 +109,7 @@ def read_window_results(spark: SparkSession, out_dir: str, key: str = "user_id")
 
 
 def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/late").drop("batch")
+    return read_batches(spark, f"{out_dir}/late").drop("batch")
 
 
 def stream_window_sums(spark: SparkSession, orders: DataFrame, out_dir: str, checkpoint: str,
@@ -121,7 +126,7 @@ def stream_window_sums(spark: SparkSession, orders: DataFrame, out_dir: str, che
                     F.col("w.end").alias("window_end"), value))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}")
+        write_batch(batch, f"{out_dir}/updates", batch_id)
 
     query = (sums.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -131,7 +136,7 @@ def stream_window_sums(spark: SparkSession, orders: DataFrame, out_dir: str, che
 def read_latest_updates(spark: SparkSession, out_dir: str, keys: list[str],
                         values: list[str]) -> DataFrame:
     """Latest written value per key from an update log."""
-    log = spark.read.parquet(f"{out_dir}/updates")
+    log = read_batches(spark, f"{out_dir}/updates")
     latest = F.max_by(F.struct(*values), F.col("batch"))
     return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
 
@@ -148,7 +153,7 @@ def wall_clock_window_counts(spark: SparkSession, readings: DataFrame, out_dir:
                       F.col("w.end").alias("window_end"), "readings"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}")
+        write_batch(batch, f"{out_dir}/updates", batch_id)
 
     query = (counts.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

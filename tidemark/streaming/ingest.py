@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidemark.sources.text import read_line_stream
+from tidemark.streaming.batch_output import read_batches, write_batch
 
 
 def landing_stream(spark: SparkSession, landing: str, schema: StructType | str,
@@ -71,14 +72,13 @@ def count_records(spark: SparkSession, stream: DataFrame, out_path: str, checkpo
 
     The running total lives in the streaming aggregation's state, saved in
     the checkpoint with each batch, so a restart resumes it without loss or
-    double counting.  Each batch's total is written to ``batch=<id>``
-    (rewritten if a batch is replayed); :func:`latest_count` reads the
-    newest one.
+    double counting.  Each batch's total is written once per attempt under
+    ``batch=<id>``; :func:`latest_count` reads the newest batch.
     """
     totals = stream.groupBy().agg(F.count(F.lit(1)).alias("records"))
 
     def write_total(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        write_batch(batch, out_path, batch_id)
 
     query = (totals.writeStream.outputMode("complete").foreachBatch(write_total)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -93,5 +93,5 @@ def count_records(spark: SparkSession, stream: DataFrame, out_path: str, checkpo
 
 def latest_count(spark: SparkSession, out_path: str) -> DataFrame:
     """The total written by the newest batch."""
-    totals = spark.read.parquet(out_path)
-    return (totals.orderBy(F.col("batch").desc()).limit(1).select("records"))
+    totals = read_batches(spark, out_path)
+    return totals.orderBy(F.col("batch").desc()).limit(1).select("records")
