@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import aggregates, routing
+from tidemark.operators import aggregates
 from tidemark.operators.scan import DEFAULT_SPAN
 from tidemark.tables import read_table
 
@@ -98,12 +98,17 @@ HAVING_CHANGELOG_SQL = _CHANGELOG_SQL + "SELECT * FROM changes WHERE frequency =
 
 
 def connect_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words and weights merged into one text stream, one mapping per side."""
+    """Words and weights merged into one text stream, one mapping per side.
+
+    Both sides come from the same table here, so each row is mapped to its two
+    outputs in one pass instead of reading the table once per side (the
+    general two-input form is :func:`tidemark.operators.routing.connect_map`).
+    """
     w = _weights(spark, data_dir)
-    return routing.connect_map(
-        w, F.concat(F.lit("String->String:"), F.coalesce(F.col("word"), F.lit("null"))),
-        w, F.concat(F.lit("Long->String:"),
-                    F.coalesce(F.col("frequency").cast("string"), F.lit("null"))))
+    word_side = F.concat(F.lit("String->String:"), F.coalesce(F.col("word"), F.lit("null")))
+    number_side = F.concat(F.lit("Long->String:"),
+                           F.coalesce(F.col("frequency").cast("string"), F.lit("null")))
+    return w.select(F.explode(F.array(word_side, number_side)).alias("value"))
 
 
 CONNECT_MAP_SQL = """
