@@ -18,7 +18,7 @@ from tidemark.operators.scan import DEFAULT_SPAN
 from tidemark.session import run_dir
 from tidemark.tables import read_table
 
-#: Parameters of the original jobs.
+#: Default parameters of the jobs.
 HIGH_TEMPERATURE = 30.0
 JUMP_DEGREES = 10.0
 TUMBLING_WINDOW = "5 minutes"

@@ -20,7 +20,7 @@ from tidemark.operators.scan import DEFAULT_SPAN
 from tidemark.session import run_dir
 from tidemark.tables import read_table
 
-#: Parameters of the original jobs: 5 s windows, 3 s disorder, 3 s lateness
+#: Default parameters: 5 s windows, 3 s disorder, 3 s lateness
 #: (2 s disorder for the window statistics), 10 s session gap.
 WINDOW_MS = 5_000
 DISORDER_MS = 3_000

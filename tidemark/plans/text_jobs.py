@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.tokens import line_tokens
 from tidemark.tables import read_table
 
-#: Words the stop-word job drops by default (the original job blocked one
-#: word; any set of exact strings can be passed).
+#: Words the stop-word job drops by default; any set of exact strings can be
+#: passed.
 DEFAULT_BLOCKED = ("meal",)
 
 

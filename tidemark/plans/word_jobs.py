@@ -15,7 +15,7 @@ from tidemark.operators import aggregates
 from tidemark.operators.scan import DEFAULT_SPAN
 from tidemark.tables import read_table
 
-#: Summed weight the filtered jobs look for (the value the original job used).
+#: Summed weight the filtered jobs look for by default.
 TARGET_WEIGHT = 2
 
 
