@@ -146,7 +146,10 @@ def wall_clock_window_counts(spark: SparkSession, readings: DataFrame, out_dir:
                              window: str = "15 seconds", timeout_s: float = 900) -> StreamingQuery:
     """Readings per key in windows of the processing clock at the moment each
     micro-batch handles them (every row of a batch shares one time)."""
+    # Every row of a batch shares one processing time, so no row is ever
+    # behind the watermark; it only lets finished windows leave the state.
     counts = (readings.withColumn("_pt", F.current_timestamp())
+              .withWatermark("_pt", window)
               .groupBy(key, F.window("_pt", window).alias("w"))
               .agg(F.count(F.lit(1)).alias("readings"))
               .select(key, F.col("w.start").alias("window_start"),
