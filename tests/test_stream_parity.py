@@ -169,3 +169,29 @@ def test_rising_alerts_on_streams(spark, tmp_path, data_root):
                                                           "arrived_at", 10).collect()
                    if r.alert_time <= last), key=repr)
     assert got == want and len(want) > 0
+
+
+def test_sessions_on_streams(spark, tmp_path):
+    schema = "user_id long, money int, event_time long"
+    rounds = [[(1, 1, 0), (1, 2, 5_000), (2, 3, 1_000)],
+              [(1, 4, 30_000), (2, 5, 12_000), (1, 6, 40_000)],
+              [(1, 7, 100_000), (2, 8, 100_000)]]
+    land = str(tmp_path / "land")
+    now = time.time() - 1000
+    for i, rows in enumerate(rounds):
+        stage = str(tmp_path / f"s{i}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(stage)
+        f = [x for x in os.listdir(stage) if x.endswith(".parquet")][0]
+        os.makedirs(land, exist_ok=True)
+        os.rename(os.path.join(stage, f), os.path.join(land, f"{i}.parquet"))
+        os.utime(os.path.join(land, f"{i}.parquet"), (now + i, now + i))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(land)
+    aggs = {"orders": F.count(F.lit(1)), "money": F.sum(F.col("money").cast("long"))}
+    streamed = windows.sessions(stream, ["user_id"], F.col("event_time"), 10_000, aggs,
+                                stream_disorder="0 seconds")
+    table = str(tmp_path / "out")
+    ingest.run_to_table(streamed, table, str(tmp_path / "ck"))
+    got = sorted((r.user_id, int(r.session_start.timestamp()), int(r.session_end.timestamp()),
+                  r.orders, r.money) for r in spark.read.parquet(table).collect())
+    # Sessions ending before the final watermark (100 s) are closed and emitted.
+    assert got == [(1, 0, 15, 2, 3), (1, 30, 50, 2, 10), (2, 1, 11, 1, 3), (2, 12, 22, 1, 5)]

@@ -66,15 +66,28 @@ def epoch_ms_window(event_ms: Column, size_ms: int) -> Column:
 
 def sessions(df: DataFrame, keys: list[str], time_ms: Column, gap_ms: int,
              aggs: dict[str, Column], bucket_ms: int | None = None,
-             unit: str = "ms", hot_rows: int | None = DEFAULT_SPAN) -> DataFrame:
+             unit: str = "ms", hot_rows: int | None = DEFAULT_SPAN,
+             stream_disorder: str = "1 hour") -> DataFrame:
     """Gap sessions per key over an integral epoch time expression.
 
     ``unit`` is ``ms`` or ``us`` and applies to the time, the gap and the
-    bucket.  Only keys with more than ``hot_rows`` rows are cut into buckets.  Returns ``keys, session_start, session_end`` (timestamps: first
-    event, and last event plus the gap) and ``aggs``.  ``bucket_ms`` is the
-    time span of a scan bucket (default: 2^20 gaps).
+    bucket.  Only keys with more than ``hot_rows`` rows are cut into buckets.
+    Returns ``keys, session_start, session_end`` (timestamps: first event, and
+    last event plus the gap) and ``aggs``.  ``bucket_ms`` is the time span of a
+    scan bucket (default: 2^20 gaps).
+
+    On a stream, sessions come from Spark's ``session_window`` under a
+    watermark of ``stream_disorder`` and are emitted in append mode once the
+    watermark passes their end.
     """
     to_ts = {"ms": F.timestamp_millis, "us": F.timestamp_micros}[unit]
+    if df.isStreaming:
+        gap = f"{gap_ms} milliseconds" if unit == "ms" else f"{gap_ms} microseconds"
+        timed = df.withColumn("_sess_ts", to_ts(time_ms)).withWatermark("_sess_ts", stream_disorder)
+        return (timed.groupBy(*keys, F.session_window("_sess_ts", gap).alias("_s"))
+                .agg(*[c.alias(n) for n, c in aggs.items()])
+                .select(*keys, F.col("_s.start").alias("session_start"),
+                        F.col("_s.end").alias("session_end"), *aggs))
     span = bucket_ms or gap_ms * (1 << 20)
     t = "_sess_t"
     data = df.withColumn(t, time_ms)
