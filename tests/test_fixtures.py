@@ -151,7 +151,7 @@ def test_sliding_and_session_windows(spark):
     assert counts == {-5: 2, 0: 3, 5: 2, 10: 1}
     s = spark.createDataFrame([("k", t * 1000) for t in (0, 10, 21)], "k string, t long")
     sess = windows.sessions(s, ["k"], F.col("t"), 10_000, {"n": F.count(F.lit(1))},
-                            bucket_ms=16_000, hot_rows=1).orderBy("session_start").collect()
+                            hot_rows=1).orderBy("session_start").collect()
     assert [(int(r.session_start.timestamp()), int(r.session_end.timestamp()), r.n)
             for r in sess] == [(0, 20, 2), (21, 31, 1)]
 

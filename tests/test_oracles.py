@@ -33,7 +33,7 @@ def test_matches_reference_sql(spark, data_root, module_name, query, tables):
         data_dir = os.path.join(os.path.dirname(data_root.rstrip("/")), tables)
     fn, sql = _job(module_name, query)
     params = inspect.signature(fn).parameters
-    small = {k: v for k, v in (("span", 8), ("bucket_ms", 30_000), ("hot_rows", 8)) if k in params}
+    small = {k: v for k, v in (("span", 8), ("hot_rows", 8)) if k in params}
     extra, missing = diff(fn(spark, data_dir, **small), sql, data_dir)
     assert not extra and not missing, (extra[:3], missing[:3])
 

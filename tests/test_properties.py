@@ -29,14 +29,15 @@ def _with_copies(rows, copies):
 
 @SETTINGS
 @given(st.lists(st.tuples(keys, values), min_size=1, max_size=40),
-       st.sampled_from([1, 2, 4, 64]))
-def test_running_aggregates_match_model(spark, rows, span):
+       st.sampled_from([1, 2, 4, 64]), st.booleans())
+def test_running_aggregates_match_model(spark, rows, span, adaptive):
     data = [(i + 1, k, v) for i, (k, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "seq long, k string, v long")
+    bucketing = {"hot_rows": span} if adaptive else {"bucket": scan.bucket_by("seq", span)}
     out = scan.running(df, ["k"], ["seq"], {
         "s": scan.Running("sum", "v"), "c": scan.Running("count"),
         "m": scan.Running("max", "v", "before"), "l": scan.Running("last", "v", "before"),
-    }, scan.bucket_by("seq", span)).collect()
+    }, **bucketing).collect()
     got = {r.seq: (r.s, r.c, r.m, r.l) for r in out}
     state = defaultdict(lambda: [None, 0, None, None])
     for seq, k, v in data:
@@ -150,7 +151,7 @@ def test_sessions_match_model(spark, rows):
     got = sorted((r.k, int(r.session_start.timestamp() * 1000), r.n, r.total)
                  for r in windows.sessions(df, ["k"], F.col("t") * 1000, 10_000,
                                            {"n": F.count(F.lit(1)), "total": F.sum("v")},
-                                           bucket_ms=16_000, hot_rows=3).collect())
+                                           hot_rows=3).collect())
     model = []
     for k in {r[0] for r in rows}:
         ev = sorted((t * 1000, v) for kk, t, v in rows if kk == k)

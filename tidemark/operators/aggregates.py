@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import DEFAULT_SPAN, Running, bucket_by, running
+from tidemark.operators.scan import DEFAULT_SPAN, Running, running
 from tidemark.streaming import keyed_state
 
 
@@ -48,7 +48,7 @@ def running_total(df: DataFrame, key: str, seq: str, value: str, out: str,
         return keyed_state.running_fold(df, "sum", key, seq, value, out)
     return running(df, [key], [seq],
                    {out: Running("sum", F.col(value).cast("long"))},
-                   bucket_by(seq, span), hot_rows=span)
+                   None, hot_rows=span)
 
 
 def running_count(df: DataFrame, key: str, seq: str, out: str = "n",
@@ -56,7 +56,7 @@ def running_count(df: DataFrame, key: str, seq: str, out: str = "n",
     """1-based position of every row within its key in ``seq`` order."""
     if df.isStreaming:
         return keyed_state.running_fold(df, "count", key, seq, None, out)
-    return running(df, [key], [seq], {out: Running("count")}, bucket_by(seq, span),
+    return running(df, [key], [seq], {out: Running("count")}, None,
                    hot_rows=span)
 
 
@@ -67,7 +67,7 @@ def running_max(df: DataFrame, key: str, seq: str, value: str, out: str,
         return keyed_state.running_fold(df, "max", key, seq, value, out)
     return running(df, [key], [seq],
                    {out: Running("max", valid_number(F.col(value)))},
-                   bucket_by(seq, span), hot_rows=span)
+                   None, hot_rows=span)
 
 
 def running_max_by(df: DataFrame, key: str, seq: str, value: str,
@@ -89,7 +89,7 @@ def running_max_by(df: DataFrame, key: str, seq: str, value: str,
         v.alias("v"), (-F.col(seq)).alias("neg_seq"),
         *[F.col(c).alias(c) for c in carry]))
     scanned = running(df, [key], [seq], {"_best": Running("max", best)},
-                      bucket_by(seq, span), hot_rows=span)
+                      None, hot_rows=span)
     return scanned.select(
         *df.columns,
         (-F.col("_best.neg_seq")).alias(prefix + seq),
@@ -114,7 +114,7 @@ def sum_changelog(df: DataFrame, key: str, seq: str, value: str,
         "_new": Running("sum", v, "upto"),
         "_old": Running("sum", v, "before"),
         "_seen": Running("count", None, "before"),
-    }, bucket_by(seq, span), hot_rows=span)
+    }, None, hot_rows=span)
     change = F.struct(F.lit(True).alias("is_add"), F.col("_new").alias("v"))
     withdraw = F.struct(F.lit(False).alias("is_add"), F.col("_old").alias("v"))
     changes = (F.when(F.col("_seen") == 0, F.array(change))

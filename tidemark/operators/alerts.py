@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.aggregates import valid_number
-from tidemark.operators.scan import DEFAULT_SPAN, Running, bucket_by, running
+from tidemark.operators.scan import DEFAULT_SPAN, Running, running
 from tidemark.session import materialize
 from tidemark.streaming import keyed_state
 
@@ -29,7 +29,7 @@ def previous_reading(df: DataFrame, key: str, seq: str, value: str,
     readings = df.filter(valid_number(F.col(value)).isNotNull())
     return running(readings, [key], [seq],
                    {"previous": Running("last", F.col(value), "before")},
-                   bucket_by(seq, span), hot_rows=span)
+                   None, hot_rows=span)
 
 
 def jump_alerts(df: DataFrame, key: str, seq: str, value: str, threshold: float,
@@ -75,7 +75,7 @@ def rising_alerts(df: DataFrame, key: str, seq: str, value: str, time: str,
     # ordering rises first within a seq keeps that order.
     runs = running(flagged, [key], [seq, "_rise_last"],
                    {"_run": Running("count", F.when(~F.col("_rise"), F.lit(1)), "upto")},
-                   bucket_by(seq, span), hot_rows=span)
+                   None, hot_rows=span)
     # A run's first reading also breaks the run before it: send it there too.
     target = F.when(F.col("_rise"), F.array(F.col("_run"))) \
         .otherwise(F.array(F.col("_run"), F.col("_run") - 1))

@@ -80,13 +80,16 @@ def bucket_by(order_col: str, span: int = DEFAULT_SPAN) -> Column:
     return floor_bucket(F.col(order_col), span)
 
 
-def _hot_keys(df: DataFrame, keys: list[str], hot_rows: int) -> DataFrame:
+def _hot_keys(df: DataFrame, keys: list[str], order_col: str, hot_rows: int) -> DataFrame:
     """Keys with more than ``hot_rows`` rows (at most rows / hot_rows of them),
-    counted with a partial aggregate, as ``_scan_hot_<i>`` columns."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_scan_rows"))
-    return counts.filter(F.col("_scan_rows") > hot_rows).select(
+    with their row count and the range of their first order column, counted
+    with a partial aggregate."""
+    o = F.col(order_col)
+    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_scan_rows"),
+                                  F.min(o).alias("_scan_lo"), F.max(o).alias("_scan_hi"))
+    return stats.filter(F.col("_scan_rows") > hot_rows).select(
         *[F.col(k).alias(f"_scan_hot_{i}") for i, k in enumerate(keys)],
-        F.lit(True).alias("_scan_hot"))
+        "_scan_rows", "_scan_lo", "_scan_hi")
 
 
 def running(df: DataFrame, keys: list[str], order: list[str],
@@ -95,28 +98,33 @@ def running(df: DataFrame, keys: list[str], order: list[str],
     """Add one column per entry of ``aggregates`` holding its running value.
 
     ``keys`` may be empty for a running value over the whole input.  ``order``
-    is the order inside a key; ``bucket`` must be non-decreasing along it
-    (defaults to buckets of the first order column).  Null keys form one group.
+    is the order inside a key (the first column integral); ``bucket``, if
+    given, must be non-decreasing along it.  Null keys form one group.
 
     With ``hot_rows``, only keys holding more rows than that are cut into
     buckets; every other key keeps all its rows in one bucket, needs no
-    offsets, and adds one summary row at most.  This keeps the summary table
-    small when most keys are sparse, at the cost of one partial-aggregate
-    count per key.
+    offsets, and adds one summary row at most.  Without an explicit
+    ``bucket``, a hot key's range of the first order column is cut into equal
+    spans sized to hold about ``hot_rows`` of its rows each, whatever the
+    column's unit (sequence numbers or times).  The counts come from one
+    partial aggregate per key.
     """
-    if bucket is None:
-        bucket = bucket_by(order[0])
     b = "_scan_bucket"
     if keys and hot_rows is not None:
-        hot = _hot_keys(df, keys, hot_rows)
+        hot = _hot_keys(df, keys, order[0], hot_rows)
         on = [F.col(k).eqNullSafe(F.col(f"_scan_hot_{i}")) for i, k in enumerate(keys)]
+        if bucket is None:
+            rows, lo, hi = F.col("_scan_rows"), F.col("_scan_lo"), F.col("_scan_hi")
+            width = F.greatest(F.lit(1.0), (hi - lo + 1).cast("double") * hot_rows / rows)
+            bucket = F.floor((F.col(order[0]) - lo).cast("double") / width).cast("long")
+        is_hot = F.col("_scan_rows").isNotNull()
         data = (df.join(hot, on=on, how="left")
-                .withColumn(b, F.when(F.col("_scan_hot"), bucket).otherwise(F.lit(0).cast("long")))
-                .drop(*[f"_scan_hot_{i}" for i in range(len(keys))]))
-        summary_rows = data.filter(F.col("_scan_hot"))
-        data = data.drop("_scan_hot")
+                .withColumn(b, F.when(is_hot, bucket).otherwise(F.lit(0).cast("long")))
+                .drop(*[f"_scan_hot_{i}" for i in range(len(keys))], "_scan_lo", "_scan_hi"))
+        summary_rows = data.filter(is_hot)
+        data = data.drop("_scan_rows")
     else:
-        data = df.withColumn(b, bucket)
+        data = df.withColumn(b, bucket_by(order[0]) if bucket is None else bucket)
         summary_rows = data
     order_cols = [F.col(c) for c in order]
 

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import DEFAULT_SPAN, Running, bucket_by, floor_bucket, running
+from tidemark.operators.scan import DEFAULT_SPAN, Running, running
 from tidemark.session import materialize
 
 
@@ -65,16 +65,14 @@ def epoch_ms_window(event_ms: Column, size_ms: int) -> Column:
 
 
 def sessions(df: DataFrame, keys: list[str], time_ms: Column, gap_ms: int,
-             aggs: dict[str, Column], bucket_ms: int | None = None,
-             unit: str = "ms", hot_rows: int | None = DEFAULT_SPAN,
+             aggs: dict[str, Column], unit: str = "ms", hot_rows: int = DEFAULT_SPAN,
              stream_disorder: str = "1 hour") -> DataFrame:
     """Gap sessions per key over an integral epoch time expression.
 
-    ``unit`` is ``ms`` or ``us`` and applies to the time, the gap and the
-    bucket.  Only keys with more than ``hot_rows`` rows are cut into buckets.
-    Returns ``keys, session_start, session_end`` (timestamps: first event, and
-    last event plus the gap) and ``aggs``.  ``bucket_ms`` is the time span of a
-    scan bucket (default: 2^20 gaps).
+    ``unit`` is ``ms`` or ``us`` and applies to the time and the gap.  Keys
+    with more than ``hot_rows`` rows are cut into time buckets of about that
+    many rows.  Returns ``keys, session_start, session_end`` (timestamps:
+    first event, and last event plus the gap) and ``aggs``.
 
     On a stream, sessions come from Spark's ``session_window`` under a
     watermark of ``stream_disorder`` and are emitted in append mode once the
@@ -88,21 +86,19 @@ def sessions(df: DataFrame, keys: list[str], time_ms: Column, gap_ms: int,
                 .agg(*[c.alias(n) for n, c in aggs.items()])
                 .select(*keys, F.col("_s.start").alias("session_start"),
                         F.col("_s.end").alias("session_end"), *aggs))
-    span = bucket_ms or gap_ms * (1 << 20)
     t = "_sess_t"
     data = df.withColumn(t, time_ms)
-    bucket = floor_bucket(F.col(t), span)
     # Latest strictly earlier event time; rows sharing a time see the same
     # value, so they start (or continue) the same session whatever their order.
     prev = running(data, keys, [t], {"_prev": Running("max", F.col(t), "before_value")},
-                   bucket, hot_rows)
+                   None, hot_rows)
     # Written once between the passes, so the second does not recompute the first.
     starts = materialize(prev.withColumn(
         "_start_t", F.when(F.col("_prev").isNull() | (F.col(t) - F.col("_prev") > gap_ms),
                            F.col(t))).drop("_prev"), "sessions")
     # Each event's session start is the latest start at or before it.
     tagged = running(starts, keys, [t],
-                     {"_session": Running("max", F.col("_start_t"), "upto")}, bucket, hot_rows)
+                     {"_session": Running("max", F.col("_start_t"), "upto")}, None, hot_rows)
     return (tagged.groupBy(*keys, "_session")
             .agg(F.max(t).alias("_last"), *[c.alias(n) for n, c in aggs.items()])
             .select(*keys,
@@ -120,7 +116,7 @@ def count_windows(df: DataFrame, key: str, seq: str, size: int, slide: int,
     Output: ``key, last_n`` (n at firing) and the aggregates.  Records after
     the last firing emit nothing.
     """
-    numbered = running(df, [key], [seq], {"_m": Running("count")}, bucket_by(seq, span),
+    numbered = running(df, [key], [seq], {"_m": Running("count")}, None,
                        hot_rows=span)
     m = F.col("_m")
     first = F.ceil(m / F.lit(slide)).cast("long") * F.lit(slide)

@@ -194,7 +194,7 @@ FROM s GROUP BY signal_id, ws
 """
 
 
-def traffic_session_sum(spark: SparkSession, data_dir: str, bucket_ms: int | None = None,
+def traffic_session_sum(spark: SparkSession, data_dir: str,
                         hot_rows: int = DEFAULT_SPAN) -> DataFrame:
     """Vehicles per signal over bursts of arrivals separated by more than 10 s."""
     # Arrival times carry microseconds, so sessions are cut in microseconds.
@@ -202,8 +202,7 @@ def traffic_session_sum(spark: SparkSession, data_dir: str, bucket_ms: int | Non
                             F.unix_micros("arrived_at"), SESSION_GAP_MS * 1000,
                             {"lines": F.count(F.lit(1)),
                              "vehicles": F.sum(F.col("vehicles").cast("long"))},
-                            bucket_ms * 1000 if bucket_ms else None, unit="us",
-                            hot_rows=hot_rows)
+                            unit="us", hot_rows=hot_rows)
 
 
 TRAFFIC_SESSION_SUM_SQL = _TRAFFIC_PARSE_SQL + """

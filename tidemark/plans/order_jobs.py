@@ -234,14 +234,13 @@ FROM c GROUP BY ALL
 """
 
 
-def order_session_sum(spark: SparkSession, data_dir: str, bucket_ms: int | None = None,
-                      hot_rows: int = DEFAULT_SPAN) -> DataFrame:
+def order_session_sum(spark: SparkSession, data_dir: str, hot_rows: int = DEFAULT_SPAN) -> DataFrame:
     """Money per user over event-time sessions ended by a 10 s gap; no row is
     dropped for lateness."""
     df = _orders(spark, data_dir).select("user_id", "money", "event_time")
     return windows.sessions(df, ["user_id"], F.col("event_time"), SESSION_GAP_MS,
                             {"orders": F.count(F.lit(1)),
-                             "money": F.sum(F.col("money").cast("long"))}, bucket_ms,
+                             "money": F.sum(F.col("money").cast("long"))},
                             hot_rows=hot_rows)
 
 
