@@ -246,3 +246,10 @@ def test_window_apply_sees_whole_window(spark):
                                                       lambda a, r: a + r["v"]).alias("total")),
         "summary").orderBy("window_start").collect()
     assert [(r.summary.n, r.summary.total) for r in out] == [(3, 18.0), (2, 45.0)]
+
+
+def test_sizing_conf():
+    from tidemark.session import sizing_conf
+    conf = sizing_conf(100 * 1024 ** 4, 8000)
+    assert conf["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (256 * 1024 ** 2))
+    assert sizing_conf(10, 8)["spark.sql.shuffle.partitions"] == "16"

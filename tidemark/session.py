@@ -21,8 +21,32 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Commit only the state changes of each micro-batch, not full snapshots.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+#: Target bytes of one shuffle partition after adaptive coalescing.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, cores: int,
+                target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Shuffle settings for an input of ``input_bytes`` on ``cores`` cores.
+
+    The initial shuffle partition count is sized so each holds about
+    ``target_bytes`` (and at least two waves of tasks); adaptive execution
+    then coalesces small partitions and splits skewed ones at run time.  Scan
+    splits use the same target.  Stateful streams keep the partition count of
+    their first run, so size them before the first start.
+    """
+    partitions = max(2 * cores, -(-int(input_bytes) // target_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+    }
+
 
 def apply_recommended_conf(spark: SparkSession) -> SparkSession:
     """Set the runtime settings above on a live session."""
