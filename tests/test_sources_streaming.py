@@ -24,12 +24,13 @@ def _land(path, name, lines, mtime, compress=False):
 
 
 def test_text_scan_plain_and_gzip(spark, tmp_path):
-    base = str(tmp_path / "texts")
+    base = str(tmp_path / "text files")
     _land(base, "a/one.txt", ["x y", "", "z\r"], 1)
     _land(base, "b/two.txt.gz", ["g1", "g2"], 2, compress=True)
+    _land(base, "c/odd name+1%.txt", ["q"], 3)
     got = sorted(tuple(r) for r in text.read_lines(spark, base).collect())
     assert got == [("a/one.txt", ""), ("a/one.txt", "x y"), ("a/one.txt", "z"),
-                   ("b/two.txt.gz", "g1"), ("b/two.txt.gz", "g2")]
+                   ("b/two.txt.gz", "g1"), ("b/two.txt.gz", "g2"), ("c/odd name+1%.txt", "q")]
 
 
 def test_text_written_to_two_files_and_never_over_existing_files(spark, tmp_path):
