@@ -165,7 +165,10 @@ def test_late_window_stream_matches_batch(spark, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ck")
     stream = ingest.landing_stream(spark, landing, schema, 1)
     event_time.late_window_job(spark, stream, out, ckpt, key="user", span=2)
+    before = sorted(tuple(r) for r in event_time.read_window_results(spark, out, "user").collect())
+    event_time.compact_window_results(spark, out, "user")
     got = sorted(tuple(r) for r in event_time.read_window_results(spark, out, "user").collect())
+    assert got == before
     batch = lateness.classify(spark.createDataFrame(rows, schema), "seq", "event_time",
                               5_000, 3_000, 3_000, span=2)
     want = sorted(tuple(r) for r in lateness.window_results(batch, "user", "money", "money")

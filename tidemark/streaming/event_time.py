@@ -97,15 +97,44 @@ def late_window_job(spark: SparkSession, orders: DataFrame, out_dir: str, checkp
     return _finish(query, timeout_s)
 
 
+_WINDOW_KEYS = ["window_start_ms", "window_end_ms"]
+
+
+def _folded_results(spark: SparkSession, out_dir: str, key: str) -> DataFrame:
+    """Per key and window, the summed deltas: the latest compacted snapshot
+    plus the batches written after it."""
+    log = read_batches(spark, f"{out_dir}/results")
+    upto = -1
+    try:
+        snapshots = read_batches(spark, f"{out_dir}/snapshots")
+        upto = snapshots.agg(F.max("batch")).first()[0]
+        parts = snapshots.filter(F.col("batch") == upto).drop("batch") \
+            .unionByName(log.filter(F.col("batch") > upto).drop("batch"))
+    except AnalysisException:  # nothing compacted yet
+        parts = log.drop("batch")
+    return (parts.groupBy(key, *_WINDOW_KEYS)
+            .agg(F.sum("money").alias("money"), F.sum("valued").alias("valued"),
+                 F.max("fired").alias("fired"), F.sum("late_firings").alias("late_firings")))
+
+
+def compact_window_results(spark: SparkSession, out_dir: str, key: str = "user_id") -> int:
+    """Fold every batch written so far into one snapshot, written once as a
+    new version (nothing is replaced), so readers sum a bounded number of
+    rows per window.  Returns the last batch the snapshot covers."""
+    last = read_batches(spark, f"{out_dir}/results").agg(F.max("batch")).first()[0]
+    folded = _folded_results(spark, out_dir, key)
+    write_batch(folded, f"{out_dir}/snapshots", last)
+    return last
+
+
 def read_window_results(spark: SparkSession, out_dir: str, key: str = "user_id") -> DataFrame:
     """The results table: one row per key and window with on-time or late
     rows, as updated by every firing so far: ``money`` and ``firings``."""
-    log = read_batches(spark, f"{out_dir}/results")
-    return (log.groupBy(key, "window_start_ms", "window_end_ms")
-            .agg(F.when(F.sum("valued") > 0, F.sum("money")).alias("money"),
-                 (F.max("fired") + F.sum("late_firings")).cast("long").alias("firings"))
-            .select(key, F.timestamp_millis("window_start_ms").alias("window_start"),
-                    F.timestamp_millis("window_end_ms").alias("window_end"), "money", "firings"))
+    folded = _folded_results(spark, out_dir, key)
+    return folded.select(key, F.timestamp_millis("window_start_ms").alias("window_start"),
+                         F.timestamp_millis("window_end_ms").alias("window_end"),
+                         F.when(F.col("valued") > 0, F.col("money")).alias("money"),
+                         (F.col("fired") + F.col("late_firings")).cast("long").alias("firings"))
 
 
 def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
