@@ -164,7 +164,8 @@ def test_late_window_stream_matches_batch(spark, tmp_path):
         os.utime(os.path.join(landing, f"{i}.parquet"), (now + i, now + i))
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ck")
     stream = ingest.landing_stream(spark, landing, schema, 1)
-    event_time.late_window_job(spark, stream, out, ckpt, key="user", span=2)
+    event_time.late_window_job(spark, stream, out, ckpt, key="user", span=2,
+                               audit_columns=["seq", "event_time"])
     before = sorted(tuple(r) for r in event_time.read_window_results(spark, out, "user").collect())
     event_time.compact_window_results(spark, out, "user")
     got = sorted(tuple(r) for r in event_time.read_window_results(spark, out, "user").collect())
@@ -176,3 +177,10 @@ def test_late_window_stream_matches_batch(spark, tmp_path):
     assert got == want
     late = sorted(r.seq for r in event_time.read_late_rows(spark, out).collect())
     assert late == sorted(r.seq for r in batch.filter("lateness = 'too_late'").collect())
+    audit = sorted(tuple(r) for r in event_time.read_audit(spark, out).collect())
+    marked = lateness.arrival_watermark(spark.createDataFrame(rows, schema), "seq", "event_time",
+                                        3_000, span=2)
+    want_audit = sorted((r.seq, r.event_time, r.max_before, r.watermark,
+                         None if r.max_before is None else r.max_before - r.event_time)
+                        for r in marked.collect())
+    assert audit == want_audit

@@ -60,13 +60,17 @@ def late_window_job(spark: SparkSession, orders: DataFrame, out_dir: str, checkp
                     key: str = "user_id", seq: str = "seq", event_time: str = "event_time",
                     value: str = "money", window_ms: int = 5_000, delay_ms: int = 3_000,
                     lateness_ms: int = 3_000, span: int = DEFAULT_SPAN,
+                    audit_columns: list[str] | None = None,
                     timeout_s: float = 900) -> StreamingQuery:
     """Windowed sums with disorder and allowed lateness over a stream.
 
     Outputs under ``out_dir``: ``results`` (per batch, the change of each
     touched window: money, non-null count and firings), ``late`` (too-late
     rows, unchanged) and ``marks`` (the largest event time up to each batch).
-    Read the results table with :func:`read_window_results`.
+    With ``audit_columns``, ``audit`` holds each row's ``audit_columns`` with
+    the watermark it met, ``max_before`` and ``behind_ms`` (read with
+    :func:`read_audit`).  Read the results table with
+    :func:`read_window_results`.
     """
     columns = orders.columns
 
@@ -88,6 +92,11 @@ def late_window_job(spark: SparkSession, orders: DataFrame, out_dir: str, checkp
                          F.count(F.when(F.col("lateness") == lateness.LATE, 1))
                          .alias("late_firings")),
                     f"{out_dir}/results", batch_id)
+        if audit_columns:
+            max_before = F.col("watermark") + F.lit(delay_ms)
+            write_batch(c.select(*audit_columns, max_before.alias("max_before"), "watermark",
+                                 (max_before - F.col(event_time)).alias("behind_ms")),
+                        f"{out_dir}/audit", batch_id)
         mark = F.max(event_time) if prior is None else F.greatest(F.max(event_time), F.lit(prior))
         write_batch(batch.agg(mark.cast("long").alias("max_event_time")),
                     f"{out_dir}/marks", batch_id)
@@ -137,6 +146,11 @@ def read_window_results(spark: SparkSession, out_dir: str, key: str = "user_id")
                          (F.col("fired") + F.col("late_firings")).cast("long").alias("firings"))
 
 
+def read_audit(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each row with the watermark it met on arrival (see ``audit_columns``)."""
+    return read_batches(spark, f"{out_dir}/audit").drop("batch")
+
+
 def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir}/late").drop("batch")
 
