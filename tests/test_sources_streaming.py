@@ -192,12 +192,12 @@ def test_sensor_csv_stream_routes_valid_and_quarantined(spark, tmp_path):
     open(os.path.join(src, "1.csv"), "w").write("sensor_1,5,7.5\nbad\n")
     open(os.path.join(src, "2.csv"), "w").write("sensor_2,6,-1e1,extra\n")
     stream = csv_table.stream_sensor_csv(spark, src, 1)
-    query = (stream.writeStream.format("parquet").partitionBy("valid")
+    query = (stream.writeStream.format("parquet").partitionBy("route")
              .option("path", str(tmp_path / "out"))
              .option("checkpointLocation", str(tmp_path / "ck"))
              .trigger(availableNow=True).start())
     query.awaitTermination(120)
     back = spark.read.parquet(str(tmp_path / "out"))
-    assert sorted((r.id, r.timestamp, r.temp) for r in back.filter("valid").collect()) == \
+    assert sorted((r.id, r.timestamp, r.temp) for r in back.filter("route = 'valid'").collect()) == \
         [("sensor_1", 5, 7.5), ("sensor_2", 6, -10.0)]
-    assert [r.line for r in back.filter("not valid").collect()] == ["bad"]
+    assert [r.line for r in back.filter("route = 'quarantine'").collect()] == ["bad"]

@@ -93,13 +93,16 @@ def read_csv_sink(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 def stream_sensor_csv(spark: SparkSession, path: str, max_files_per_trigger: int) -> DataFrame:
     """New headerless sensor CSV files of a folder as a stream of parsed
-    lines: ``id, timestamp, temp`` (the declared schema), ``valid`` and the
-    raw ``line``.  Writing with ``partitionBy("valid")`` sends the rows and
-    the quarantined lines to their own folders in one query."""
+    lines: ``id, timestamp, temp`` (the declared schema), ``route``
+    (``valid`` or ``quarantine``) and the raw ``line``.  Writing with
+    ``partitionBy("route")`` sends the rows and the quarantined lines to their
+    own folders in one query."""
     lines = (spark.readStream.format("text").schema("value string")
              .option("maxFilesPerTrigger", max_files_per_trigger).load(path))
     parsed = parse_sensor_lines(lines, "value")
     rec = F.col("_rec")
     return parsed.select(rec["id"].alias("id"), rec["timestamp"].alias("timestamp"),
-                         rec["temperature"].alias("temp"), rec.isNotNull().alias("valid"),
+                         rec["temperature"].alias("temp"),
+                         F.when(rec.isNotNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
+                         .alias("route"),
                          F.col("value").alias("line"))
