@@ -39,6 +39,10 @@ COUNT_SCHEMA = StructType([
 
 STATE_SCHEMA = "words array<string>, counts array<bigint>"
 
+#: Hash buckets of the word counts.  It bounds a stateful batch's parallelism
+#: (raise it with the cluster and the vocabulary; each bucket costs one pandas
+#: call per batch), and it is part of the state layout: keep it fixed for the
+#: life of a checkpoint.
 DEFAULT_STATE_BUCKETS = 256
 
 
