@@ -31,6 +31,7 @@ def tokens(lines: DataFrame) -> DataFrame:
 
 
 def word_count(words: DataFrame) -> DataFrame:
+    """Occurrences of each distinct word (a grouped count, combined map-side)."""
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 

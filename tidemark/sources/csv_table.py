@@ -88,6 +88,7 @@ def append_csv(df: DataFrame, path: str, schema: StructType,
 
 
 def read_csv_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A CSV sink read back with its own schema."""
     return spark.read.schema(schema).csv(path)
 
 

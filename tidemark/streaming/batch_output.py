@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 
 def attempt_path(path: str, batch_id: int) -> str:
+    """A new folder for one run of batch ``batch_id`` under ``path``."""
     # A letter first keeps the partition value a string.
     return f"{path}/batch={batch_id}/attempt=a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
 

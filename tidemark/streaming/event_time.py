@@ -152,6 +152,7 @@ def read_audit(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The too-late rows of every batch, unchanged."""
     return read_batches(spark, f"{out_dir}/late").drop("batch")
 
 
