@@ -92,6 +92,24 @@ def _hot_keys(df: DataFrame, keys: list[str], order_col: str, hot_rows: int) ->
         "_scan_rows", "_scan_lo", "_scan_hi")
 
 
+def assign_buckets(df: DataFrame, keys: list[str], order_col: str, hot_rows: int,
+                   bucket: Column | None = None) -> DataFrame:
+    """Add ``_scan_bucket``: 0 for keys with at most ``hot_rows`` rows, and
+    for hotter keys a bucket of ``order_col`` (``bucket`` if given, otherwise
+    equal spans of the key's range sized to about ``hot_rows`` rows each).
+    ``_scan_rows`` holds a hot key's row count and is null for other keys."""
+    hot = _hot_keys(df, keys, order_col, hot_rows)
+    on = [F.col(k).eqNullSafe(F.col(f"_scan_hot_{i}")) for i, k in enumerate(keys)]
+    if bucket is None:
+        rows, lo, hi = F.col("_scan_rows"), F.col("_scan_lo"), F.col("_scan_hi")
+        width = F.greatest(F.lit(1.0), (hi - lo + 1).cast("double") * hot_rows / rows)
+        bucket = F.floor((F.col(order_col) - lo).cast("double") / width).cast("long")
+    is_hot = F.col("_scan_rows").isNotNull()
+    return (df.join(hot, on=on, how="left")
+            .withColumn("_scan_bucket", F.when(is_hot, bucket).otherwise(F.lit(0).cast("long")))
+            .drop(*[f"_scan_hot_{i}" for i in range(len(keys))], "_scan_lo", "_scan_hi"))
+
+
 def running(df: DataFrame, keys: list[str], order: list[str],
             aggregates: dict[str, Running], bucket: Column | None = None,
             hot_rows: int | None = None) -> DataFrame:
@@ -111,17 +129,8 @@ def running(df: DataFrame, keys: list[str], order: list[str],
     """
     b = "_scan_bucket"
     if keys and hot_rows is not None:
-        hot = _hot_keys(df, keys, order[0], hot_rows)
-        on = [F.col(k).eqNullSafe(F.col(f"_scan_hot_{i}")) for i, k in enumerate(keys)]
-        if bucket is None:
-            rows, lo, hi = F.col("_scan_rows"), F.col("_scan_lo"), F.col("_scan_hi")
-            width = F.greatest(F.lit(1.0), (hi - lo + 1).cast("double") * hot_rows / rows)
-            bucket = F.floor((F.col(order[0]) - lo).cast("double") / width).cast("long")
-        is_hot = F.col("_scan_rows").isNotNull()
-        data = (df.join(hot, on=on, how="left")
-                .withColumn(b, F.when(is_hot, bucket).otherwise(F.lit(0).cast("long")))
-                .drop(*[f"_scan_hot_{i}" for i in range(len(keys))], "_scan_lo", "_scan_hi"))
-        summary_rows = data.filter(is_hot)
+        data = assign_buckets(df, keys, order[0], hot_rows, bucket)
+        summary_rows = data.filter(F.col("_scan_rows").isNotNull())
         data = data.drop("_scan_rows")
     else:
         data = df.withColumn(b, bucket_by(order[0]) if bucket is None else bucket)
