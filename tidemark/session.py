@@ -1,8 +1,9 @@
 """Session settings and shared working folders.
 
-Jobs that write side outputs, checkpoints or staged files put them under the
-folder named by ``spark.checkpoint.dir`` (a shared file system on a cluster).
-Each run takes a fresh sub-folder, so nothing written earlier is touched.
+Jobs that write side outputs, intermediates or checkpoints put them under the
+folder named by ``spark.checkpoint.dir`` (a shared file system on a cluster),
+or under the session's table location when that is unset.  Each run takes a
+fresh sub-folder, so nothing written earlier is touched.
 """
 
 from __future__ import annotations
@@ -56,14 +57,15 @@ def apply_recommended_conf(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder for checkpoints and job outputs, as the
+    session configures it: ``spark.checkpoint.dir``, else the context's
+    checkpoint folder, else the session's table location
+    (``spark.sql.warehouse.dir``, where Spark writes managed tables)."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder for "
-            "checkpoints and side outputs")
+        raise RuntimeError("no shared folder is configured: set spark.checkpoint.dir")
     return path.rstrip("/")
 
 
