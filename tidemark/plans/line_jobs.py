@@ -163,7 +163,7 @@ def traffic_tumbling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _window_sql(size_us: int) -> str:
-    return (f"make_timestamp(epoch_us(arrived_at) - (epoch_us(arrived_at) % {size_us}))")
+    return (f"(make_timestamp(epoch_us(arrived_at) - (epoch_us(arrived_at) % {size_us})) AT TIME ZONE 'UTC')")
 
 
 TRAFFIC_TUMBLING_SUM_SQL = _TRAFFIC_PARSE_SQL + f"""
@@ -188,7 +188,7 @@ TRAFFIC_SLIDING_SUM_SQL = _TRAFFIC_PARSE_SQL + """
          epoch_us(arrived_at) - (epoch_us(arrived_at) % 5000000) - o AS ws
   FROM t, (VALUES (0), (5000000)) AS k(o)
 )
-SELECT signal_id, make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end,
+SELECT signal_id, (make_timestamp(ws) AT TIME ZONE 'UTC') AS window_start, (make_timestamp(ws + 10000000) AT TIME ZONE 'UTC') AS window_end,
        CAST(sum(vehicles) AS BIGINT) AS vehicles
 FROM s GROUP BY signal_id, ws
 """
@@ -217,7 +217,7 @@ TRAFFIC_SESSION_SUM_SQL = _TRAFFIC_PARSE_SQL + """
                     RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
   FROM p
 )
-SELECT signal_id, make_timestamp(sid) AS session_start, make_timestamp(max(t) + 10000000) AS session_end,
+SELECT signal_id, (make_timestamp(sid) AT TIME ZONE 'UTC') AS session_start, (make_timestamp(max(t) + 10000000) AT TIME ZONE 'UTC') AS session_end,
        count(*) AS lines, CAST(sum(vehicles) AS BIGINT) AS vehicles
 FROM s GROUP BY signal_id, sid
 """

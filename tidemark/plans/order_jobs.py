@@ -118,7 +118,7 @@ def order_event_time_sum(spark: SparkSession, data_dir: str, span: int = DEFAULT
 
 
 ORDER_EVENT_TIME_SUM_SQL = _CLASSIFIED_SQL.format(delay=3000) + """
-SELECT user_id, epoch_ms(ws) AS window_start, epoch_ms(we) AS window_end,
+SELECT user_id, (epoch_ms(ws) AT TIME ZONE 'UTC') AS window_start, (epoch_ms(we) AT TIME ZONE 'UTC') AS window_end,
        CAST(sum(money) AS BIGINT) AS money
 FROM c WHERE wm IS NULL OR wm < we
 GROUP BY user_id, ws, we
@@ -146,7 +146,7 @@ def order_window_stats(spark: SparkSession, data_dir: str, use_sql: bool = False
 
 
 ORDER_WINDOW_STATS_SQL = _CLASSIFIED_SQL.format(delay=2000) + """
-SELECT user_id, epoch_ms(ws) AS window_start, epoch_ms(we) AS window_end,
+SELECT user_id, (epoch_ms(ws) AT TIME ZONE 'UTC') AS window_start, (epoch_ms(we) AT TIME ZONE 'UTC') AS window_end,
        count(*) AS order_count, max(money) AS max_money, min(money) AS min_money
 FROM c WHERE wm IS NULL OR wm < we
 GROUP BY user_id, ws, we
@@ -163,7 +163,7 @@ def order_window_members(spark: SparkSession, data_dir: str, span: int = DEFAULT
 
 
 ORDER_WINDOW_MEMBERS_SQL = _CLASSIFIED_SQL.format(delay=3000) + """
-SELECT user_id, epoch_ms(ws) AS window_start, epoch_ms(we) AS window_end,
+SELECT user_id, (epoch_ms(ws) AT TIME ZONE 'UTC') AS window_start, (epoch_ms(we) AT TIME ZONE 'UTC') AS window_end,
        list(strftime(epoch_ms(event_time), '%H:%M:%S') ORDER BY seq) AS event_times
 FROM c WHERE wm IS NULL OR wm < we
 GROUP BY user_id, ws, we
@@ -187,11 +187,11 @@ ALLOWED_LATENESS_SQL = _CLASSIFIED_SQL.format(delay=3000) + """
          row_number() OVER (PARTITION BY user_id, ws, class ORDER BY seq) AS k
   FROM c WHERE class <> 'too_late'
 )
-SELECT user_id, epoch_ms(ws) AS window_start, epoch_ms(we) AS window_end, 0 AS firing,
+SELECT user_id, (epoch_ms(ws) AT TIME ZONE 'UTC') AS window_start, (epoch_ms(we) AT TIME ZONE 'UTC') AS window_end, 0 AS firing,
        CAST(sum(money) AS BIGINT) AS money
 FROM c WHERE class = 'on_time' GROUP BY user_id, ws, we
 UNION ALL
-SELECT user_id, epoch_ms(ws), epoch_ms(we), CAST(k AS INTEGER),
+SELECT user_id, (epoch_ms(ws) AT TIME ZONE 'UTC'), (epoch_ms(we) AT TIME ZONE 'UTC'), CAST(k AS INTEGER),
        CAST(CASE WHEN on_sum IS NULL AND late_sum IS NULL THEN NULL
                  ELSE coalesce(on_sum, 0) + coalesce(late_sum, 0) END AS BIGINT)
 FROM w WHERE class = 'late'
@@ -256,7 +256,7 @@ WITH p AS (
                     RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
   FROM p
 )
-SELECT user_id, epoch_ms(sid) AS session_start, epoch_ms(max(event_time) + 10000) AS session_end,
+SELECT user_id, (epoch_ms(sid) AT TIME ZONE 'UTC') AS session_start, (epoch_ms(max(event_time) + 10000) AT TIME ZONE 'UTC') AS session_end,
        count(*) AS orders, CAST(sum(money) AS BIGINT) AS money
 FROM s GROUP BY user_id, sid
 """

@@ -195,8 +195,8 @@ def sensor_tumbling_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SENSOR_TUMBLING_COUNT_SQL = """
 SELECT sensor_id,
-       make_timestamp(epoch_us(arrived_at) - (epoch_us(arrived_at) % 15000000)) AS window_start,
-       make_timestamp(epoch_us(arrived_at) - (epoch_us(arrived_at) % 15000000) + 15000000) AS window_end,
+       (make_timestamp(epoch_us(arrived_at) - (epoch_us(arrived_at) % 15000000)) AT TIME ZONE 'UTC') AS window_start,
+       (make_timestamp(epoch_us(arrived_at) - (epoch_us(arrived_at) % 15000000) + 15000000) AT TIME ZONE 'UTC') AS window_end,
        count(*) AS readings
 FROM sensor_readings GROUP BY ALL
 """
@@ -213,7 +213,7 @@ def sensor_window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SENSOR_WINDOW_APPLY_SQL = """
 SELECT sensor_id,
-       make_timestamp(epoch_us(arrived_at) - (epoch_us(arrived_at) % 15000000) + 15000000) AS window_end,
+       (make_timestamp(epoch_us(arrived_at) - (epoch_us(arrived_at) % 15000000) + 15000000) AT TIME ZONE 'UTC') AS window_end,
        CAST(count(*) AS INTEGER) AS readings
 FROM sensor_readings GROUP BY ALL
 """
