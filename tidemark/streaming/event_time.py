@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import lateness
 from tidemark.operators.scan import DEFAULT_SPAN
+from tidemark.session import materialize
 from tidemark.streaming import live_alerts
 from tidemark.streaming.batch_output import read_batches, write_batch
 
@@ -78,9 +79,9 @@ def late_window_job(spark: SparkSession, orders: DataFrame, out_dir: str, checkp
         prior = _prior_max(spark, f"{out_dir}/marks", batch_id)
         c = lateness.classify(batch, seq, event_time, window_ms, delay_ms, lateness_ms,
                               span, prior)
-        # Cut lineage once, into the shared checkpoint folder: the
-        # classification feeds three outputs.
-        c = c.checkpoint(eager=True)
+        # Written once to the shared folder: the classification feeds several
+        # outputs, which then read it as pruned, columnar Parquet.
+        c = materialize(c, "late_window_batch")
         write_batch(c.filter(F.col("lateness") == lateness.TOO_LATE).select(*columns),
                     f"{out_dir}/late", batch_id)
         v = F.col(value).cast("long")
