@@ -201,3 +201,17 @@ def test_sensor_csv_stream_routes_valid_and_quarantined(spark, tmp_path):
     assert sorted((r.id, r.timestamp, r.temp) for r in back.filter("route = 'valid'").collect()) == \
         [("sensor_1", 5, 7.5), ("sensor_2", 6, -10.0)]
     assert [r.line for r in back.filter("route = 'quarantine'").collect()] == ["bad"]
+
+
+def test_update_log_compaction(spark, tmp_path):
+    from tidemark.streaming.batch_output import write_batch
+    out = str(tmp_path / "sums")
+    schema = "k string, v long"
+    write_batch(spark.createDataFrame([("a", 1), ("b", 2)], schema), f"{out}/updates", 0)
+    write_batch(spark.createDataFrame([("a", 5)], schema), f"{out}/updates", 1)
+    before = sorted(map(tuple, event_time.read_latest_updates(spark, out, ["k"], ["v"]).collect()))
+    assert before == [("a", 5), ("b", 2)]
+    assert event_time.compact_updates(spark, out, ["k"], ["v"]) == 1
+    write_batch(spark.createDataFrame([("b", 7), ("c", 1)], schema), f"{out}/updates", 2)
+    after = sorted(map(tuple, event_time.read_latest_updates(spark, out, ["k"], ["v"]).collect()))
+    assert after == [("a", 5), ("b", 7), ("c", 1)]

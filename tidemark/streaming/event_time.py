@@ -180,12 +180,30 @@ def stream_window_sums(spark: SparkSession, orders: DataFrame, out_dir: str, che
 
 def read_latest_updates(spark: SparkSession, out_dir: str, keys: list[str],
                         values: list[str]) -> DataFrame:
-    """Latest written value per key from an update log."""
+    """Latest written value per key from an update log: the newest compacted
+    snapshot (see :func:`compact_updates`) plus the updates written after it."""
     log = read_batches(spark, f"{out_dir}/updates")
+    try:
+        snapshots = read_batches(spark, f"{out_dir}/latest")
+        upto = snapshots.agg(F.max("batch")).first()[0]
+        log = snapshots.filter(F.col("batch") == upto) \
+            .unionByName(log.filter(F.col("batch") > upto))
+    except AnalysisException:  # nothing compacted yet
+        pass
     latest = F.max_by(F.struct(*values), F.col("batch"))
     return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
 
 
+def compact_updates(spark: SparkSession, out_dir: str, keys: list[str],
+                    values: list[str]) -> int:
+    """Write the latest value of every key so far once, as a new snapshot
+    (nothing is replaced), so readers need not scan the whole update log.
+    Returns the last batch the snapshot covers."""
+    last = read_batches(spark, f"{out_dir}/updates").agg(F.max("batch")).first()[0]
+    write_batch(read_latest_updates(spark, out_dir, keys, values), f"{out_dir}/latest", last)
+    return last
+
+
 def wall_clock_window_counts(spark: SparkSession, readings: DataFrame, out_dir: str,
                              checkpoint: str, key: str = "sensor_id",
                              window: str = "15 seconds", timeout_s: float = 900) -> StreamingQuery:
