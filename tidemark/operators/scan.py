@@ -2,23 +2,27 @@
 
 A plain ``Window.partitionBy(keys).orderBy(order)`` sends every row of a key to
 one task; a key holding a third of the input would then run on one core and
-spill.  Here each key's rows are cut into buckets of the order column
-(``bucket`` is an expression such as ``floor(seq / span)``):
+spill.  Here a hot key's rows are cut into buckets of the order column:
 
+0. a partial-aggregate count finds the keys with more rows than a bucket
+   should hold (at most rows / bucket size of them) and the range of their
+   order column; each such key's range is split into spans of about that many
+   rows, and every other key keeps a single bucket;
 1. inside each ``(keys, bucket)`` the running value comes from an ordinary
    window function, so a hot key is spread over many tasks;
-2. each bucket is reduced to one summary row (a partial aggregate, combined
-   map-side before its small shuffle);
+2. each hot key's bucket is reduced to one summary row (a partial aggregate,
+   combined map-side before its small shuffle);
 3. a window over the summaries gives, per bucket, the aggregate of all
    earlier buckets of the key;
 4. that offset is joined back on ``(keys, bucket)`` and combined with the
    in-bucket value.
 
-The summary table has one row per non-empty ``(key, bucket)``, far fewer than
-the input; Spark's adaptive planner broadcasts it when its measured size is
-under the broadcast threshold and shuffles it otherwise.  The big side is
-shuffled once, on ``(keys, bucket)``, and stays partitioned that way, so a
-second scan over the same keys and buckets adds no exchange.
+The summary table has one row per bucket of a hot key, far fewer than the
+input; Spark's adaptive planner broadcasts it when its measured size is under
+the broadcast threshold and shuffles it otherwise, and drops the whole branch
+at run time when no key is hot.  The big side is shuffled once, on
+``(keys, bucket)``.  A scan over all rows (no keys) uses fixed spans of its
+order column, which should then be dense, such as arrival sequence numbers.
 
 Only aggregates whose partial results combine associatively are offered:
 ``sum``, ``count``, ``max`` and ``last`` (the latest non-null value in order).
