@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import line_dedup, pii, quality_rules, url_rules
+from tidemark.llm import line_dedup, pii, quality_rules, substring_dedup, url_rules
 from tidemark.tables import read_table
 
 #: Address rules of the crawl: host, path prefix, verdict.
@@ -55,3 +55,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality_rules.judge_documents(read_table(spark, data_dir, "documents")
                                            .select("doc_id", "text", "source"))
     return judged.select("doc_id", "quality.*")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document and how many of them earlier documents have."""
+    kept = substring_dedup.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -9,7 +9,10 @@ look closer only where an anchor occurs twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -99,3 +102,35 @@ def sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
         place = np.where(later, place[step:], place[:-step])
         span += step
     return place
+
+
+def text_parts(texts: pa.Array, size: int = 2 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """UTF-8 bytes of consecutive texts, about ``size`` bytes at a time: the row of
+    the first text, the bytes and the borders between texts.  A longer text comes
+    alone.  Nothing is copied, and texts must not be null."""
+    texts = texts.cast(pa.large_string())
+    limits = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    row = 0
+    while row < len(texts):
+        stop = max(row + 1, int(np.searchsorted(limits, limits[row] + size, "right")) - 1)
+        yield row, data[limits[row]:limits[stop]], limits[row:stop + 1] - limits[row]
+        row = stop
+
+
+def stretches(anchors: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of each run of consecutive ``places`` with one anchor."""
+    if not len(places):
+        return places, places
+    new = np.ones(len(places), bool)
+    new[1:] = (anchors[1:] != anchors[:-1]) | (places[1:] != places[:-1] + 1)
+    first = np.flatnonzero(new)
+    return first, np.append(first[1:], len(places)) - 1
+
+
+def cut_texts(data: np.ndarray, limits: np.ndarray, keep: np.ndarray) -> pa.Array:
+    """The bytes of each text that ``keep`` marks."""
+    before = np.zeros(len(data) + 1, np.int64)
+    np.cumsum(keep, out=before[1:])
+    return pa.Array.from_buffers(pa.large_binary(), len(limits) - 1, [
+        None, pa.py_buffer(np.ascontiguousarray(before[limits])), pa.py_buffer(data[keep])])
