@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import line_dedup, pii, quality_rules, substring_dedup, url_rules
+from tidemark.llm import (line_dedup, pii, quality_rules, substring_dedup, suffix_dedup,
+                          url_rules)
 from tidemark.tables import read_table
 
 #: Address rules of the crawl: host, path prefix, verdict.
@@ -61,3 +62,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document and how many of them earlier documents have."""
     kept = substring_dedup.drop_repeated_passages(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document and how many of them stand in repeated strings."""
+    kept = suffix_dedup.drop_repeated_bytes(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
