@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (line_dedup, pii, quality_rules, substring_dedup, suffix_dedup,
-                          url_rules)
+from tidemark.llm import (decontamination, line_dedup, packing, pii, quality_rules, substring_dedup,
+                          suffix_dedup, url_rules)
 from tidemark.tables import read_table
 
 #: Address rules of the crawl: host, path prefix, verdict.
@@ -69,3 +69,14 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = suffix_dedup.drop_repeated_bytes(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token pieces of all documents and their places in training sequences."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents contain, with their places."""
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"),
+                                      read_table(spark, data_dir, "benchmark"))
