@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (decontamination, line_dedup, packing, pii, quality_rules, substring_dedup,
-                          suffix_dedup, url_rules)
+from tidemark.llm import (decontamination, line_dedup, near_dedup, packing, pii, quality_rules,
+                          substring_dedup, suffix_dedup, url_rules)
 from tidemark.tables import read_table
 
 #: Address rules of the crawl: host, path prefix, verdict.
@@ -80,3 +80,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents contain, with their places."""
     return decontamination.find_leaks(read_table(spark, data_dir, "documents"),
                                       read_table(spark, data_dir, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return near_dedup.near_duplicate_classes(read_table(spark, data_dir, "documents")).drop("mark")
