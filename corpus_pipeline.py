@@ -1,6 +1,72 @@
-"""From raw documents to packed training sequences, stage by stage."""
-STAGES = []
+"""From raw documents to packed training sequences.
 
+``STAGES`` lists the stages in order.  Each is a function of ``(spark, docs,
+data_dir)``; all but the last return the columns of ``docs`` with fewer rows or
+shorter texts, and the last returns the token pieces and their places in sequences.
+Null texts count as empty, repeated rows are handled like any others until the
+near-duplicate stage leaves one of them, and empty tables pass through.
+"""
 
-def run(spark, sf_dir):
-    raise NotImplementedError
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.llm import decontamination, line_dedup, near_dedup, packing, quality_rules
+from tidemark.session import materialize
+from tidemark.tables import read_table
+
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that the quality rules accept."""
+    return quality_rules.judge_documents(docs).filter("quality.kept").select(docs.columns)
+
+
+def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The same documents without lines that many repeat; ``n_chars`` follows."""
+    shorter = line_dedup.drop_repeated_lines(docs)
+    if "n_chars" in docs.columns:
+        shorter = shorter.withColumn("n_chars", F.length("text").cast("long"))
+    return shorter.select(docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The document with the smallest id of each group of near duplicates."""
+    classes = near_dedup.near_duplicate_classes(docs)
+    others = materialize(classes.filter("class_id != doc_id").select("doc_id", "mark").distinct(),
+                         "near-duplicates")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                       F.hash(F.coalesce("text", F.lit(""))).alias("mark"))
+    return (rows.join(others, ["doc_id", "mark"], "left_anti")
+            .dropDuplicates(["doc_id", "mark"]).select("row.*"))
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that contain no item of the ``benchmark`` table."""
+    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    # Written first, so that its real size decides whether it is broadcast.
+    leaking = materialize(leaks.select("doc_id").distinct(), "leaking-documents")
+    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
+
+
+def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token pieces of the documents and their places in training sequences."""
+    return packing.pack_documents(docs)
+
+
+STAGES = [
+    ("quality rules", keep_good_documents),
+    ("line dedup", drop_common_lines),
+    ("near dedup", keep_one_of_each_group),
+    ("decontamination", drop_benchmark_leaks),
+    ("packing", pack),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the ``documents`` table of ``data_dir`` through all stages.  Each stage
+    writes its result, so a later one never repeats an earlier one's work."""
+    docs = read_table(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        docs = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    return docs
