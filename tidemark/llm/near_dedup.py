@@ -16,12 +16,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import rolling
 from tidemark.llm.shared_stretches import identified, step
+from tidemark.session import materialize
 
 #: Words in a shingle; shorter documents are one shingle.
 SHINGLE = 5
@@ -29,6 +31,8 @@ SHINGLE = 5
 #: a band with a probability of 1 - (1 - 0.8 ** 5) ** 24, over 0.9999.
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
+#: Documents in a block when classes are compared with each other.
+BLOCK = 400
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -134,8 +138,8 @@ def connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Each round gives a node the smallest class around it and then that class's own
     class, so long chains take a number of rounds that grows with their logarithm.
     """
-    both = step(edges.select("a", "b").union(edges.select("b", "a")), "class-edges")
-    classes = step(nodes.select("node", F.col("node").alias("class")), "classes")
+    both = materialize(edges.select("a", "b").union(edges.select("b", "a")), "class-edges")
+    classes = materialize(nodes.select("node", F.col("node").alias("class")), "classes")
     while True:
         near = (both.join(classes, both["b"] == classes["node"])
                 .groupBy("a").agg(F.min("class").alias("near")))
@@ -144,22 +148,22 @@ def connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         # The old class follows too, so that whole trees move at once.
         moves = (hooked.select(F.col("class").alias("root"), "new").filter("new < root")
                  .groupBy("root").agg(F.min("new").alias("to")))
-        moved = step(hooked.join(moves, hooked["class"] == moves["root"], "left").select(
+        moved = materialize(hooked.join(moves, hooked["class"] == moves["root"], "left").select(
             "node", F.col("class").alias("old"), F.least("new", "to").alias("class")), "classes")
         if moved.filter("class < old").isEmpty():
             return moved.select("node", "class")
         classes = moved.select("node", "class")
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, rounds: int = 3) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id``, ``mark`` (see ``identified``) and ``class_id`` for each row of ``docs``: the
     smallest ``doc_id`` of the documents it is linked with, directly or through others.
 
     Documents are linked when their multisets of SHINGLE words have a weighted
     Jaccard similarity of at least ``similarity``.  Equal multisets are one document
-    from the start.  In each band, documents are first compared with one of their
-    number, another in each of ``rounds`` rounds; what is then still in different
-    classes is compared pair by pair, so no link that a band offers is lost.
+    from the start.  In each band, documents are first compared with the
+    most central one.  Where that leaves several classes among documents that share
+    bands, those are compared with each other in blocks, so no link is lost.
     A null or empty text, or a row without id, is linked with nothing.
     """
     texts = identified(docs)
@@ -171,34 +175,26 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, rounds: int
         "different-texts")
     node = F.struct("doc_id", "mark").alias("node")
     bands = firsts.select(node, F.posexplode("bands").alias("band", "value"))
-    held = bands.groupBy("band", "value").agg(F.count("*").alias("n")).filter("n > 1")
-    bands = step(bands.join(held.select("band", "value"), ["band", "value"]), "common-bands")
-    nodes = step(bands.select("node").distinct(), "band-members")
-    compared = step(texts.join(nodes.select("node.*").distinct(), ["doc_id", "mark"])
+    band = ["band", "value"]
+    held = bands.groupBy(*band).agg(F.count("*").alias("held")).filter("held > 1")
+    bands = step(bands.join(held, band), "common-bands")
+    nodes = step(bands.groupBy("node").agg(F.sum("held").alias("company")), "band-members")
+    compared = step(texts.join(nodes.select("node.*"), ["doc_id", "mark"])
                     .dropDuplicates(["doc_id", "mark"]).select(node, "text"), "compared-texts")
 
-    links, classes = None, nodes.select("node", F.col("node").alias("class"))
-    for turn in range(rounds + 1):
-        members = bands.join(classes, "node")
-        if turn < rounds:
-            # The order of the members differs from round to round.
-            rank = F.struct(F.xxhash64(F.lit(turn), "node"), "node", "class") if turn else F.struct(
-                F.lit(0), "node", "class")
-            heads = members.groupBy("band", "value").agg(F.min(rank).alias("head")).select(
-                "band", "value", "head.node", "head.class")
-        else:
-            mixed = members.groupBy("band", "value").agg(
-                F.min("class").alias("x"), F.max("class").alias("y")).filter("x < y")
-            heads = members.join(mixed.select("band", "value"), ["band", "value"])
-        heads = heads.select("band", "value", F.col("node").alias("b"), F.col("class").alias("other"))
-        apart = F.col("class") < F.col("other") if turn == rounds else F.col("class") != F.col("other")
-        pairs = (members.join(heads, ["band", "value"]).filter(apart)
-                 .select(F.col("node").alias("a"), "b").distinct())
-        found = _linked(pairs, compared, similarity)
-        if found.isEmpty():
-            continue
-        links = found if links is None else links.union(found)
-        classes = connected(nodes, links)
+    bands = step(bands.join(nodes, "node"), "common-bands")
+
+    # Copies of one original agree with it more often than with each other, so in
+    # each band all are compared with the member that shares most bands.
+    central = bands.groupBy(*band).agg(F.max(F.struct("company", "node"))["node"].alias("head"))
+    pairs = step(bands.join(central, band).filter("node != head").select(
+        F.col("node").alias("a"), F.col("head").alias("b")).distinct(), "central-pairs")
+    links = _linked(pairs, compared, similarity)
+    classes = connected(nodes, links)
+    parted = _different_classes(pairs, classes)
+    if not parted.isEmpty():
+        more = _link_classes(connected(nodes, pairs), classes, parted, compared, similarity)
+        classes = connected(nodes, links.union(more))
 
     names = classes.select("node.*", F.col("class.doc_id").alias("class_id"))
     of_content = firsts.join(names, ["doc_id", "mark"], "left").select(
@@ -209,9 +205,76 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, rounds: int
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    sides = (pairs.join(texts.withColumnRenamed("node", "a"), "a")
+    sides = (pairs.distinct().join(texts.withColumnRenamed("node", "a"), "a")
              .join(texts.select(F.col("node").alias("b"), F.col("text").alias("other")), "b"))
     node = "struct<doc_id: long, mark: int>"
     return step(sides.select("a", "b", "text", "other").mapInArrow(
         _similarity, f"a {node}, b {node}, similarity double").filter(
         F.col("similarity") >= similarity).select("a", "b"), "near-duplicate-links")
+
+
+def _different_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs that are in two classes."""
+    return (pairs.join(classes.select(F.col("node").alias("a"), F.col("class").alias("x")), "a")
+            .join(classes.select(F.col("node").alias("b"), F.col("class").alias("y")), "b")
+            .filter("x != y").select("a", "b"))
+
+
+def _link_classes(groups: DataFrame, classes: DataFrame, parted: DataFrame, texts: DataFrame,
+                  similarity: float) -> DataFrame:
+    """Links between different classes in each of ``groups`` that has a ``parted`` pair.
+
+    A group is cut into blocks of about BLOCK documents and every two blocks meet in
+    one task, which returns one link for each two classes.
+    """
+    groups = groups.withColumnRenamed("class", "group")
+    open_groups = groups.join(parted.select(F.col("a").alias("node")).distinct(), "node").select(
+        "group").distinct()
+    members = step(groups.join(open_groups, "group").join(classes, "node"), "open-groups")
+    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    meeting = (members.join(sizes, "group").withColumn("own", own)
+               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+               .select("group", F.least("own", "other").alias("low"),
+                       F.greatest("own", "other").alias("high"), "node",
+                       F.xxhash64("class").alias("class")).join(texts, "node")
+               .select("group", "low", "high", "node.*", "class", "text"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        links = block_links(pa.array(rows["text"]), rows["class"].to_numpy(), similarity)
+        doc, mark = rows["doc_id"].to_numpy(), rows["mark"].to_numpy()
+        return pd.DataFrame({"a": doc[links[0]], "a_mark": mark[links[0]],
+                             "b": doc[links[1]], "b_mark": mark[links[1]]})
+
+    found = meeting.groupBy("group", "low", "high").applyInPandas(
+        compare, "a long, a_mark int, b long, b_mark int")
+    return step(found.select(F.struct(F.col("a").alias("doc_id"), F.col("a_mark").alias("mark")).alias("a"),
+                             F.struct(F.col("b").alias("doc_id"), F.col("b_mark").alias("mark")).alias("b")),
+                "links-between-classes")
+
+
+def block_links(texts: pa.Array, classes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """One pair of similar texts for each two classes that have any."""
+    rows = [(row + t, s, w) for row, data, limits in rolling.text_parts(texts)
+            for t, s, w in [weighted_shingles(data, limits)]]
+    text, shingle, weight = (np.concatenate(c) for c in zip(*rows))
+    # A shingle of weight w becomes w different ones, so multisets become sets.
+    level = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+    text = np.repeat(text, weight)
+    _, column, held = np.unique(rolling.mix(np.repeat(shingle, weight) + _STEP * level.astype(np.uint64)),
+                                return_inverse=True, return_counts=True)
+    size = np.bincount(text, minlength=len(texts))
+    shared = held[column] > 1
+    text, column = text[shared], (np.cumsum(held > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    text, column = text[order], column[order]
+    common = np.zeros((len(texts), len(texts)), np.float32)
+    for low in range(0, int(column.max(initial=-1)) + 1, 4096):
+        part = slice(*np.searchsorted(column, [low, low + 4096]))
+        has = np.zeros((len(texts), 4096), np.float32)
+        has[text[part], column[part] - low] = 1
+        common += has @ has.T
+    either = size[:, None] + size[None, :] - common
+    a, b = np.nonzero((common >= similarity * either - 1e-3) & (classes[:, None] < classes[None, :]))
+    _, first = np.unique(np.stack([classes[a], classes[b]]), axis=1, return_index=True)
+    return a[first], b[first]
