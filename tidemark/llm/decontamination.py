@@ -54,22 +54,23 @@ class Items:
         self.known = np.zeros(1 << 22, bool)
         self.known[_slot(self.grams)] = True
 
-    def candidates(self, data: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Text, item and first diagonal of each band with enough common grams;
-        ``text`` tells to which text a place belongs."""
+    def candidates(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Item and first diagonal of each band with enough common grams."""
         grams = _grams(data)
         places = np.flatnonzero(self.known[_slot(grams)])
         low = np.searchsorted(self.grams, grams[places], "left")
         n = np.searchsorted(self.grams, grams[places], "right") - low
         hit = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
         places = np.repeat(places, n)
-        band = (places - self.at[hit]) // self.width + 2  # may start before the text
-        keys = (self.item[hit] * (len(data) // self.width + 4) + band)
+        # A diagonal may start before the text, by the length of an item at most.
+        before = int(self.sizes.max(initial=0)) // self.width + 2
+        bands = len(data) // self.width + before + 2
+        keys = self.item[hit] * bands + (places - self.at[hit]) // self.width + before
         # A band is two widths wide, so each gram counts for two of them.
         key, count = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
-        item, band = np.divmod(key, len(data) // self.width + 4)
+        item, band = np.divmod(key, bands)
         enough = count >= self.shared[item]
-        return item[enough], (band[enough] - 2) * self.width
+        return item[enough], (band[enough] - before) * self.width
 
 
 def aligned_end(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -130,7 +131,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -
 def _leaks(items: Items, data: np.ndarray, limits: np.ndarray) -> set[tuple[int, ...]]:
     """Text, item, start, end and edits of each leak in some texts."""
     found = set()
-    for item, diagonal in zip(*items.candidates(data, limits)):
+    for item, diagonal in zip(*items.candidates(data)):
         wanted, edits = items.texts[item], items.edits[item]
         low, high = diagonal - edits, diagonal + 2 * items.width + len(wanted) + edits
         # The band may touch several texts; each is searched by itself.

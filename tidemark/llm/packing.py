@@ -127,11 +127,12 @@ def place_pieces(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray
     for i in np.argsort(-lengths, kind="stable"):
         need = int(lengths[i])
         # Squares change by 1 - 2 * open_[gap] and, unless it is filled, by
-        # 1 + 2 * open_[rest]; a new sequence only adds the latter.
+        # 1 + 2 * open_[rest].  A new sequence is begun only when no open one has room.
         rest = 2 * open_[:size + 1 - need] + 1
         rest[0] = 0
         change = np.where(open_[need:] > 0, rest + 1 - 2 * open_[need:], np.iinfo(np.int64).max)
-        change[-1] = rest[-1]
+        if not open_[need:].any():
+            change[-1] = rest[-1]
         gap = need + int(np.argmin(change))
         if gap == size:
             sequence[i], made = made, made + 1
