@@ -140,8 +140,13 @@ def running(df: DataFrame, keys: list[str], order: list[str],
         data = df.withColumn(b, bucket_by(order[0]) if bucket is None else bucket)
         summary_rows = data
     order_cols = [F.col(c) for c in order]
+    # As one struct, null keys are equal to each other under a plain ``==``, so the
+    # join below can use the window's partitioning.
+    k = "_scan_key"
+    one_key = F.struct(*keys) if keys else F.lit(0)
+    data, summary_rows = data.withColumn(k, one_key), summary_rows.withColumn(k, one_key)
 
-    in_bucket = Window.partitionBy(*keys, b).orderBy(*order_cols)
+    in_bucket = Window.partitionBy(k, b).orderBy(*order_cols)
     frames = {
         "upto": in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow),
         "before": in_bucket.rowsBetween(Window.unboundedPreceding, -1),
@@ -173,7 +178,7 @@ def running(df: DataFrame, keys: list[str], order: list[str],
     with_inner = data.select("*", *inner)
 
     # One summary row per (key, bucket), then offsets from earlier buckets.
-    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(k).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = []
     for name, agg in aggregates.items():
         s = F.col(f"_bk_{name}")
@@ -184,14 +189,8 @@ def running(df: DataFrame, keys: list[str], order: list[str],
         else:
             off = F.last(s, ignorenulls=True).over(earlier)
         offsets.append(off.alias(f"_off_{name}"))
-    key_alias = {k: f"_scan_key_{i}" for i, k in enumerate(keys)}
-    summaries = (summary_rows.groupBy(*keys, b).agg(*summary)
-                 .select(*[F.col(k).alias(key_alias[k]) for k in keys],
-                         F.col(b).alias("_scan_bucket_r"), *offsets))
-
-    cond = [F.col(k).eqNullSafe(F.col(key_alias[k])) for k in keys]
-    cond.append(F.col(b) == F.col("_scan_bucket_r"))
-    joined = with_inner.join(summaries, on=cond, how="left")
+    summaries = summary_rows.groupBy(k, b).agg(*summary).select(k, b, *offsets)
+    joined = with_inner.join(summaries, on=[k, b], how="left")
 
     out = []
     for name, agg in aggregates.items():

@@ -9,7 +9,7 @@ becoming rows of nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -46,16 +46,22 @@ def quarantined(parsed: DataFrame, *keep: str) -> DataFrame:
 
 
 def read_sensor_csv(spark: SparkSession, path: str, view: str | None = None,
-                    quarantine_path: str | None = None) -> DataFrame:
+                    quarantine_path: str | None = None,
+                    counts: Observation | None = None) -> DataFrame:
     """Read headerless sensor CSV files into the declared schema.
 
     With ``view`` the table is registered under that name for SQL queries;
     with ``quarantine_path`` the malformed lines are written there as text.
+    ``counts`` receives ``valid_lines`` and ``invalid_lines`` when the table is first
+    read, without a pass of its own.
     """
     lines = spark.read.format("text").schema("value string").load(path)
     parsed = parse_sensor_lines(lines, "value")
     if quarantine_path:
         quarantined(parsed, "value").write.mode("errorifexists").text(quarantine_path)
+    if counts is not None:
+        parsed = parsed.observe(counts, F.count("_rec").alias("valid_lines"),
+                                F.count(F.when(F.col("_rec").isNull(), 1)).alias("invalid_lines"))
     table = valid_rows(parsed)
     if view:
         table.createOrReplaceTempView(view)

@@ -47,7 +47,7 @@ def distinct_records(records: DataFrame, topics: list[str] | None = None) -> Dat
     return records.dropDuplicates(RECORD_KEY)
 
 
-PAGE_EVENT_FIELDS = "user_id string, page_id string, status string, _corrupt string"
+PAGE_EVENT_FIELDS = "user_id: string, page_id: string, status: string"
 
 
 def _json_long(text: Column) -> Column:
@@ -58,10 +58,11 @@ def _json_long(text: Column) -> Column:
 def decode_page_events(records: DataFrame) -> DataFrame:
     """``user_id, page_id, status`` from JSON object values; values that are
     null, empty, malformed or not a single object are skipped."""
-    parsed = F.from_json(F.col("value"), PAGE_EVENT_FIELDS,
-                         {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    j = records.select(parsed.alias("j")).filter(
-        F.col("j").isNotNull() & F.col("j._corrupt").isNull())
+    # Read as the only element of an array, text after the object is an error too.
+    parsed = F.from_json(F.concat(F.lit("["), "value", F.lit("]")),
+                         f"array<struct<{PAGE_EVENT_FIELDS}>>", {"allowSingleQuotes": "false"})
+    j = records.select(parsed.alias("all")).filter(F.size("all") == 1).select(
+        F.get("all", F.lit(0)).alias("j")).filter("j is not null")
     return j.select(_json_long(F.col("j.user_id")).alias("user_id"),
                     _json_long(F.col("j.page_id")).alias("page_id"),
                     F.col("j.status").alias("status"))

@@ -3,9 +3,9 @@
 A micro-batch may run more than once (a restart replays the last batch that
 was not marked done).  Each run of a batch writes a new folder,
 ``<path>/batch=<id>/attempt=<unique>``, and never replaces or deletes
-anything; readers keep the rows of one attempt per batch.  An attempt that
-failed before its job committed left no data files, so only committed
-attempts are seen.
+anything.  Once an attempt is complete, a row in ``<path>.committed`` says so;
+readers keep the first committed attempt of each batch and see nothing of one
+that a crash cut short.
 """
 
 from __future__ import annotations
@@ -24,14 +24,19 @@ def attempt_path(path: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's output as Parquet to a new attempt folder."""
-    df.write.mode("errorifexists").parquet(attempt_path(path, batch_id))
+    """Write one micro-batch's output as Parquet to a new attempt folder, then
+    commit it."""
+    target = attempt_path(path, batch_id)
+    df.write.mode("errorifexists").parquet(target)
+    (df.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch"),
+                                     F.lit(target.rpartition("=")[2]).alias("attempt"))
+     .write.mode("append").parquet(f"{path}.committed"))
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """All batches' rows, one committed attempt per batch, with ``batch``."""
     rows = spark.read.parquet(path)
-    chosen = rows.groupBy("batch").agg(F.min("attempt").alias("_attempt"))
-    return (rows.join(chosen, on=[rows["batch"] == chosen["batch"],
-                                  rows["attempt"] == chosen["_attempt"]], how="left_semi")
-            .drop("attempt"))
+    chosen = (spark.read.parquet(f"{path}.committed")
+              .groupBy("batch").agg(F.min("attempt").alias("attempt")))
+    return rows.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt").select(
+        *[c for c in rows.columns if c not in ("batch", "attempt")], "batch")

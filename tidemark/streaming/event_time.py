@@ -20,6 +20,7 @@ batch, so a batch replayed after a failure is not counted twice.
 
 from __future__ import annotations
 
+import math
 import time
 
 from pyspark.errors import AnalysisException
@@ -34,7 +35,7 @@ from tidemark.streaming import live_alerts
 from tidemark.streaming.batch_output import read_batches, write_batch
 
 
-def _finish(query: StreamingQuery, timeout_s: float) -> StreamingQuery:
+def _finish(query: StreamingQuery, timeout_s: float | None) -> StreamingQuery:
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
@@ -49,12 +50,11 @@ def _prior_max(spark: SparkSession, path: str, batch_id: int) -> int | None:
     mark the previous batch wrote (one row)."""
     if batch_id == 0:
         return None
-    try:
-        row = spark.read.parquet(f"{path}/batch={batch_id - 1}").agg(
-            F.max("max_event_time")).first()
-    except AnalysisException:  # the previous batch wrote no mark
-        return None
-    return None if row is None else row[0]
+    marks, latest = (read_batches(spark, path).filter(F.col("batch") == batch_id - 1)
+                     .agg(F.count(F.lit(1)), F.max("max_event_time")).first())
+    if not marks:
+        raise RuntimeError(f"the watermark of batch {batch_id - 1} is missing under {path}")
+    return latest
 
 
 def late_window_job(spark: SparkSession, orders: DataFrame, out_dir: str, checkpoint: str,
@@ -62,7 +62,7 @@ def late_window_job(spark: SparkSession, orders: DataFrame, out_dir: str, checkp
                     value: str = "money", window_ms: int = 5_000, delay_ms: int = 3_000,
                     lateness_ms: int = 3_000, span: int = DEFAULT_SPAN,
                     audit_columns: list[str] | None = None,
-                    timeout_s: float = 900) -> StreamingQuery:
+                    timeout_s: float | None = None) -> StreamingQuery:
     """Windowed sums with disorder and allowed lateness over a stream.
 
     Outputs under ``out_dir``: ``results`` (per batch, the change of each
@@ -160,7 +160,7 @@ def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_window_sums(spark: SparkSession, orders: DataFrame, out_dir: str, checkpoint: str,
                        key: str = "user_id", event_time: str = "event_time",
                        value: str = "money", window: str = "5 seconds",
-                       delay: str = "3 seconds", timeout_s: float = 900) -> StreamingQuery:
+                       delay: str = "3 seconds", timeout_s: float | None = None) -> StreamingQuery:
     """Window sums per key with Spark's watermark, in update mode: every
     micro-batch writes the new value of each window it changed."""
     sums = (orders.withColumn("_event_ts", F.timestamp_millis(F.col(event_time)))
@@ -206,7 +206,7 @@ def compact_updates(spark: SparkSession, out_dir: str, keys: list[str],
 
 def wall_clock_window_counts(spark: SparkSession, readings: DataFrame, out_dir: str,
                              checkpoint: str, key: str = "sensor_id",
-                             window: str = "15 seconds", timeout_s: float = 900) -> StreamingQuery:
+                             window: str = "15 seconds", timeout_s: float | None = None) -> StreamingQuery:
     """Readings per key in windows of the processing clock at the moment each
     micro-batch handles them (every row of a batch shares one time)."""
     # Every row of a batch shares one processing time, so no row is ever
@@ -229,7 +229,7 @@ def wall_clock_window_counts(spark: SparkSession, readings: DataFrame, out_dir:
 def live_rising_alerts(spark: SparkSession, readings: DataFrame, out_dir: str, checkpoint: str,
                        expected_batches: int, key: str = "sensor_id", seq: str = "seq",
                        value: str = "temperature", interval_ms: int = 10_000,
-                       trigger: str = "2 seconds", timeout_s: float = 900) -> StreamingQuery:
+                       trigger: str = "2 seconds", timeout_s: float | None = None) -> StreamingQuery:
     """Run the processing-clock rising alert over a stream until
     ``expected_batches`` batches with data have been processed and every timer
     they armed has had time to fire, then stop.  Alerts are appended to
@@ -238,9 +238,13 @@ def live_rising_alerts(spark: SparkSession, readings: DataFrame, out_dir: str, c
     query = (alerts.writeStream.format("parquet").outputMode("append")
              .option("path", out_dir).option("checkpointLocation", checkpoint)
              .trigger(processingTime=trigger).start())
-    deadline = time.monotonic() + timeout_s
+    deadline = math.inf if timeout_s is None else time.monotonic() + timeout_s
     with_data, last_data = set(), None
-    while time.monotonic() < deadline and query.isActive:
+    while query.isActive:
+        if time.monotonic() > deadline:
+            query.stop()
+            raise TimeoutError(f"{len(with_data)} of {expected_batches} batches were "
+                               f"processed in {timeout_s}s")
         for p in query.recentProgress:
             if p.numInputRows > 0 and p.batchId not in with_data:
                 with_data.add(p.batchId)

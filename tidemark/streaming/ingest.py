@@ -29,9 +29,10 @@ def landing_stream(spark: SparkSession, landing: str, schema: StructType | str,
 
 
 def run_to_table(stream: DataFrame, table_path: str, checkpoint: str,
-                 timeout_s: float = 600) -> StreamingQuery:
+                 timeout_s: float | None = None) -> StreamingQuery:
     """Append the stream to a Parquet table until the input present now is
-    consumed (``availableNow``), then stop.  Rerunning with the same
+    consumed (``availableNow``), however long that takes, then stop.  If
+    ``timeout_s`` is given and passes first, the stream is stopped with an error.  Rerunning with the same
     checkpoint continues where the last run stopped."""
     query = (stream.writeStream.format("parquet").outputMode("append")
              .option("path", table_path).option("checkpointLocation", checkpoint)
@@ -67,7 +68,7 @@ def read_table_back(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def count_records(spark: SparkSession, stream: DataFrame, out_path: str, checkpoint: str,
-                  timeout_s: float = 600) -> StreamingQuery:
+                  timeout_s: float | None = None) -> StreamingQuery:
     """Keep an unkeyed count of the records seen on a stream.
 
     The running total lives in the streaming aggregation's state, saved in
