@@ -21,6 +21,8 @@ from tidemark.llm import rolling
 Q = 8
 #: Bytes of benchmark text that are broadcast at a time.
 BLOCK = 4 << 20
+#: Bytes of text that are aligned together, unless a single region has more.
+ALIGNED = 4 << 20
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[9:14] = 32
@@ -73,18 +75,25 @@ class Items:
         return item[enough], (band[enough] - before) * self.width
 
 
-def aligned_end(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
-    """Fewest edits that turn ``item`` into some part of ``text``, and where the part
-    ends; the part may start anywhere in the room that ``text`` has beyond ``item``."""
-    room = len(text) - len(item)
-    step = np.arange(room + 1)
-    edits = np.zeros(room + 1, np.int64)
-    for i, byte in enumerate(item):
-        replaced = edits + (text[i:i + room + 1] != byte)
-        replaced[:-1] = np.minimum(replaced[:-1], edits[1:] + 1)
-        edits = np.minimum.accumulate(replaced - step) + step
-    best = int(np.argmin(edits))
-    return int(edits[best]), len(item) + best
+def align(items: list[np.ndarray], texts: np.ndarray, edits: np.ndarray) -> np.ndarray:
+    """Banded alignment of many items at once.
+
+    Column k of ``texts`` holds the bytes around a possible copy of ``items[k]``, and the
+    rows of ``edits`` are the band: what it costs to begin that many bytes into
+    the column.  Returns, in the same shape, the fewest edits that turn the item into
+    bytes that end as far behind the item's length.  Items come longest first.
+    """
+    sizes = np.array([len(t) for t in items])
+    wanted = np.zeros((int(sizes.max()), len(items)), np.uint8)
+    for k, item in enumerate(items):
+        wanted[:len(item), k] = item
+    step = np.arange(len(edits), dtype=np.int32)[:, None]
+    for i, byte in enumerate(wanted):
+        k = np.searchsorted(-sizes, -i)  # the others have ended
+        new = edits[:, :k] + (texts[i:i + len(edits), :k] != byte[:k])
+        np.minimum(new[:-1], edits[1:, :k] + 1, out=new[:-1])
+        edits[:, :k] = np.minimum.accumulate(new - step) + step
+    return edits
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -> DataFrame:
@@ -130,24 +139,53 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -
 
 def _leaks(items: Items, data: np.ndarray, limits: np.ndarray) -> set[tuple[int, ...]]:
     """Text, item, start, end and edits of each leak in some texts."""
-    found = set()
+    regions = []
     for item, diagonal in zip(*items.candidates(data)):
-        wanted, edits = items.texts[item], items.edits[item]
-        low, high = diagonal - edits, diagonal + 2 * items.width + len(wanted) + edits
+        size, edits = items.sizes[item], items.edits[item]
+        low, high = diagonal - edits, diagonal + 2 * items.width + size + edits
         # The band may touch several texts; each is searched by itself.
         first = max(0, np.searchsorted(limits, max(low, 0), "right") - 1)
-        for text in range(first, min(len(limits) - 1, np.searchsorted(limits, high))):
-            a, b = max(low, limits[text]), min(high, limits[text + 1])
-            if b - a < len(wanted) - edits:
-                continue
-            part = np.zeros(b - a + 2 * edits, np.uint8)  # a copy may have lost bytes at its ends
-            part[edits:edits + b - a] = data[a:b]
-            if len(part) < len(wanted):
-                continue
-            cost, end = aligned_end(wanted, part)
-            if cost <= edits:
-                back, size = aligned_end(wanted[::-1], part[:end][::-1]) if end >= len(wanted) else (cost, end)
-                start = max(a, a + end - size - edits)
-                found.add((text, int(item), int(start - limits[text]),
-                           int(min(b, a + end - edits) - limits[text]), cost))
+        regions += [(-size, item, diagonal, text)
+                    for text in range(first, min(len(limits) - 1, np.searchsorted(limits, high)))
+                    if min(high, limits[text + 1]) - max(low, limits[text]) >= size - edits]
+    regions = np.array(sorted(regions), np.int64).reshape(-1, 4)
+    found, done = set(), 0
+    while done < len(regions):
+        together = max(1, ALIGNED // int(4 * items.width - regions[done, 0]))
+        _, item, diagonal, text = regions[done:done + together].T
+        found |= _verified(items, data, limits, item, diagonal, text)
+        done += together
     return found
+
+
+def _verified(items: Items, data: np.ndarray, limits: np.ndarray, item: np.ndarray,
+              diagonal: np.ndarray, text: np.ndarray) -> set[tuple[int, ...]]:
+    """The leaks among regions of texts, by their items (longest first) and diagonals."""
+    most = items.width - 1  # edits of any item
+
+    def around(begin: np.ndarray, rows: int, direction: int) -> np.ndarray:
+        """Bytes from ``begin`` on, one column each; 255 outside of the text."""
+        at = begin + direction * np.arange(rows)[:, None]
+        inside = (at >= limits[text]) & (at < limits[text + 1])
+        return np.where(inside, data[np.clip(at, 0, len(data) - 1)], np.uint8(255))
+
+    longest, band = int(items.sizes[item[0]]), 2 * items.width + 2 * most + 1
+    begin = diagonal - most
+    edits = align([items.texts[i] for i in item], around(begin, longest + band, 1),
+                  np.zeros((band, len(item)), np.int32))
+    best, cost = edits.argmin(axis=0), edits.min(axis=0)
+    good = cost <= items.edits[item]
+    if not good.any():
+        return set()
+    item, text, cost = item[good], text[good], cost[good]
+    end = (begin + best)[good] + items.sizes[item]
+    # Backwards from its end, the same number of edits leads to where the copy starts.
+    skipped = np.arange(-most, most + 1, dtype=np.int32)
+    skipped[:most] = np.iinfo(np.int32).max // 2
+    edits = align([items.texts[i][::-1] for i in item],
+                  around(end - 1 + most, int(items.sizes[item[0]]) + len(skipped), -1),
+                  np.repeat(skipped[:, None], len(item), axis=1))
+    start = end - items.sizes[item] - (edits.argmin(axis=0) - most)
+    start, end = np.maximum(start, limits[text]), np.minimum(end, limits[text + 1])
+    return set(zip(text.tolist(), item.tolist(), (start - limits[text]).tolist(),
+                   (end - limits[text]).tolist(), cost.tolist()))
