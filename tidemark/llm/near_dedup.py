@@ -131,19 +131,20 @@ def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "similarity": common / np.maximum(total - common, 1)})
 
 
-def connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``node`` and ``class``, the smallest node it is connected with; ``edges`` has
-    columns ``a`` and ``b``.
+def connected(edges: DataFrame) -> DataFrame:
+    """``node`` and ``class``, the smallest node it is connected with, for each node of
+    ``edges``, a written table with columns ``a`` and ``b``.
 
     Each round gives a node the smallest class around it and then that class's own
     class, so long chains take a number of rounds that grows with their logarithm.
     """
-    both = materialize(edges.select("a", "b").union(edges.select("b", "a")), "class-edges")
-    classes = materialize(nodes.select("node", F.col("node").alias("class")), "classes")
+    both = edges.select("a", "b").union(edges.select("b", "a"))
+    classes = materialize(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select(
+        "node", F.least("node", "b").alias("class")), "classes")
     while True:
         near = (both.join(classes, both["b"] == classes["node"])
                 .groupBy("a").agg(F.min("class").alias("near")))
-        hooked = classes.join(near, classes["node"] == near["a"], "left").select(
+        hooked = classes.join(near, classes["node"] == near["a"]).select(
             "node", "class", F.least("class", "near").alias("new"))
         # The old class follows too, so that whole trees move at once.
         moves = (hooked.select(F.col("class").alias("root"), "new").filter("new < root")
@@ -189,12 +190,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     central = bands.groupBy(*band).agg(F.max(F.struct("company", "node"))["node"].alias("head"))
     pairs = step(bands.join(central, band).filter("node != head").select(
         F.col("node").alias("a"), F.col("head").alias("b")).distinct(), "central-pairs")
-    links = _linked(pairs, compared, similarity)
-    classes = connected(nodes, links)
-    parted = _different_classes(pairs, classes)
+    classes = _with_classes(nodes, connected(_linked(pairs, compared, similarity)))
+    classes = step(classes, "linked-classes")
+    parted = step(_different_classes(pairs, classes), "parted-classes")
     if not parted.isEmpty():
-        more = _link_classes(connected(nodes, pairs), classes, parted, compared, similarity)
-        classes = connected(nodes, links.union(more))
+        merged = connected(_link_classes(connected(parted), classes, compared, similarity))
+        whole = merged.select(F.col("node").alias("class"), F.col("class").alias("whole"))
+        classes = classes.join(whole, "class", "left").select(
+            "node", F.coalesce("whole", "class").alias("class"))
 
     names = classes.select("node.*", F.col("class.doc_id").alias("class_id"))
     of_content = firsts.join(names, ["doc_id", "mark"], "left").select(
@@ -213,32 +216,37 @@ def _linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
         F.col("similarity") >= similarity).select("a", "b"), "near-duplicate-links")
 
 
+def _with_classes(nodes: DataFrame, classes: DataFrame) -> DataFrame:
+    """``node`` and ``class`` for all nodes; those without links are their own class."""
+    return nodes.select("node").join(classes, "node", "left").select(
+        "node", F.coalesce("class", "node").alias("class"))
+
+
 def _different_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs that are in two classes."""
+    """Every two classes, ``a`` and ``b``, that some pair joins."""
     return (pairs.join(classes.select(F.col("node").alias("a"), F.col("class").alias("x")), "a")
             .join(classes.select(F.col("node").alias("b"), F.col("class").alias("y")), "b")
-            .filter("x != y").select("a", "b"))
+            .filter("x != y").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
 
 
-def _link_classes(groups: DataFrame, classes: DataFrame, parted: DataFrame, texts: DataFrame,
+def _link_classes(groups: DataFrame, classes: DataFrame, texts: DataFrame,
                   similarity: float) -> DataFrame:
-    """Links between different classes in each of ``groups`` that has a ``parted`` pair.
+    """Links between different classes (``a`` and ``b``) of one group; ``groups`` has the
+    group of each class as ``class`` and the class as ``node``.
 
     A group is cut into blocks of about BLOCK documents and every two blocks meet in
     one task, which returns one link for each two classes.
     """
-    groups = groups.withColumnRenamed("class", "group")
-    open_groups = groups.join(parted.select(F.col("a").alias("node")).distinct(), "node").select(
-        "group").distinct()
-    members = step(groups.join(open_groups, "group").join(classes, "node"), "open-groups")
+    groups = groups.select(F.col("node").alias("class"), F.col("class").alias("group"))
+    members = step(classes.join(groups, "class"), "open-groups")
     sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     meeting = (members.join(sizes, "group").withColumn("own", own)
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .select("group", F.least("own", "other").alias("low"),
-                       F.greatest("own", "other").alias("high"), "node",
+                       F.greatest("own", "other").alias("high"), "node", "class.*",
                        F.xxhash64("class").alias("class")).join(texts, "node")
-               .select("group", "low", "high", "node.*", "class", "text"))
+               .select("group", "low", "high", "doc_id", "mark", "class", "text"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         links = block_links(pa.array(rows["text"]), rows["class"].to_numpy(), similarity)
@@ -248,9 +256,8 @@ def _link_classes(groups: DataFrame, classes: DataFrame, parted: DataFrame, text
 
     found = meeting.groupBy("group", "low", "high").applyInPandas(
         compare, "a long, a_mark int, b long, b_mark int")
-    return step(found.select(F.struct(F.col("a").alias("doc_id"), F.col("a_mark").alias("mark")).alias("a"),
-                             F.struct(F.col("b").alias("doc_id"), F.col("b_mark").alias("mark")).alias("b")),
-                "links-between-classes")
+    return step(found.select(*(F.struct(F.col(c).alias("doc_id"), F.col(f"{c}_mark").alias("mark"))
+                               .alias(c) for c in "ab")).distinct(), "links-between-classes")
 
 
 def block_links(texts: pa.Array, classes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
