@@ -143,12 +143,16 @@ def test_places_are_gapless_and_few():
 def test_leaks_with_edits(spark):
     item = prose(35)
     changed = item[:50] + "zz" + item[52:120] + item[121:]
+    opening = prose(50) + "\n"
     docs = spark.createDataFrame(
-        [(1, prose(50) + "\n" + item.upper()), (2, changed), (3, prose(200)), (4, None), (5, item[:100])],
+        [(1, opening + item.upper()), (2, changed), (3, prose(200)), (4, None), (5, item[:100])],
         "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "short")], "item_id long, text string")
-    found = {(r.doc_id, r.item_id): r.edits for r in decontamination.find_leaks(docs, benchmark).collect()}
-    assert set(found) == {(1, 7), (2, 7)} and found[1, 7] == 0 and 2 <= found[2, 7] <= 3
+    found = {(r.doc_id, r.item_id): r[2:] for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert set(found) == {(1, 7), (2, 7)}
+    assert found[1, 7] == (len(opening), len(opening) + len(item), 0)
+    start, end, edits = found[2, 7]
+    assert (start, end) == (0, len(changed)) and 2 <= edits <= 3
 
 
 def test_conversations_read_back(spark):
