@@ -160,7 +160,8 @@ def test_rising_alerts_on_streams(spark, tmp_path, data_root):
     batch = spark.read.parquet(f"{d}/sensor_readings.parquet").select(*cols)
     table = str(tmp_path / "out_rise")
     ingest.run_to_table(alerts.rising_alerts(stream, "sensor_id", "seq", "temperature",
-                                             "arrived_at", 10), table, str(tmp_path / "ck_rise"))
+                                             "arrived_at", 10, disorder="0 seconds"),
+                        table, str(tmp_path / "ck_rise"))
     got = sorted(map(tuple, spark.read.parquet(table).collect()), key=repr)
     # Timers due after the last arrival fire only at the end of a bounded
     # input, which a stream never reaches.
@@ -171,24 +172,47 @@ def test_rising_alerts_on_streams(spark, tmp_path, data_root):
     assert got == want and len(want) > 0
 
 
-def test_sessions_on_streams(spark, tmp_path):
-    schema = "user_id long, money int, event_time long"
-    rounds = [[(1, 1, 0), (1, 2, 5_000), (2, 3, 1_000)],
-              [(1, 4, 30_000), (2, 5, 12_000), (1, 6, 40_000)],
-              [(1, 7, 100_000), (2, 8, 100_000)]]
+ORDERS = "user_id long, money int, event_time long"
+
+
+def _order_stream(spark, tmp_path, rounds):
+    """A stream of orders that gets one list of ``rounds`` in each micro-batch."""
     land = str(tmp_path / "land")
     now = time.time() - 1000
     for i, rows in enumerate(rounds):
         stage = str(tmp_path / f"s{i}")
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(stage)
+        spark.createDataFrame(rows, ORDERS).coalesce(1).write.parquet(stage)
         f = [x for x in os.listdir(stage) if x.endswith(".parquet")][0]
         os.makedirs(land, exist_ok=True)
         os.rename(os.path.join(stage, f), os.path.join(land, f"{i}.parquet"))
         os.utime(os.path.join(land, f"{i}.parquet"), (now + i, now + i))
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(land)
+    return spark.readStream.schema(ORDERS).option("maxFilesPerTrigger", 1).parquet(land)
+
+
+def test_time_windows_finish_on_streams(spark, tmp_path):
+    # The order at 1 s comes after one at 11 s, within the stated disorder.
+    rounds = [[(1, 1, 0), (1, 2, 4_000)], [(1, 3, 11_000), (2, 4, 1_000)], [(1, 5, 60_000)]]
+
+    def sums(orders):
+        timed = orders.withColumn("at", F.timestamp_millis("event_time"))
+        return windows.time_window(timed, ["user_id"], "at", "10 seconds",
+                                   {"money": F.sum("money")}, disorder="15 seconds")
+
+    batch = sums(spark.createDataFrame(sum(rounds, []), ORDERS))
+    # The last watermark is 45 s; the window of the order at 60 s is still open.
+    _same(spark, tmp_path, "sums", sums(_order_stream(spark, tmp_path, rounds)),
+          batch.filter(F.unix_seconds("window_end") <= 45))
+
+
+def test_sessions_on_streams(spark, tmp_path):
+    stream = _order_stream(spark, tmp_path, [
+        [(1, 1, 0), (1, 2, 5_000), (2, 3, 1_000)], [(1, 4, 30_000), (2, 5, 12_000), (1, 6, 40_000)],
+        [(1, 7, 100_000), (2, 8, 100_000)]])
     aggs = {"orders": F.count(F.lit(1)), "money": F.sum(F.col("money").cast("long"))}
+    with pytest.raises(ValueError, match="disorder"):
+        windows.sessions(stream, ["user_id"], F.col("event_time"), 10_000, aggs)
     streamed = windows.sessions(stream, ["user_id"], F.col("event_time"), 10_000, aggs,
-                                stream_disorder="0 seconds")
+                                disorder="0 seconds")
     table = str(tmp_path / "out")
     ingest.run_to_table(streamed, table, str(tmp_path / "ck"))
     got = sorted((r.user_id, int(r.session_start.timestamp()), int(r.session_end.timestamp()),

@@ -46,7 +46,8 @@ def jump_alerts(df: DataFrame, key: str, seq: str, value: str, threshold: float,
 
 
 def rising_alerts(df: DataFrame, key: str, seq: str, value: str, time: str,
-                  interval_s: float, span: int = DEFAULT_SPAN) -> DataFrame:
+                  interval_s: float, span: int = DEFAULT_SPAN,
+                  disorder: str | None = None) -> DataFrame:
     """Alerts when a reading rose and ``interval_s`` passed with no flat or
     falling reading.
 
@@ -61,10 +62,12 @@ def rising_alerts(df: DataFrame, key: str, seq: str, value: str, time: str,
     are folded independently (with Spark's ``aggregate``), one grouped row per
     run; a hot key is spread over its many runs.  The readings with their rise
     flags are written once to the shared folder between the two passes.
+    A stream needs ``disorder``: how far behind the latest time readings may arrive.
     Output: ``key, alert_time``.
     """
     if df.isStreaming:
-        return keyed_state.rising_alerts(df, key, seq, value, time, interval_s)
+        return keyed_state.rising_alerts(df, key, seq, value, time, interval_s,
+                                         keyed_state.stated_disorder(disorder))
     interval_us = int(round(interval_s * 1_000_000))
     prev = previous_reading(df, key, seq, value, span)
     rise = F.col("previous").isNotNull() & (F.col(value) > F.col("previous"))
@@ -107,7 +110,7 @@ def rising_alerts(df: DataFrame, key: str, seq: str, value: str, time: str,
 
 
 def delayed_notices(df: DataFrame, key: str, seq: str, time_s: str, delay_s: int,
-                    disorder: str = "1 day") -> DataFrame:
+                    disorder: str | None = None) -> DataFrame:
     """Each row emits ``length`` (its key's length in code points) at once and
     schedules a notice for its key ``delay_s`` later; notices due at the same
     time for the same key merge into one.  All notices fire by the end.
@@ -115,15 +118,18 @@ def delayed_notices(df: DataFrame, key: str, seq: str, time_s: str, delay_s: int
     Output: ``kind, seq, key, at, id_length``.  On a stream the merge is a
     de-duplication on ``(key, due time)`` whose state is dropped once the
     event-time watermark (``disorder`` behind the latest due time) passes it;
-    ``disorder`` must cover the latest a reading can arrive, since Spark drops
-    rows behind the watermark.
+    a stream must state ``disorder``, and it must cover the latest a reading can
+    arrive, since Spark drops rows behind the watermark.
     """
     lengths = df.select(F.lit("length").alias("kind"), F.col(seq).cast("long").alias("seq"),
                         F.col(key), F.timestamp_seconds(F.col(time_s)).alias("at"),
                         F.length(F.col(key)).cast("int").alias("id_length"))
     due = df.select(key, F.timestamp_seconds(F.col(time_s) + F.lit(delay_s)).alias("_due"))
-    merged = due.withWatermark("_due", disorder).dropDuplicates([key, "_due"]) \
-        if df.isStreaming else due.distinct()
+    if df.isStreaming:
+        merged = (due.withWatermark("_due", keyed_state.stated_disorder(disorder))
+                  .dropDuplicates([key, "_due"]))
+    else:
+        merged = due.distinct()
     notices = (merged
                .select(F.lit("notice").alias("kind"), F.lit(None).cast("long").alias("seq"),
                        F.col(key), F.col("_due").alias("at"),

@@ -25,14 +25,21 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.scan import DEFAULT_SPAN, Running, running
 from tidemark.session import materialize
+from tidemark.streaming import keyed_state
 
 
 def time_window(df: DataFrame, keys: list[str], ts: str, size: str,
-                aggs: dict[str, Column], slide: str | None = None) -> DataFrame:
+                aggs: dict[str, Column], slide: str | None = None,
+                disorder: str | None = None) -> DataFrame:
     """Tumbling (or, with ``slide``, sliding) windows of a timestamp column.
 
     Output: ``keys, window_start, window_end`` and one column per aggregate.
+    On a stream, ``disorder`` (how far behind the latest time rows may arrive) lets
+    windows finish, so that they can be appended and their state dropped; without
+    it every window stays open and only complete or update output is possible.
     """
+    if df.isStreaming and disorder is not None:
+        df = df.withWatermark(ts, disorder)
     w = F.window(ts, size, slide) if slide else F.window(ts, size)
     return (df.groupBy(*keys, w.alias("_w"))
             .agg(*[c.alias(n) for n, c in aggs.items()])
@@ -66,7 +73,7 @@ def epoch_ms_window(event_ms: Column, size_ms: int) -> Column:
 
 def sessions(df: DataFrame, keys: list[str], time_ms: Column, gap_ms: int,
              aggs: dict[str, Column], unit: str = "ms", hot_rows: int = DEFAULT_SPAN,
-             stream_disorder: str = "1 hour") -> DataFrame:
+             disorder: str | None = None) -> DataFrame:
     """Gap sessions per key over an integral epoch time expression.
 
     ``unit`` is ``ms`` or ``us`` and applies to the time and the gap.  Keys
@@ -75,13 +82,14 @@ def sessions(df: DataFrame, keys: list[str], time_ms: Column, gap_ms: int,
     first event, and last event plus the gap) and ``aggs``.
 
     On a stream, sessions come from Spark's ``session_window`` under a
-    watermark of ``stream_disorder`` and are emitted in append mode once the
-    watermark passes their end.
+    watermark of ``disorder``, which a stream must state, and are emitted in append
+    mode once the watermark passes their end.
     """
     to_ts = {"ms": F.timestamp_millis, "us": F.timestamp_micros}[unit]
     if df.isStreaming:
         gap = f"{gap_ms} milliseconds" if unit == "ms" else f"{gap_ms} microseconds"
-        timed = df.withColumn("_sess_ts", to_ts(time_ms)).withWatermark("_sess_ts", stream_disorder)
+        timed = df.withColumn("_sess_ts", to_ts(time_ms)).withWatermark(
+            "_sess_ts", keyed_state.stated_disorder(disorder))
         return (timed.groupBy(*keys, F.session_window("_sess_ts", gap).alias("_s"))
                 .agg(*[c.alias(n) for n, c in aggs.items()])
                 .select(*keys, F.col("_s.start").alias("session_start"),
