@@ -130,6 +130,20 @@ def test_packing(docs):
     assert {tuple(r)[:5] for r in placed} == expected and len(placed) == len(expected)
 
 
+def test_word_ids_are_the_library_s():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    # Made-up words: the last vocabulary entries, special tokens inside of texts, and
+    # every character between letters.
+    words = ["jekyll", "\U0001F491", "a<|endoftext|>B", "<|startoftext|><|endoftext|>", "<|EndOfText|>", "\u3000", "x"]
+    words += [f"a{chr(c)}B" for c in range(0x21, 0x20000) if not 0xD800 <= c < 0xE000]
+    ids, borders = packing.WordTokens(path).ids(words)
+    expected = [e.ids for e in library.encode_batch(words, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, borders[:-1])] == expected
+    assert expected[0] == [49405] and expected[3] == [49406, 49407]
+
+
 def test_places_are_gapless_and_few():
     lengths = rng.integers(1, 4097, 4000)
     sequence, offset = packing.place_pieces(lengths, 4096)

@@ -11,6 +11,8 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -19,6 +21,7 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidemark.llm import rolling
 from tidemark.session import materialize
@@ -32,7 +35,9 @@ class WordTokens:
 
     ``path`` is a tokenizer file in the JSON format of the ``tokenizers`` library,
     whose ids this gives; blanks never join tokens, so a text's ids are those of its
-    words in turn.  Special tokens in a text are ordinary text.
+    words in turn.  Most words go through a faster merge loop.  The library itself
+    takes those with a special token, which has an id of its own, and those with a
+    character newer than Python's Unicode tables, which it may split elsewhere.
     """
 
     #: How the vocabulary splits lower-case text before it merges bytes.
@@ -40,25 +45,40 @@ class WordTokens:
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            content = json.load(file)
+        self._path, self._special = path, [t["content"] for t in content["added_tokens"]]
         # The file writes bytes as printable characters: those that are printable
         # stand for themselves, the others follow from code point 256 on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in plain]
         byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-        special = max(vocabulary.values()) - 1  # start and end of text come last
         ranks = {}
-        for token, number in vocabulary.items():
-            if number < special:
-                end = token.endswith("</w>") and len(token) > 4
-                ranks[bytes(byte_of[c] for c in (token[:-4] if end else token)) + b" " * end] = number
+        for token, number in content["model"]["vocab"].items():
+            end = token.endswith("</w>") and len(token) > 4
+            ranks[bytes(byte_of[c] for c in (token[:-4] if end else token)) + b" " * end] = number
         self._end = ranks[b"\n "]
         self._merge = tiktoken.Encoding("words", pat_str=r"[^ ]+ ", mergeable_ranks=ranks,
                                         special_tokens={})
         self._split = regex.compile(self.PIECES)
 
+    @cached_property
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_file(self._path)
+
     def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in turn, and the border after each word's ids."""
+        text = "\n".join(words)
+        new = {c for c in set(text) if unicodedata.category(c) == "Cn"}
+        special = [token for token in self._special if token in text]
+        apart = {i: self._library.encode(word, add_special_tokens=False).ids for i, word in enumerate(words)
+                 if not new.isdisjoint(word) or any(t in word for t in special)} if new or special else {}
+        ids, borders = self._merged(["" if i in apart else word for i, word in enumerate(words)])
+        sizes = np.zeros(len(words), np.int64)
+        sizes[list(apart)] = [len(found) for found in apart.values()]
+        flat = np.fromiter(chain.from_iterable(apart.values()), np.uint32)
+        return np.insert(ids, np.repeat(borders, sizes), flat), borders + np.cumsum(sizes)
+
+    def _merged(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         text = unicodedata.normalize("NFC", "\n".join([*words, ""])).replace("Σ", "σ").lower()
         pieces = " ".join([*self._split.findall(text), ""])
         ids = np.array(self._merge.encode_ordinary(pieces), np.uint32)
