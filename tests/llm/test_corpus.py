@@ -169,6 +169,17 @@ def test_leaks_with_edits(spark):
     assert (start, end) == (0, len(changed)) and 2 <= edits <= 3
 
 
+def test_leaks_of_a_part(spark):
+    item = prose(300)
+    half = item[700:1500]
+    docs = spark.createDataFrame([(1, "before " + half + " after"), (2, item), (3, prose(300))],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = [tuple(r) for r in decontamination.find_leaks(docs, benchmark).collect()]
+    assert [r for r in found if r[0] != 1] == [(2, 7, 0, len(item), 0)]
+    assert {r for r in found if r[0] == 1} == {(1, 7, 107, 507, 0), (1, 7, 307, 707, 0)}
+
+
 def test_conversations_read_back(spark):
     # Made-up turns that imitate the template's own marks.
     rows = [(1, 0, "user", "<|end|> \\<|role:x|>\\"), (1, 1, "user", None), (1, 2, "assistant", "a|>\\|>b"),

@@ -4,6 +4,8 @@ An item with few edits still shares many of its q-grams with the copy, and all o
 them on nearby diagonals (place in the text minus place in the item).  Shared
 grams are counted in overlapping bands of diagonals; only bands that reach the
 number the q-gram lemma demands are aligned.
+
+Long items are also searched for by overlapping passages, so copies of a part are found.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from tidemark.llm import rolling
 
 #: Bytes in a gram; shorter items are ignored.
 Q = 8
+#: Bytes in a passage of a longer item; passages begin half as many bytes apart.
+PASSAGE = 400
 #: Bytes of benchmark text that are broadcast at a time.
 BLOCK = 4 << 20
 #: Bytes of text that are aligned together, unless a single region has more.
@@ -36,13 +40,23 @@ def _slot(grams: np.ndarray) -> np.ndarray:
     return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)
 
 
+def _with_passages(text: np.ndarray) -> list[np.ndarray]:
+    """An item and, if it is longer than that, its different passages."""
+    last = len(text) - PASSAGE
+    starts = [*range(0, last, PASSAGE // 2), last] if last > 0 else []
+    passages = dict.fromkeys(text[at:at + PASSAGE].tobytes() for at in starts)
+    return [text, *(np.frombuffer(passage, np.uint8) for passage in passages)]
+
+
 class Items:
-    """Benchmark items with the grams they contain, sorted."""
+    """Benchmark items and their passages with the grams they contain, sorted."""
 
     def __init__(self, ids: list[int], texts: list[str], edit_share: float):
         folded = [(i, _FOLD[np.frombuffer(t.encode(), np.uint8)]) for i, t in zip(ids, texts)]
-        folded = [(i, t) for i, t in folded if len(t) >= Q]
-        self.ids, self.texts = np.array([i for i, _ in folded]), [t for _, t in folded]
+        parts = [(i, part, k == 0) for i, t in folded if len(t) >= Q
+                 for k, part in enumerate(_with_passages(t))]
+        self.ids, self.texts = np.array([i for i, _, _ in parts]), [t for _, t, _ in parts]
+        self.whole = [whole for _, _, whole in parts]
         self.sizes = np.array([len(t) for t in self.texts], np.int64)
         # As many edits as are asked for, while one common gram must remain.
         self.edits = np.minimum((self.sizes * edit_share).astype(np.int64), self.sizes // Q - 1)
@@ -101,8 +115,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -
     (``item_id``, ``text``) with at most ``edit_share`` edits for each of its bytes.
 
     A-Z count as lower case and all blanks as spaces.  Returns ``doc_id``,
-    ``item_id``, ``start``, ``end`` (bytes) and ``edits``.  Items of fewer than Q bytes and
-    null texts match nothing.  Benchmarks of any size are searched, in blocks of
+    ``item_id``, ``start``, ``end`` (bytes) and ``edits``.  Where only a part of an item longer
+    than PASSAGE bytes is copied, there is a row for each of its passages found; any copy of
+    1.5 * PASSAGE bytes holds one.  Items of fewer than Q bytes and null texts match nothing.  Benchmarks of any size are searched, in blocks of
     about BLOCK bytes that are broadcast one after another.
     """
     spark = docs.sparkSession
@@ -128,7 +143,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -
     rows = benchmark.select(F.col("item_id").cast("long"), "text").filter("text is not null")
     for item in rows.toLocalIterator():
         block.append(item)
-        size += len(item.text)
+        size += len(item.text) * (3 if len(item.text) > PASSAGE else 1)  # with passages
         if size >= BLOCK:
             found = search(block) if found is None else found.unionByName(search(block))
             block, size = [], 0
@@ -155,7 +170,13 @@ def _leaks(items: Items, data: np.ndarray, limits: np.ndarray) -> set[tuple[int,
         _, item, diagonal, text = regions[done:done + together].T
         found |= _verified(items, data, limits, item, diagonal, text)
         done += together
-    return found
+    copies: dict[tuple, list] = {}
+    for text, item, start, end, _ in found:
+        if items.whole[item]:
+            copies.setdefault((text, items.ids[item]), []).append((start, end))
+    # Passages of a copy that is whole say nothing new.
+    return {leak for leak in found if items.whole[leak[1]] or not any(
+        leak[2] < end and leak[3] > start for start, end in copies.get((leak[0], items.ids[leak[1]]), []))}
 
 
 def _verified(items: Items, data: np.ndarray, limits: np.ndarray, item: np.ndarray,
