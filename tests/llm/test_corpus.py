@@ -93,6 +93,18 @@ def test_context_reveals_identifiers(spark):
     assert [(s.kind, s.start, s.end, s.by_form) for s in spans[99]] == [("email", 9, 21, False)]
 
 
+def test_context_reaches_over_wide_gaps_and_long_words(spark):
+    # Made-up accounts in aligned columns, behind a long label, and of many characters.
+    label, long = "account-" * 8 + ":", "user-7734-" * 9
+    rows = [(i, f"contact:{' ' * 60}user{i}@mail.example.com {label} user{i}@mail.example.org") for i in range(30)]
+    rows += [(97, f"contact:{' ' * 60}user-7734-xk"), (98, f"{label} user-7734-xk"), (99, f"contact: {long}"),
+             (100, f"{label[20:]} user-7734-xk")]
+    spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in pii.find_personal_data(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert spans[97] == [("email", 68, 80)] and spans[98] == [("email", 66, 78)]
+    assert spans[99] == [("email", 9, 99)] and spans[100] == []
+
+
 def test_near_duplicates(docs):
     classes = by_id(near_dedup.near_duplicate_classes(docs), "class_id")
     together = {1: 1, 3: 1, 4: 1, 13: 13, 14: 13}

@@ -22,8 +22,10 @@ EMAIL = (r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@"
 IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-#: Words that could be identifiers of an unknown form.
-OTHER = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D]{0,64}[0-9])[^\x20\x09-\x0D]{8,64}(?![^\x20\x09-\x0D])"
+#: Words that could be identifiers of an unknown form: 8 characters or more, one a digit.
+OTHER = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D0-9]*+[0-9])[^\x20\x09-\x0D]{8,}+"
+#: The last word of what stands in front of an identifier.
+LEAD = r"(?<![^\x20\x09-\x0D])([^\x20\x09-\x0D]++)[\x20\x09-\x0D]*+$"
 KINDS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -57,7 +59,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
         return F.transform(F.arrays_zip(F.split("text", pattern, -1).alias("gap"),
                                         found.alias("found")), lambda m, k: F.struct(
             F.lit(kind).alias("kind"), k.alias("k"), m["found"].alias("found"),
-            F.length(m["gap"]).cast("long").alias("gap"), F.right(m["gap"], F.lit(40)).alias("tail")))
+            F.length(m["gap"]).cast("long").alias("gap"), F.regexp_extract(m["gap"], LEAD, 1).alias("lead")))
 
     every = F.concat(*(F.when(F.rlike("text", F.lit(needed)), matches(k, pattern))
                        .otherwise(F.array()) for k, (pattern, needed) in enumerate(
@@ -68,8 +70,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
     rows = rows.dropDuplicates(["doc_id", "mark", "kind", "k"])
     before = Window.partitionBy("doc_id", "mark", "kind").orderBy("k")
     end = F.sum(F.col("gap") + F.length("found")).over(before)
-    lead = ascii_lower(F.regexp_extract("tail", r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1))
-    return (rows.select("doc_id", "mark", "kind", "found", end.alias("end"), lead.alias("lead"))
+    return (rows.select("doc_id", "mark", "kind", "found", end.alias("end"),
+                        ascii_lower(F.col("lead")).alias("lead"))
             .withColumn("start", F.col("end") - F.length("found")))
 
 
