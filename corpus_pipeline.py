@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import decontamination, line_dedup, near_dedup, packing, quality_rules
+from tidemark.llm.columns import row_mark
 from tidemark.session import materialize
 from tidemark.tables import read_table
 
@@ -43,10 +44,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no item of the ``benchmark`` table."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    # Texts are known by their marks, since ids may be missing or shared.
+    mark = row_mark(F.coalesce("text", F.lit("")))
+    leaks = decontamination.find_leaks(docs.select(mark.alias("doc_id"), "text"),
+                                       read_table(spark, data_dir, "benchmark"))
     # Written first, so that its real size decides whether it is broadcast.
-    leaking = materialize(leaks.select("doc_id").distinct(), "leaking-documents")
-    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
+    leaking = materialize(leaks.select(F.col("doc_id").alias("mark")).distinct(), "leaking-texts")
+    rows = docs.select(F.struct("*").alias("row"), mark.alias("mark"))
+    return rows.join(leaking, "mark", "left_anti").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import zlib
 from collections import Counter
 
+import corpus_pipeline
 import models
 import numpy as np
 import pytest
@@ -192,6 +193,15 @@ def test_leaks_of_a_part(spark):
     assert {r for r in found if r[0] == 1} == {(1, 7, 107, 507, 0), (1, 7, 307, 707, 0)}
 
 
+def test_leaking_texts_go_whatever_their_id(spark, tmp_path):
+    item = prose(35)
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, item), (1, item), (1, "clean"), (None, "clean"), (2, None)],
+                                 "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, "clean"), (None, "clean"), (2, None)])
+
+
 def test_conversations_read_back(spark):
     # Made-up turns that imitate the template's own marks.
     rows = [(1, 0, "user", "<|end|> \\<|role:x|>\\"), (1, 1, "user", None), (1, 2, "assistant", "a|>\\|>b"),
