@@ -51,6 +51,17 @@ def test_repeated_lines(docs):
     assert by_id(kept, "n_lines", "n_dropped", F.sha2("text", 256)) == models.repeated_lines(DOCS)
 
 
+def test_line_runs_are_merged(spark, docs, tmp_path):
+    runs = line_dedup.LineRuns(spark, str(tmp_path), runs_per_level=2)
+    for i in range(5):
+        runs.add(spark.createDataFrame([(7, 7, 2, i), (i, 0, 1, i)],
+                                       "line_hash long, line_check long, held_by long, keeper long"))
+    assert [len(level) for level in runs.levels] == [1, 0, 1]
+    assert {tuple(r) for r in runs.read().collect()} == {(7, 7, 10, 4), *((i, 0, 1, i) for i in range(5))}
+    kept = line_dedup.drop_repeated_lines(docs, batch_lines=2)
+    assert by_id(kept, "n_lines", "n_dropped", F.sha2("text", 256)) == models.repeated_lines(DOCS)
+
+
 def test_repeated_passages(docs):
     kept = substring_dedup.drop_repeated_passages(docs)
     assert by_id(kept, "n_words", "n_removed", F.sha2("text", 256)) == models.repeated_passages(DOCS)

@@ -1,8 +1,8 @@
 """Removes lines that many documents repeat, such as menus and notices.
 
-The lines that survive are kept in an index of *sorted runs*: each batch of
-documents is merged against the runs, what is new in it becomes a run of its own,
-and when a level has enough runs they are merged into one run of the next level.
+How many documents hold a line is kept in an index of *sorted runs*: the lines of
+each batch of documents become a run of their own, and when a level has enough
+runs they are merged into one run of the next level.
 An index therefore grows by small writes and is still read as a few sorted
 tables.
 """
@@ -10,7 +10,6 @@ tables.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +18,13 @@ from tidemark.llm.columns import BLANKS, ascii_lower, row_mark
 from tidemark.session import materialize, run_dir
 
 KEY = ["line_hash", "line_check"]
+#: Long lines that go into the index at a time.
+BATCH_LINES = 1 << 24
 
 
 class LineRuns:
-    """Levelled sorted runs of line hashes, each with the document that keeps
-    the line.  ``folder`` must be on storage that all executors share; runs are
+    """Levelled sorted runs of line hashes, each with the number of documents that
+    hold the line and the one that keeps it.  ``folder`` must be on storage that all executors share; runs are
     written once and never changed."""
 
     def __init__(self, spark: SparkSession, folder: str, runs_per_level: int = 4):
@@ -31,18 +32,20 @@ class LineRuns:
         self.levels: list[list[str]] = []
 
     def read(self) -> DataFrame | None:
-        """All lines seen so far: ``line_hash``, ``line_check``, ``keeper``."""
+        """All lines seen so far: ``line_hash``, ``line_check``, ``held_by``, ``keeper``."""
         paths = [path for level in self.levels for path in level]
-        return self.spark.read.parquet(*paths) if paths else None
+        return self._merged(paths) if paths else None
 
     def add(self, batch: DataFrame) -> None:
-        """Add the lines of ``batch`` that no run has.  The batch has one row
-        for each line."""
-        seen = self.read()
-        if seen is not None:
-            batch = batch.join(seen.hint("merge"), KEY, "left_anti")
+        """Add the lines of ``batch``, which has the columns of ``read`` and one row for
+        each line.  No document may be in two batches."""
         self._write(batch, 0)
 
+    def _merged(self, paths: list[str]) -> DataFrame:
+        rows = self.spark.read.parquet(*paths)
+        return rows if len(paths) == 1 else rows.groupBy(*KEY).agg(
+            F.sum("held_by").alias("held_by"), F.max("keeper").alias("keeper"))
+
     def _write(self, rows: DataFrame, level: int) -> None:
         if level == len(self.levels):
             self.levels.append([])
@@ -50,7 +53,7 @@ class LineRuns:
         rows.repartitionByRange(*KEY).sortWithinPartitions(*KEY).write.parquet(path)
         self.levels[level].append(path)
         if len(self.levels[level]) == self.runs_per_level:
-            merged = self.spark.read.parquet(*self.levels[level])
+            merged = self._merged(self.levels[level])
             self.levels[level] = []
             self._write(merged, level + 1)
 
@@ -68,13 +71,13 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
-                        batches: int = 3) -> DataFrame:
+                        batch_lines: int = BATCH_LINES) -> DataFrame:
     """Drop each long line that at least ``min_docs`` documents hold from all of
     them but the one with the largest ``doc_id``.
 
     Lines are compared without the blanks around them and with A-Z in lower case;
     lines shorter than ``min_chars`` characters always stay.  Documents go through
-    the run index in ``batches`` batches from the largest ``doc_id`` down.
+    the run index in batches of about ``batch_lines`` long lines, by ranges of ``doc_id``.
 
     Returns the rows and columns of ``docs`` (``doc_id`` a whole number, ``text``)
     with ``text`` shortened, and adds ``n_lines`` (before dropping) and
@@ -85,23 +88,23 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    lines = _lines(texts, min_chars)
-    common = (lines.groupBy(*KEY).agg(F.count_distinct("doc_id").alias("held_by"))
-              .filter(F.col("held_by") >= min_docs).select(*KEY))
-    repeats = materialize(lines.join(common, KEY), "repeated-lines")
+    lines = materialize(_lines(texts.filter("doc_id is not null"), min_chars), "long-lines")
 
     index = LineRuns(spark, run_dir(spark, "line-runs"))
+    batches = -(-lines.count() // batch_lines)
     shares = [i / batches for i in range(1, batches)]
-    borders = repeats.approxQuantile("doc_id", shares, 0.01) if shares else []
-    for low, high in reversed(list(zip([None, *borders], [*borders, None]))):
-        batch = repeats
+    borders = sorted(set(lines.approxQuantile("doc_id", shares, 0.1 / batches))) if shares else []
+    for low, high in zip([None, *borders], [*borders, None]):
+        batch = lines
         if low is not None:
             batch = batch.filter(F.col("doc_id") >= low)
         if high is not None:
             batch = batch.filter(F.col("doc_id") < high)
-        index.add(batch.groupBy(*KEY).agg(F.max("doc_id").alias("keeper")))
+        index.add(batch.groupBy(*KEY).agg(F.count_distinct("doc_id").alias("held_by"),
+                                          F.max("doc_id").alias("keeper")))
 
-    dropped = (repeats.join(index.read(), KEY).filter(F.col("doc_id") != F.col("keeper"))
+    common = materialize(index.read().filter(F.col("held_by") >= min_docs), "common-lines")
+    dropped = (lines.join(common, KEY).filter(F.col("doc_id") != F.col("keeper"))
                .groupBy("doc_id", "mark").agg(F.collect_set("at").alias("dropped")))
     rows = docs.select(F.struct("*").alias("row"), "doc_id",
                        row_mark(F.coalesce("text", F.lit(""))).alias("mark"))
