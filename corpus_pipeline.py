@@ -32,12 +32,13 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """The document with the smallest id of each group of near duplicates; of different
+    texts with that id, one."""
     classes = near_dedup.near_duplicate_classes(docs)
-    others = materialize(classes.filter("class_id != doc_id").select("doc_id", "mark").distinct(),
-                         "near-duplicates")
+    others = classes.filter("class_id != doc_id or class_mark != mark").select("doc_id", "mark")
+    others = materialize(others.distinct(), "near-duplicates")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                       F.hash(F.coalesce("text", F.lit(""))).alias("mark"))
+                       row_mark(F.coalesce("text", F.lit(""))).alias("mark"))
     return (rows.join(others, ["doc_id", "mark"], "left_anti")
             .dropDuplicates(["doc_id", "mark"]).select("row.*"))
 

@@ -123,6 +123,16 @@ def test_near_duplicates(docs):
     assert {i: c for i, (c,) in classes.items()} == {i: together.get(i, i) for i, _ in DOCS}
 
 
+def test_one_row_of_each_group_stays(spark):
+    other = prose(60)
+    rows = [(1, SHARED), (1, " ".join(EDITED)), (1, other), (2, SHARED), (None, SHARED), (None, other), (None, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    first = [r for r in kept if r[0] == 1 and r[1] != other]
+    assert len(first) == 1 and first[0] in rows[:2]
+    assert Counter(kept) == Counter([*first, (1, other), (None, SHARED), (None, other)])
+
+
 def test_signatures_estimate_weighted_similarity():
     shingles = rng.integers(1, 2**63, 400, dtype=np.uint64)
     a, b = rng.integers(1, 9, 400), rng.integers(1, 9, 400)

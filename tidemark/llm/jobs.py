@@ -84,4 +84,4 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
-    return near_dedup.near_duplicate_classes(read_table(spark, data_dir, "documents")).drop("mark")
+    return near_dedup.near_duplicate_classes(read_table(spark, data_dir, "documents")).drop("mark", "class_mark")

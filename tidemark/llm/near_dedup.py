@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import rolling
-from tidemark.llm.shared_stretches import identified, step
+from tidemark.llm.columns import row_mark
+from tidemark.llm.shared_stretches import step
 from tidemark.session import materialize
 
 #: Words in a shingle; shorter documents are one shingle.
@@ -157,8 +158,9 @@ def connected(edges: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``doc_id``, ``mark`` (see ``identified``) and ``class_id`` for each row of ``docs``: the
-    smallest ``doc_id`` of the documents it is linked with, directly or through others.
+    """``doc_id``, ``mark`` (see ``row_mark``), ``class_id`` and ``class_mark`` for each row of
+    ``docs``: the last two are the smallest ``doc_id`` and its mark among the documents it
+    is linked with, directly or through others.
 
     Documents are linked when their multisets of SHINGLE words have a weighted
     Jaccard similarity of at least ``similarity``.  Equal multisets are one document
@@ -167,9 +169,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     bands, those are compared with each other in blocks, so no link is lost.
     A null or empty text, or a row without id, is linked with nothing.
     """
-    texts = identified(docs)
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select(F.col("doc_id").cast("long"), row_mark(text).alias("mark"), text.alias("text"))
     signed = step(texts.mapInArrow(
-        _sign, "doc_id long, mark int, content long, size long, bands array<long>"), "signatures")
+        _sign, "doc_id long, mark long, content long, size long, bands array<long>"), "signatures")
     alike = ["content", "size"]
     firsts = step(signed.filter("size > 0 and doc_id is not null").groupBy(*alike).agg(
         F.min(F.struct("doc_id", "mark", "bands")).alias("first")).select(*alike, "first.*"),
@@ -199,18 +202,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
         classes = classes.join(whole, "class", "left").select(
             "node", F.coalesce("whole", "class").alias("class"))
 
-    names = classes.select("node.*", F.col("class.doc_id").alias("class_id"))
-    of_content = firsts.join(names, ["doc_id", "mark"], "left").select(
-        *alike, F.coalesce("class_id", "doc_id").alias("class_id"))
+    own = F.struct("doc_id", "mark")
+    of_content = firsts.join(classes.select("node.*", "class"), ["doc_id", "mark"], "left").select(
+        *alike, F.coalesce("class", own).alias("class"))
+    first = F.when(F.col("doc_id").isNotNull(), F.coalesce("class", own)).otherwise(own)
     return signed.join(of_content, alike, "left").select(
-        "doc_id", "mark", F.when(F.col("doc_id").isNotNull(),
-                                 F.coalesce("class_id", "doc_id")).alias("class_id"))
+        "doc_id", "mark", first["doc_id"].alias("class_id"), first["mark"].alias("class_mark"))
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     sides = (pairs.distinct().join(texts.withColumnRenamed("node", "a"), "a")
              .join(texts.select(F.col("node").alias("b"), F.col("text").alias("other")), "b"))
-    node = "struct<doc_id: long, mark: int>"
+    node = "struct<doc_id: long, mark: long>"
     return step(sides.select("a", "b", "text", "other").mapInArrow(
         _similarity, f"a {node}, b {node}, similarity double").filter(
         F.col("similarity") >= similarity).select("a", "b"), "near-duplicate-links")
@@ -255,7 +258,7 @@ def _link_classes(groups: DataFrame, classes: DataFrame, texts: DataFrame,
                              "b": doc[links[1]], "b_mark": mark[links[1]]})
 
     found = meeting.groupBy("group", "low", "high").applyInPandas(
-        compare, "a long, a_mark int, b long, b_mark int")
+        compare, "a long, a_mark long, b long, b_mark long")
     return step(found.select(*(F.struct(F.col(c).alias("doc_id"), F.col(f"{c}_mark").alias("mark"))
                                .alias(c) for c in "ab")).distinct(), "links-between-classes")
 
