@@ -1,6 +1,7 @@
 """Plain Python versions of what the corpus jobs return, for small inputs."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -130,3 +131,69 @@ def repeated_bytes(docs, size=200):
         spans = sum(1 for i, g in enumerate(gone) if g and not (i and gone[i - 1]))
         out[doc] = (len(t), sum(gone), spans, sha(bytes(b for b, g in zip(t, gone) if not g)))
     return out
+
+
+def shingle_components(docs, size=4, share=85):
+    """{doc_id: (shingles, smallest linked doc_id)}, by comparing all pairs"""
+    sets, top = {}, {}
+    for doc, text in docs:
+        w = words(lower(text or ""))
+        sets[doc] = {tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))} if w else set()
+        top[doc] = doc
+
+    def root(doc):
+        while top[doc] != doc:
+            doc = top[doc]
+        return doc
+
+    for a in sets:
+        for b in sets:
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= share * len(sets[a] | sets[b]):
+                x, y = sorted((root(a), root(b)))
+                top[y] = x
+    return {doc: (len(s), root(doc)) for doc, s in sets.items()}
+
+
+def collocations(docs, least=100, best=2000):
+    """[(lang, rank, phrase, a, l, r, n, score)]; docs: (lang, text)"""
+    counts, total = defaultdict(Counter), Counter()
+    for lang, text in docs:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower(text or "")):
+            w = re.findall(r"[^\x20\x09]+", piece)
+            total[lang or "und"] += len(w)
+            counts[lang or "und"].update(tuple(w[i:i + k]) for k in range(1, 6) for i in range(len(w) - k + 1))
+    out = []
+    for lang, f in counts.items():
+        found = {p: a for p, a in f.items() if len(p) > 1 and a >= least}
+        inner = {p[i:i + k] for p, a in found.items() for k in range(2, len(p)) for i in range(len(p) - k + 1)
+                 if a >= f[p[i:i + k]]}
+        rows = []
+        for p, a in found.items():
+            if p not in inner:
+                score, k = min((1000 * a * total[lang] // (f[p[:k]] * f[p[k:]]), k) for k in range(1, len(p)))
+                rows.append((-score, -a, " ".join(p).encode(), f[p[:k]], f[p[k:]]))
+        out += [(lang, i + 1, p.decode(), -a, left, right, total[lang], -score)
+                for i, (score, a, p, left, right) in enumerate(sorted(rows)[:best])]
+    return out
+
+
+def vector_codes(rows, parts=16, entries=64, rounds=2):
+    """({vec_id: (code, error)}, codebooks); rows: (vec_id, vector), sorted by vec_id"""
+    whole = {i: [math.floor(256 * x) for x in v] for i, v in rows
+             if v and all(x is not None and math.isfinite(x) for x in v)}
+    width = len(next(iter(whole.values()))) // parts
+    cut = {i: [v[p * width:(p + 1) * width] for p in range(parts)] for i, v in whole.items()}
+    books = [[cut[i][p] for i in list(cut)[:entries]] for p in range(parts)]
+
+    def nearest(book, part):
+        return min((sum((a - b) ** 2 for a, b in zip(e, part)), k) for k, e in enumerate(book))
+
+    for _ in range(rounds):
+        for p, book in enumerate(books):
+            members = defaultdict(list)
+            for v in cut.values():
+                members[nearest(book, v[p])[1]].append(v[p])
+            books[p] = [[sum(c) // len(members[k]) for c in zip(*members[k])] if members[k] else e
+                        for k, e in enumerate(book)]
+    found = {i: [nearest(books[p], v[p]) for p in range(parts)] for i, v in cut.items()}
+    return {i: ("".join(f"{k:02x}" for _, k in f), sum(d for d, _ in f)) for i, f in found.items()}, books

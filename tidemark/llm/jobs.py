@@ -7,11 +7,14 @@ texts.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (decontamination, line_dedup, near_dedup, packing, pii, quality_rules,
-                          substring_dedup, suffix_dedup, url_rules)
+from tidemark.llm import (decontamination, line_dedup, near_dedup, packing, phrases, pii,
+                          quality_rules, shingle_join, substring_dedup, suffix_dedup, url_rules)
+from tidemark.llm import vector_codes as compress
 from tidemark.tables import read_table
 
 #: Address rules of the crawl: host, path prefix, verdict.
@@ -85,3 +88,23 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
     return near_dedup.near_duplicate_classes(read_table(spark, data_dir, "documents")).drop("mark", "class_mark")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of each vector, its error, and the summed error of its label."""
+    codes, books = compress.encode_vectors(read_table(spark, data_dir, "embeddings"))
+    label = F.struct("label").alias("group")  # as a struct, null labels are equal
+    of_label = codes.groupBy(label).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.withColumn("group", F.struct("label")).join(of_label, "group").select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each document's shingle set and the component it belongs to."""
+    return shingle_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most telling phrases of each language."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
