@@ -4,8 +4,9 @@ Every word of a text begins one *window*: itself and the next words, up to the
 longest phrase.  Only these windows are counted.  ROLLUP over their words then sums them
 for every shorter beginning, which gives the counts of all phrases at once.
 
-A phrase is not frequent unless its words and word pairs are.  Those are counted
-first, and windows end where a rare one begins; they are padded with empty words.
+A phrase is not frequent unless all shorter ones in it are.  Frequent words, pairs and so on
+are marked first, and windows end where a rare phrase would begin; they are padded
+with empty words.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import rolling
-from tidemark.llm.shared_stretches import step
+from tidemark.llm.shared_stretches import free_shuffles, step
 
 #: Words in the longest phrase.
 LONGEST = 5
-#: Marks of frequent words and pairs go into a table of so many bits, 4 MB, whatever the size
-#: of the corpus.  More than one may share a bit, which costs work but changes no result.
-BITS = 1 << 25
+#: Frequent phrases of one length are marked in a table of so many bits, 4 MB, whatever the
+#: size of the corpus, and counted by hashes below SLOTS.  Several may share a bit or a slot,
+#: which costs work but changes no result.
+BITS, SLOTS = 1 << 25, 1 << 40
 #: A language's phrases are ranked in so many parts before the best of all parts meet.
 RANKED_PARTS = 256
 _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
@@ -50,41 +52,47 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple]:
         yield row + text, data, starts, ends, rolling.mix(hashes ^ languages[row + text]), follows
 
 
-def _pairs(hashes: np.ndarray) -> np.ndarray:
-    """Hash of each word and the next one; the last has none and gives any value."""
-    return rolling.mix(hashes + rolling.mix(np.roll(hashes, -1)))
-
-
 def _marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     bit = hashes % np.uint64(BITS)
     return (table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _frequent(texts: DataFrame, least: int, words: np.ndarray | None = None) -> np.ndarray:
-    """Marks of all words found ``least`` times or, if the marks of ``words`` are given,
-    of all pairs of such words."""
+def _grams(hashes: np.ndarray, follows: np.ndarray, marks: list[np.ndarray]) -> Iterator[tuple]:
+    """For each length up to one more than there are ``marks``: the hash of so many words from
+    each word on, and whether they stand in one piece and all shorter phrases in them are marked."""
+    gram, good = hashes, np.ones(len(hashes), bool)
+    for length in range(1, len(marks) + 2):
+        if length > 1:
+            gram = rolling.mix(rolling.mix(gram) + np.roll(hashes, 1 - length))
+            good = good & np.roll(good, -1) & follows
+        if length <= len(marks):
+            good = good & _marked(marks[length - 1], gram)
+        yield gram, good
+
+
+def _frequent(texts: DataFrame, least: int, marks: list[np.ndarray]) -> np.ndarray:
+    """Marks of the phrases found ``least`` times that are one word longer than the longest of
+    ``marks``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for *_, hashes, follows in _words(batch):
-                if words is not None:
-                    good = _marked(words, hashes)
-                    hashes = _pairs(hashes)[follows & good & np.roll(good, -1)]
-                found, n = np.unique(hashes, return_counts=True)
-                yield pa.record_batch({"hash": found.view(np.int64), "n": n})
-
-    bit = F.pmod(F.col("hash"), F.lit(BITS))
-    frequent = (texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-                .filter(F.col("n") >= least))
-    rows = (frequent.select(F.shiftright(bit, 6).alias("at"),
-                            F.expr(f"shiftleft(1L, cast(pmod(hash, {BITS}) & 63 as int))").alias("bits"))
+                *_, (gram, good) = _grams(hashes, follows, marks)
+                found, n = np.unique(gram[good] % np.uint64(SLOTS), return_counts=True)
+                yield pa.record_batch({"slot": found.view(np.int64), "n": n})
+
+    bit = F.col("slot") % BITS
+    rows = (texts.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+            .filter(F.col("n") >= least)
+            .select(F.shiftright(bit, 6).alias("at"), F.expr("shiftleft(1L, cast(slot & 63 as int))").alias("bits"))
             .groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow())
+    free_shuffles(texts.sparkSession)
     table = np.zeros(BITS // 64, np.uint64)
     table[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return table
 
 
-def _windows(texts: DataFrame, words: np.ndarray, pairs: np.ndarray) -> DataFrame:
+def _windows(texts: DataFrame, marks: list[np.ndarray]) -> DataFrame:
     """``lang``, the words of a window and how often some texts have it; one window
     for each word of the texts."""
 
@@ -92,16 +100,11 @@ def _windows(texts: DataFrame, words: np.ndarray, pairs: np.ndarray) -> DataFram
         for batch in batches:
             for text, data, starts, ends, hashes, follows in _words(batch):
                 known, first, word = np.unique(hashes, return_index=True, return_inverse=True)
-                rare = len(known)  # stands for a word that is left out
-                good = _marked(words, hashes)
-                joined = follows & good & np.roll(good, -1) & _marked(pairs, _pairs(hashes))
-                window = np.full((LONGEST, len(word)), rare)
-                window[0, good] = word[good]
-                going, key = good, rolling.mix(hashes * good)
-                for i in range(1, LONGEST):
-                    going = going[:len(word) - i] & joined[i - 1:len(word) - 1]
-                    window[i, :len(going)][going] = word[i:][going]
-                    key[:len(going)][going] = rolling.mix(key[:len(going)] + hashes[i:])[going]
+                window = np.full((LONGEST, len(word)), len(known))  # stands for an empty word
+                key = np.zeros_like(hashes)
+                for i, (gram, good) in enumerate(_grams(hashes, follows, marks)):
+                    window[i, good] = np.roll(word, -i)[good]
+                    key[good] = gram[good]
                 language = batch["language"].to_numpy()[text].view(np.uint64)
                 _, kept, n = np.unique(rolling.mix(key ^ language), return_index=True, return_counts=True)
                 sizes = np.append(ends[first] - starts[first], 0)
@@ -122,9 +125,10 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     lang = F.coalesce("lang", F.lit("und"))
     texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("language"),
                         F.coalesce("text", F.lit("")).alias("text"))
-    words = _frequent(texts, least)
-    pairs = _frequent(texts, least, words)
-    longest = _windows(texts, words, pairs).groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
+    marks = []
+    for _ in range(LONGEST - 1):
+        marks.append(_frequent(texts, least, marks))
+    longest = _windows(texts, marks).groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
     found = F.array_compact(F.array(*_WORDS))  # ROLLUP leaves null what it sums over
     return step(longest.rollup("lang", *_WORDS).agg(F.sum("n").alias("n"))
                 .select("lang", found.alias("words"), "n")
