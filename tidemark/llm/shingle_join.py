@@ -137,18 +137,19 @@ def _compared(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
                                  "apart array<long>"))
 
 
-def prefixes(tokens: DataFrame, job: str) -> DataFrame:
+def prefixes(tokens: DataFrame, sure: DataFrame, job: str) -> DataFrame:
     """The prefix of each ``node``: ``token``, ``matches`` (how many the whole prefix must share
     with another), ``needs`` (the matches from which on this token belongs to it) and ``company``
     (matches that the node can have with all others).
 
-    ``tokens`` has the ``token`` of each node, and how many it shares with any similar
-    one at least (``sure``).
+    ``tokens`` has each ``token`` of a node, and ``sure`` how many of them it shares with any
+    similar one at least.
     """
-    held = tokens.groupBy("token").agg(F.count("*").alias("held")).filter("held > 1")
-    shared = (tokens.join(held, "token").groupBy("node", "sure")
+    held = step(tokens.groupBy("token").agg(F.count("*").alias("held")).filter("held > 1"),
+                f"{job}-shared-tokens")
+    shared = (tokens.join(held, "token").groupBy("node")
               .agg(F.array_sort(F.collect_list(F.struct("held", "token"))).alias("shared"))
-              .withColumn("spare", F.size("shared") - F.col("sure")).filter("spare >= 0"))
+              .join(sure, "node").withColumn("spare", F.size("shared") - F.col("sure")).filter("spare >= 0"))
     costs = F.expr(f"""transform(sequence(1, cast(least(sure, {MOST_MATCHES}) as int)), m -> struct(
         aggregate(slice(shared, 1, cast(greatest(0, spare + m) as int)), 0D, (s, t) -> s + t.held - 1)
         * (1 + {VERIFYING} / m) as cost, m as matches))""")
@@ -173,7 +174,8 @@ def _meeting(members: DataFrame, apart: Column) -> DataFrame:
 
 
 def _differences(hubs: DataFrame, share: int) -> DataFrame:
-    """``node``, ``token``, ``sure`` and ``side`` for what sets nodes apart from their hubs.
+    """``node``, ``tokens`` for what sets it apart from its hub, ``sure`` (how many of them it shares
+    with a similar document of that hub) and ``side`` (0 if it is linked with the hub).
 
     The symmetric difference of two similar sets is at most (100 - share) / (100 + share) of their
     summed sizes.  From it follows what two documents must share of their differences,
@@ -184,9 +186,8 @@ def _differences(hubs: DataFrame, share: int) -> DataFrame:
             f"size(apart) - {rest} * x div {share}, "
             f"({both} * size(apart) - {rest} * (x + y) + {2 * both - 1}) div {2 * both}) end")
     return (hubs.filter("near").withColumn("sure", F.expr(sure))
-            .select(F.col("a").alias("node"), "sure", F.when(F.col("linked"), 0).otherwise(1).alias("side"), "b",
-                    F.explode("apart").alias("shingle"))
-            .select("node", "sure", "side", F.xxhash64("b", "shingle").alias("token")))
+            .select(F.col("a").alias("node"), "sure", F.when(F.col("linked"), 0).otherwise(1).alias("side"),
+                    F.transform("apart", lambda s: F.xxhash64("b", s)).alias("tokens")))
 
 
 def similar_documents(docs: DataFrame, share: int = SHARE) -> DataFrame:
@@ -204,18 +205,19 @@ def similar_documents(docs: DataFrame, share: int = SHARE) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), row_mark(text).alias("mark"), text.alias("text"))
     sets = step(texts.mapInArrow(_read_sets(False, share), _SETS), "first-shingles")
     known = sets.filter("size > 0 and doc_id is not null")
-    first = known.groupBy("node").agg(F.min(F.struct("doc_id", "mark")).alias("first")).select(
-        "node", "first.*")
+    # Documents with equal sets are one node.
+    first = step(known.groupBy("node", "size").agg(
+        F.min(F.struct("doc_id", "mark")).alias("first"), F.any_value("shingles").alias("shingles"))
+        .select("node", "size", "first.*", "shingles"), "different-sets")
     ceiling = F.ceil(F.col("size") * share / 100)  # the smallest partner's size
     sure = F.greatest(F.lit(1), F.floor(ceiling * (100 - share) / 100)).cast("long")
-    tokens = (known.join(first, ["node", "doc_id", "mark"]).dropDuplicates(["node"])
-              .select("node", sure.alias("sure"), F.explode("shingles").alias("token")))
-    members = prefixes(tokens, "prefixes")
+    members = prefixes(first.select("node", F.explode("shingles").alias("token")),
+                       first.select("node", sure.alias("sure")), "prefixes")
 
     heads = members.groupBy("token").agg(F.max(F.struct("company", "node")).alias("head"))
     hubs = members.join(heads, "token").groupBy("node").agg(F.max("head")["node"].alias("hub"))
     hubs = step(hubs, "hubs")
-    whole = step(texts.join(first.join(hubs.select("node"), "node").drop("node"), ["doc_id", "mark"])
+    whole = step(texts.join(first.join(hubs, "node").select("doc_id", "mark"), ["doc_id", "mark"])
                  .dropDuplicates(["doc_id", "mark"]).mapInArrow(_read_sets(True, share), _SETS)
                  .select("node", "shingles"), "whole-sets")
     compared = step(_compared(hubs.filter("node != hub").select(
@@ -224,9 +226,10 @@ def similar_documents(docs: DataFrame, share: int = SHARE) -> DataFrame:
     groups = hubs.join(compared.filter("near").select(F.col("a").alias("node"), F.col("b").alias("near")),
                        "node", "left").select("node", F.coalesce("near", "node").alias("side"))
     strangers = _meeting(members.join(groups, "node"), F.expr("side != other_side"))
-    differences = _differences(compared, share)
-    sides = differences.select("node", "side").distinct()
-    fellows = _meeting(prefixes(differences, "differing-prefixes").join(sides, "node"),
+    apart = _differences(compared, share)
+    fellows = _meeting(prefixes(apart.select("node", F.explode("tokens").alias("token")),
+                                apart.select("node", "sure"), "differing-prefixes")
+                       .join(apart.select("node", "side"), "node"),
                        F.expr("side + other_side > 0"))
     pairs = step(strangers.union(fellows).distinct(), "candidate-pairs")
     links = step(_compared(pairs, whole, share).filter("linked").select("a", "b")
