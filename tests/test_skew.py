@@ -38,6 +38,25 @@ def test_only_the_hot_key_is_bucketed(spark):
     df = _skewed(spark)
     hot = scan._hot_keys(df, ["k"], "seq", 64).collect()
     assert [(r._scan_hot_0, r._scan_rows) for r in hot] == [("hot", 2000)]
+    assert scan._hot_keys(df, ["k"], "seq", 5000) is None
+
+
+def test_stray_order_values_leave_buckets_even(spark):
+    stray = spark.createDataFrame([(10**15, "hot", 1, 0), (-10**15, "hot", 1, 0)], "seq long, k string, v long, t long")
+    df = _skewed(spark).unionByName(stray)
+    found = scan.assign_buckets(df, ["k"], "seq", 20).filter("k = 'hot'")
+    buckets = found.groupBy("_scan_bucket").agg(F.count("*").alias("n"), F.min("seq").alias("low"),
+                                                F.max("seq").alias("high")).orderBy("_scan_bucket").collect()
+    assert len(buckets) >= 2002 / 64 and max(b.n for b in buckets) <= 2002 / 16
+    assert all(a.high < b.low for a, b in zip(buckets, buckets[1:]))
+
+
+def test_rows_are_never_shuffled_by_their_key_alone(spark):
+    plan = scan.running(_skewed(spark), ["k"], ["seq"], {"n": scan.Running("count")}, hot_rows=64) \
+        ._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    by_key = [line for line in shuffles if "_scan_bucket" not in line]
+    assert len(shuffles) == 4 and len(by_key) == 1  # that of the summaries
 
 
 def test_sessions_match_plain_windows_under_skew(spark):

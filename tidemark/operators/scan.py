@@ -4,10 +4,10 @@ A plain ``Window.partitionBy(keys).orderBy(order)`` sends every row of a key to
 one task; a key holding a third of the input would then run on one core and
 spill.  Here a hot key's rows are cut into buckets of the order column:
 
-0. a partial-aggregate count finds the keys with more rows than a bucket
-   should hold (at most rows / bucket size of them) and the range of their
-   order column; each such key's range is split into spans of about that many
-   rows, and every other key keeps a single bucket;
+0. a partial-aggregate count finds the largest keys with more rows than a bucket
+   should hold; percentiles of their order column cut each into regions of equally
+   many rows, and these into spans.  This table is small and sent to all tasks, so
+   the input is not shuffled for it.  Every other key keeps a single bucket;
 1. inside each ``(keys, bucket)`` the running value comes from an ordinary
    window function, so a hot key is spread over many tasks;
 2. each hot key's bucket is reduced to one summary row (a partial aggregate,
@@ -19,8 +19,8 @@ spill.  Here a hot key's rows are cut into buckets of the order column:
 
 The summary table has one row per bucket of a hot key, far fewer than the
 input; Spark's adaptive planner broadcasts it when its measured size is under
-the broadcast threshold and shuffles it otherwise, and drops the whole branch
-at run time when no key is hot.  The big side is shuffled once, on
+the broadcast threshold and shuffles it otherwise.  If no key is hot, an ordinary
+window is all that remains.  The big side is shuffled once, on
 ``(keys, bucket)``.  A scan over all rows (no keys) uses fixed spans of its
 order column, which should then be dense, such as arrival sequence numbers.
 
@@ -38,6 +38,10 @@ from pyspark.sql import functions as F
 #: Default number of order values per bucket.  With unique sequence numbers a
 #: bucket then holds at most about a million rows of one key.
 DEFAULT_SPAN = 1 << 20
+#: At most so many keys are cut into buckets.
+MOST_HOT_KEYS = 10_000
+#: A hot key's rows are first cut into so many equal regions, then each region into spans.
+REGIONS = 32
 
 _KINDS = ("sum", "count", "max", "last")
 _FRAMES = ("upto", "before", "before_value")
@@ -84,34 +88,52 @@ def bucket_by(order_col: str, span: int = DEFAULT_SPAN) -> Column:
     return floor_bucket(F.col(order_col), span)
 
 
-def _hot_keys(df: DataFrame, keys: list[str], order_col: str, hot_rows: int) -> DataFrame:
-    """Keys with more than ``hot_rows`` rows (at most rows / hot_rows of them),
-    with their row count and the range of their first order column, counted
-    with a partial aggregate."""
-    o = F.col(order_col)
-    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_scan_rows"),
-                                  F.min(o).alias("_scan_lo"), F.max(o).alias("_scan_hi"))
-    return stats.filter(F.col("_scan_rows") > hot_rows).select(
-        *[F.col(k).alias(f"_scan_hot_{i}") for i, k in enumerate(keys)],
-        "_scan_rows", "_scan_lo", "_scan_hi")
+def _hot_keys(df: DataFrame, keys: list[str], order_col: str, hot_rows: int) -> DataFrame | None:
+    """The largest keys with more than ``hot_rows`` rows, their row count (``_scan_rows``) and
+    REGIONS + 1 values of the order column between which they have about equally many rows
+    (``_scan_cuts``); None if no key is so large.
+
+    There are at most MOST_HOT_KEYS of them, so the table is small whatever the input, and any
+    other key holds less than that part of all rows."""
+    rows = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_scan_rows"))
+            .filter(F.col("_scan_rows") > hot_rows).orderBy(F.desc("_scan_rows")).limit(MOST_HOT_KEYS)
+            .select(*[F.col(k).alias(f"_scan_hot_{i}") for i, k in enumerate(keys)], "_scan_rows"))
+    found = rows.collect()
+    if not found:
+        return None
+    hot = df.sparkSession.createDataFrame(found, rows.schema)
+    shares = F.array(*(F.lit(i / REGIONS) for i in range(REGIONS + 1)))
+    cuts = df.join(F.broadcast(hot), _same_key(keys)).groupBy(*hot.columns).agg(
+        F.percentile_approx(order_col, shares).alias("_scan_cuts"))
+    # Collected, so that all uses of the table see the same estimates.
+    return df.sparkSession.createDataFrame(cuts.collect(), cuts.schema)
+
+
+def _same_key(keys: list[str]) -> list[Column]:
+    return [F.col(k).eqNullSafe(F.col(f"_scan_hot_{i}")) for i, k in enumerate(keys)]
 
 
 def assign_buckets(df: DataFrame, keys: list[str], order_col: str, hot_rows: int,
                    bucket: Column | None = None) -> DataFrame:
     """Add ``_scan_bucket``: 0 for keys with at most ``hot_rows`` rows, and
-    for hotter keys a bucket of ``order_col`` (``bucket`` if given, otherwise
-    equal spans of the key's range sized to about ``hot_rows`` rows each).
+    for hotter keys a bucket of ``order_col`` (``bucket`` if given, otherwise about
+    ``hot_rows`` consecutive rows, also where their order values are unevenly spread).
     ``_scan_rows`` holds a hot key's row count and is null for other keys."""
     hot = _hot_keys(df, keys, order_col, hot_rows)
-    on = [F.col(k).eqNullSafe(F.col(f"_scan_hot_{i}")) for i, k in enumerate(keys)]
+    if hot is None:
+        return df.withColumn("_scan_bucket", F.lit(0).cast("long")).withColumn(
+            "_scan_rows", F.lit(None).cast("long"))
     if bucket is None:
-        rows, lo, hi = F.col("_scan_rows"), F.col("_scan_lo"), F.col("_scan_hi")
-        width = F.greatest(F.lit(1.0), (hi - lo + 1).cast("double") * hot_rows / rows)
-        bucket = F.floor((F.col(order_col) - lo).cast("double") / width).cast("long")
-    is_hot = F.col("_scan_rows").isNotNull()
-    return (df.join(hot, on=on, how="left")
-            .withColumn("_scan_bucket", F.when(is_hot, bucket).otherwise(F.lit(0).cast("long")))
-            .drop(*[f"_scan_hot_{i}" for i in range(len(keys))], "_scan_lo", "_scan_hi"))
+        o, cuts = F.col(order_col), F.col("_scan_cuts")
+        region = F.least(F.lit(REGIONS), F.greatest(F.lit(1), F.size(F.filter(cuts, lambda c: c <= o))))
+        low, high = F.element_at(cuts, region), F.element_at(cuts, region + 1)
+        spans = F.ceil(F.col("_scan_rows") / (REGIONS * hot_rows))
+        span = F.floor((o - low) * spans / (high - low + 1)).cast("long")
+        bucket = region * spans + F.greatest(F.lit(0), F.least(span, spans - 1))
+    return (df.join(F.broadcast(hot), _same_key(keys), "left")
+            .withColumn("_scan_bucket", F.when(F.col("_scan_rows").isNotNull(), bucket)
+                        .otherwise(F.lit(0)).cast("long"))
+            .drop(*[f"_scan_hot_{i}" for i in range(len(keys))], "_scan_cuts"))
 
 
 def running(df: DataFrame, keys: list[str], order: list[str],
@@ -126,15 +148,14 @@ def running(df: DataFrame, keys: list[str], order: list[str],
     With ``hot_rows``, only keys holding more rows than that are cut into
     buckets; every other key keeps all its rows in one bucket, needs no
     offsets, and adds one summary row at most.  Without an explicit
-    ``bucket``, a hot key's range of the first order column is cut into equal
-    spans sized to hold about ``hot_rows`` of its rows each, whatever the
-    column's unit (sequence numbers or times).  The counts come from one
-    partial aggregate per key.
+    ``bucket``, a hot key is cut along the first order column into buckets of
+    about ``hot_rows`` rows each, whatever the column's unit (sequence numbers or
+    times) and however unevenly its values are spread.
     """
     b = "_scan_bucket"
     if keys and hot_rows is not None:
         data = assign_buckets(df, keys, order[0], hot_rows, bucket)
-        summary_rows = data.filter(F.col("_scan_rows").isNotNull())
+        summary_rows = data.filter(F.col("_scan_rows").isNotNull())  # empty if no key is hot
         data = data.drop("_scan_rows")
     else:
         data = df.withColumn(b, bucket_by(order[0]) if bucket is None else bucket)

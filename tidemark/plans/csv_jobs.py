@@ -7,7 +7,7 @@ malformed lines never become rows of nulls, they go to a quarantine folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import aggregates
@@ -19,8 +19,13 @@ SELECTED_SENSOR = "sensor_6"
 def sensor_csv_table(spark: SparkSession, csv_path: str, view: str,
                      quarantine_path: str) -> DataFrame:
     """The CSV files as the typed table ``id, timestamp, temp`` registered
-    under ``view``; malformed lines are written to ``quarantine_path``."""
-    csv_table.read_sensor_csv(spark, csv_path, view=view, quarantine_path=quarantine_path)
+    under ``view``; malformed lines are written to ``quarantine_path``, and how many lines were
+    valid and invalid to ``<quarantine_path>.counts``."""
+    counts = Observation()
+    csv_table.read_sensor_csv(spark, csv_path, view=view, quarantine_path=quarantine_path, counts=counts)
+    found = counts.get
+    (spark.range(1).select(*(F.lit(found[c]).alias(c) for c in ("valid_lines", "invalid_lines")))
+     .write.mode("errorifexists").parquet(f"{quarantine_path}.counts"))
     return spark.table(view)
 
 

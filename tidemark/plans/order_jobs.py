@@ -260,3 +260,19 @@ SELECT user_id, (epoch_ms(sid) AT TIME ZONE 'UTC') AS session_start, (epoch_ms(m
        count(*) AS orders, CAST(sum(money) AS BIGINT) AS money
 FROM s GROUP BY user_id, sid
 """
+
+
+def watermark_delay_profile(spark: SparkSession, data_dir: str, span: int = DEFAULT_SPAN) -> DataFrame:
+    """How many orders each watermark delay would keep on time, to choose one for
+    the windowed jobs."""
+    return lateness.delay_profile(_orders(spark, data_dir), "seq", "event_time", WINDOW_MS, span)
+
+
+WATERMARK_DELAY_PROFILE_SQL = _CLASSIFIED_SQL.format(delay=0) + """
+, n AS (
+  SELECT CASE WHEN wm >= we THEN (wm - we) // 1000 + 1 ELSE 0 END AS delay_seconds FROM c
+)
+SELECT delay_seconds, count(*) AS orders,
+       CAST(sum(count(*)) OVER (ORDER BY delay_seconds) AS BIGINT) AS on_time_orders
+FROM n GROUP BY delay_seconds
+"""

@@ -9,10 +9,13 @@ stamped on arrival, and processing-time windows use it so that reruns repeat.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import aggregates, alerts, routing, windows
+from tidemark.operators.fold import running_fold
 from tidemark.operators.scan import DEFAULT_SPAN
 from tidemark.session import run_dir
 from tidemark.tables import read_table
@@ -240,3 +243,44 @@ FROM v f JOIN v c ON c.sensor_id = f.sensor_id AND c.n BETWEEN f.n - 9 AND f.n
 WHERE f.n % 2 = 0
 GROUP BY f.sensor_id, f.n
 """
+
+
+def running_min_by(spark: SparkSession, data_dir: str, span: int = DEFAULT_SPAN) -> DataFrame:
+    """Each reading with the whole reading of lowest temperature so far for
+    its sensor; the earlier wins a tie."""
+    df = _readings(spark, data_dir).select("seq", "sensor_id", "reading_time", "temperature",
+                                           (-F.col("temperature")).alias("cold"))
+    return aggregates.running_max_by(df, "sensor_id", "seq", "cold", ["reading_time", "temperature"],
+                                     "min_", span).select(
+        "seq", "sensor_id", "min_seq", "min_reading_time", "min_temperature")
+
+
+RUNNING_MIN_BY_SQL = """
+WITH r AS (
+  SELECT seq, sensor_id,
+         min(CASE WHEN NOT isnan(temperature)
+             THEN struct_pack(t := temperature, s := seq, rt := reading_time) END)
+           OVER (PARTITION BY sensor_id ORDER BY seq
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS best
+  FROM sensor_readings
+)
+SELECT seq, sensor_id, best.s AS min_seq, best.rt AS min_reading_time, best.t AS min_temperature
+FROM r
+"""
+
+#: Part of a new reading in the smoothed temperature.
+SMOOTHING = 0.2
+
+
+def smoothed(so_far: float | None, reading: float | None) -> float | None:
+    """The smoothed temperature after one more reading; one without a finite value changes nothing."""
+    if reading is None or not math.isfinite(reading):
+        return so_far
+    return reading if so_far is None else (1 - SMOOTHING) * so_far + SMOOTHING * reading
+
+
+def sensor_smoothed_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading with its sensor's exponentially smoothed temperature, in which single
+    spikes do not hide the trend."""
+    return running_fold(_readings(spark, data_dir), "sensor_id", "seq", "temperature", smoothed,
+                        "smoothed_temp", "double")

@@ -52,17 +52,19 @@ def read_sensor_csv(spark: SparkSession, path: str, view: str | None = None,
 
     With ``view`` the table is registered under that name for SQL queries;
     with ``quarantine_path`` the malformed lines are written there as text.
-    ``counts`` receives ``valid_lines`` and ``invalid_lines`` when the table is first
-    read, without a pass of its own.
+    ``counts`` receives ``valid_lines`` and ``invalid_lines`` while the malformed lines are
+    written or else when the table is first read, without a pass of its own.
     """
     lines = spark.read.format("text").schema("value string").load(path)
     parsed = parse_sensor_lines(lines, "value")
-    if quarantine_path:
-        quarantined(parsed, "value").write.mode("errorifexists").text(quarantine_path)
+    counted = parsed
     if counts is not None:
-        parsed = parsed.observe(counts, F.count("_rec").alias("valid_lines"),
-                                F.count(F.when(F.col("_rec").isNull(), 1)).alias("invalid_lines"))
-    table = valid_rows(parsed)
+        counted = parsed.observe(counts, F.count("_rec").alias("valid_lines"),
+                                 F.count(F.when(F.col("_rec").isNull(), 1)).alias("invalid_lines"))
+    if quarantine_path:
+        quarantined(counted, "value").write.mode("errorifexists").text(quarantine_path)
+        counted = parsed
+    table = valid_rows(counted)
     if view:
         table.createOrReplaceTempView(view)
     return table

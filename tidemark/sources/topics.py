@@ -10,6 +10,8 @@ once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,17 +57,25 @@ def _json_long(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("long"))
 
 
+def page_event(value: Column) -> Column:
+    """``user_id, page_id, status`` of a value that is exactly one JSON object; null for
+    any other value."""
+    # The value is read as the first of two array elements.  Text after the object, or one that
+    # closes the array early, leaves an error or no second element with this name.
+    end = f"end_{uuid.uuid4().hex}"
+    both = F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{end}": 1}}]')),
+                       f"array<struct<{PAGE_EVENT_FIELDS}, {end}: string>>", {"allowSingleQuotes": "false"})
+    event = F.get(both, F.lit(0))
+    whole = (F.size(both) == 2) & F.get(both, F.lit(1))[end].isNotNull() & event.isNotNull()
+    return F.when(whole, F.struct(_json_long(event["user_id"]).alias("user_id"),
+                                  _json_long(event["page_id"]).alias("page_id"),
+                                  event["status"].alias("status")))
+
+
 def decode_page_events(records: DataFrame) -> DataFrame:
     """``user_id, page_id, status`` from JSON object values; values that are
     null, empty, malformed or not a single object are skipped."""
-    # Read as the only element of an array, text after the object is an error too.
-    parsed = F.from_json(F.concat(F.lit("["), "value", F.lit("]")),
-                         f"array<struct<{PAGE_EVENT_FIELDS}>>", {"allowSingleQuotes": "false"})
-    j = records.select(parsed.alias("all")).filter(F.size("all") == 1).select(
-        F.get("all", F.lit(0)).alias("j")).filter("j is not null")
-    return j.select(_json_long(F.col("j.user_id")).alias("user_id"),
-                    _json_long(F.col("j.page_id")).alias("page_id"),
-                    F.col("j.status").alias("status"))
+    return records.select(page_event(F.col("value")).alias("event")).filter("event is not null").select("event.*")
 
 
 def encode_json(df: DataFrame) -> DataFrame:

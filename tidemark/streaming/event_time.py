@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import math
 import time
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +31,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import lateness
 from tidemark.operators.scan import DEFAULT_SPAN
+from tidemark.operators.windows import epoch_ms_window
 from tidemark.session import materialize
 from tidemark.streaming import live_alerts
 from tidemark.streaming.batch_output import read_batches, write_batch
 
 
-def _finish(query: StreamingQuery, timeout_s: float | None) -> StreamingQuery:
+def finish(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
+    """Wait until the stream has ended, and raise its error if it failed."""
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
@@ -104,7 +107,7 @@ def late_window_job(spark: SparkSession, orders: DataFrame, out_dir: str, checkp
 
     query = (orders.writeStream.foreachBatch(process)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return _finish(query, timeout_s)
+    return finish(query, timeout_s)
 
 
 _WINDOW_KEYS = ["window_start_ms", "window_end_ms"]
@@ -157,6 +160,34 @@ def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir}/late").drop("batch")
 
 
+def reconcile_late_rows(spark: SparkSession, out_dir: str, totals: str, key: str = "user_id",
+                        event_time: str = "event_time", value: str = "money",
+                        window_ms: int = 5_000) -> DataFrame:
+    """Merge the too-late rows of a :func:`late_window_job` back into its sums.
+
+    The complete sums are written to the new folder ``totals`` and returned: for each key and
+    window ``live_money`` (what the job counted), ``late_orders`` (rows it set aside) and ``money``
+    (both together), which no longer depends on the order of arrival.
+    """
+    live = _folded_results(spark, out_dir, key).select(
+        key, "window_start_ms", F.when(F.col("valued") > 0, F.col("money")).alias("live"),
+        F.lit(None).cast("long").alias("late"), F.lit(0).alias("is_late"))
+    start = epoch_ms_window(F.col(event_time), window_ms)
+    late = read_late_rows(spark, out_dir).select(
+        key, start.alias("window_start_ms"), F.lit(None).cast("long").alias("live"),
+        F.col(value).cast("long").alias("late"), F.lit(1).alias("is_late"))
+    live_sum, late_sum = F.sum("live"), F.sum("late")
+    money = F.when(live_sum.isNotNull() | late_sum.isNotNull(),
+                   F.coalesce(live_sum, F.lit(0)) + F.coalesce(late_sum, F.lit(0)))
+    (live.unionByName(late).groupBy(key, "window_start_ms")
+     .agg(live_sum.alias("live_money"), F.sum("is_late").alias("late_orders"), money.alias("money"))
+     .select(key, F.timestamp_millis("window_start_ms").alias("window_start"),
+             F.timestamp_millis(F.col("window_start_ms") + window_ms).alias("window_end"),
+             "live_money", "late_orders", "money")
+     .write.mode("errorifexists").parquet(totals))
+    return spark.read.parquet(totals)
+
+
 def stream_window_sums(spark: SparkSession, orders: DataFrame, out_dir: str, checkpoint: str,
                        key: str = "user_id", event_time: str = "event_time",
                        value: str = "money", window: str = "5 seconds",
@@ -175,7 +206,7 @@ def stream_window_sums(spark: SparkSession, orders: DataFrame, out_dir: str, che
 
     query = (sums.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return _finish(query, timeout_s)
+    return finish(query, timeout_s)
 
 
 def read_latest_updates(spark: SparkSession, out_dir: str, keys: list[str],
@@ -223,7 +254,7 @@ def wall_clock_window_counts(spark: SparkSession, readings: DataFrame, out_dir:
 
     query = (counts.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return _finish(query, timeout_s)
+    return finish(query, timeout_s)
 
 
 def live_rising_alerts(spark: SparkSession, readings: DataFrame, out_dir: str, checkpoint: str,
@@ -231,28 +262,31 @@ def live_rising_alerts(spark: SparkSession, readings: DataFrame, out_dir: str, c
                        value: str = "temperature", interval_ms: int = 10_000,
                        trigger: str = "2 seconds", timeout_s: float | None = None) -> StreamingQuery:
     """Run the processing-clock rising alert over a stream until
-    ``expected_batches`` batches with data have been processed and every timer
-    they armed has had time to fire, then stop.  Alerts are appended to
+    ``expected_batches`` batches with data have been processed and a later one has begun after
+    every timer they armed was due, then stop.  Alerts are appended to
     ``out_dir`` (Parquet)."""
     alerts = live_alerts.wall_clock_rising_alerts(readings, key, seq, value, interval_ms)
     query = (alerts.writeStream.format("parquet").outputMode("append")
              .option("path", out_dir).option("checkpointLocation", checkpoint)
              .trigger(processingTime=trigger).start())
     deadline = math.inf if timeout_s is None else time.monotonic() + timeout_s
-    with_data, last_data = set(), None
+    with_data: set[int] = set()
+    last_timer = None
     while query.isActive:
         if time.monotonic() > deadline:
             query.stop()
             raise TimeoutError(f"{len(with_data)} of {expected_batches} batches were "
                                f"processed in {timeout_s}s")
+        progress = query.lastProgress
         for p in query.recentProgress:
-            if p.numInputRows > 0 and p.batchId not in with_data:
+            if p.numInputRows > 0:
                 with_data.add(p.batchId)
-                last_data = time.monotonic()
-        if len(with_data) >= expected_batches and \
-                time.monotonic() - last_data > interval_ms / 1000 + 2 and \
-                not query.status["isTriggerActive"]:
-            break
+        if len(with_data) >= expected_batches:
+            # Timers count from the time of their batch, which is over by now.
+            last_timer = last_timer or time.time() + interval_ms / 1000
+            begun = datetime.fromisoformat(progress.timestamp).timestamp()
+            if begun > last_timer and progress.batchId > max(with_data):
+                break
         time.sleep(0.2)
     query.stop()
     if query.exception() is not None:
