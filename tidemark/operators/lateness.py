@@ -133,12 +133,10 @@ def delay_profile(df: DataFrame, seq: str, event_time: str, window_ms: int,
     ``orders`` that need just this delay, and ``on_time_orders`` that are on time under it.
 
     The delay a row needs follows from the latest event time before it, so one pass serves all
-    delays.  Running totals are taken over the different delays, of which there are at most as
-    many as seconds between the earliest and latest event time.
+    delays, and running totals are taken over the different delays only.
     """
     marked = arrival_watermark(df.select(seq, event_time), seq, event_time, 0, span)
     behind = F.col("max_before") - epoch_ms_window(F.col(event_time), window_ms) - F.lit(window_ms)
     need = F.when(behind >= 0, F.floor(behind / 1000) + 1).otherwise(0).cast("long")
-    return (marked.groupBy(need.alias("delay_seconds")).agg(F.count("*").alias("orders"))
-            .withColumn("on_time_orders", F.sum("orders").over(
-                Window.orderBy("delay_seconds").rowsBetween(Window.unboundedPreceding, 0))))
+    delays = marked.groupBy(need.alias("delay_seconds")).agg(F.count("*").alias("orders"))
+    return running(delays, [], ["delay_seconds"], {"on_time_orders": Running("sum", "orders")})
