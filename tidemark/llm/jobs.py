@@ -58,7 +58,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the quality rules count in each document, and whether it is kept."""
     judged = quality_rules.judge_documents(read_table(spark, data_dir, "documents")
                                            .select("doc_id", "text", "source"))
-    return judged.select("doc_id", "quality.*")
+    reasons = ["failures", "failure_rate"]  # of the verdict, so they follow it
+    return judged.select("doc_id", F.col("quality").dropFields(*reasons).alias("q"),
+                         *(F.col("quality")[r].alias(r) for r in reasons)).select("doc_id", "q.*", *reasons)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
