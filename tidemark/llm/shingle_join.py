@@ -34,6 +34,9 @@ SHARE = 85
 MOST_MATCHES = 6
 #: Verifying one pair costs as much as finding so many matches.
 VERIFYING = 20
+#: A document is described by its differences from its hub if they have this part (1 / CLOSE) of
+#: their shingles in common.  A passage that many documents hold then leads to no pairs.
+CLOSE = 8
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -111,14 +114,13 @@ def compare_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 
 
 def _compare(share: int) -> Callable:
-    """Whether ``a`` and ``b`` are linked and, if they have half of their shingles in common,
-    what sets them apart."""
+    """Whether ``a`` and ``b`` are linked and, if they are near enough, what sets them apart."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y, common, row, hashes = compare_sets(batch)
             either = x + y - common
-            near = 2 * common >= either
+            near = CLOSE * common >= either
             kept = near[row]
             borders = np.searchsorted(row[kept], np.arange(len(batch) + 1)).astype(np.int32)
             yield pa.record_batch({
@@ -163,16 +165,24 @@ def prefixes(tokens: DataFrame, sure: DataFrame, job: str) -> DataFrame:
 
 def _meeting(members: DataFrame, apart: Column) -> DataFrame:
     """Pairs of nodes, ``a`` below ``b``, that share as much of their prefixes as the shorter one
-    asks for; ``apart`` says of ``side`` and ``other_side`` which pairs are searched."""
-    other = members.select("token", *(F.col(c).alias(f"other_{c}") for c in ("node", "matches", "needs", "side")))
+    asks for and differ in ``class``; ``apart`` says of ``side`` and ``other_side`` which pairs are
+    searched."""
+    other = members.select("token", *(F.col(c).alias(f"other_{c}") for c in ("node", "matches", "needs", "side", "class")))
     matches = F.least("matches", "other_matches")
-    return (members.join(other, "token").filter(F.col("node") < F.col("other_node")).filter(apart)
+    return (members.join(other, "token")
+            .filter((F.col("node") < F.col("other_node")) & (F.col("class") != F.col("other_class")) & apart)
             .filter(F.greatest("needs", "other_needs") <= matches)
             .groupBy(F.col("node").alias("a"), F.col("other_node").alias("b"))
             .agg(F.count("*").alias("found"), F.first(matches).alias("asked"))
             .filter("found >= asked").select("a", "b"))
 
 
+def _classes(nodes: DataFrame, classes: DataFrame) -> DataFrame:
+    """``node`` and ``class`` for all nodes; those without links are their own class."""
+    return nodes.select("node").join(classes, "node", "left").select(
+        "node", F.coalesce("class", "node").alias("class"))
+
+
 def _differences(hubs: DataFrame, share: int) -> DataFrame:
     """``node``, ``tokens`` for what sets it apart from its hub, ``sure`` (how many of them it shares
     with a similar document of that hub) and ``side`` (0 if it is linked with the hub).
@@ -223,13 +233,15 @@ def similar_documents(docs: DataFrame, share: int = SHARE) -> DataFrame:
     compared = step(_compared(hubs.filter("node != hub").select(
         F.col("node").alias("a"), F.col("hub").alias("b")), whole, share), "compared-with-hubs")
 
+    # What the hubs link already needs no search.
+    linked = step(_classes(hubs, connected(compared.filter("linked").select("a", "b"))), "hub-classes")
     groups = hubs.join(compared.filter("near").select(F.col("a").alias("node"), F.col("b").alias("near")),
                        "node", "left").select("node", F.coalesce("near", "node").alias("side"))
-    strangers = _meeting(members.join(groups, "node"), F.expr("side != other_side"))
+    strangers = _meeting(members.join(groups, "node").join(linked, "node"), F.expr("side != other_side"))
     apart = _differences(compared, share)
     fellows = _meeting(prefixes(apart.select("node", F.explode("tokens").alias("token")),
                                 apart.select("node", "sure"), "differing-prefixes")
-                       .join(apart.select("node", "side"), "node"),
+                       .join(apart.select("node", "side"), "node").join(linked, "node"),
                        F.expr("side + other_side > 0"))
     pairs = step(strangers.union(fellows).distinct(), "candidate-pairs")
     links = step(_compared(pairs, whole, share).filter("linked").select("a", "b")
