@@ -133,25 +133,39 @@ def repeated_bytes(docs, size=200):
     return out
 
 
-def shingle_components(docs, size=4, share=85):
-    """{doc_id: (shingles, smallest linked doc_id)}, by comparing all pairs"""
-    sets, top = {}, {}
-    for doc, text in docs:
-        w = words(lower(text or ""))
-        sets[doc] = {tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))} if w else set()
-        top[doc] = doc
+def _components(bags, linked):
+    """{doc_id: smallest doc_id linked with it}, by comparing all pairs"""
+    top = {doc: doc for doc in bags}
 
     def root(doc):
         while top[doc] != doc:
             doc = top[doc]
         return doc
 
-    for a in sets:
-        for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= share * len(sets[a] | sets[b]):
+    for a in bags:
+        for b in bags:
+            if a < b and bags[a] and bags[b] and linked(bags[a], bags[b]):
                 x, y = sorted((root(a), root(b)))
                 top[y] = x
-    return {doc: (len(s), root(doc)) for doc, s in sets.items()}
+    return {doc: root(doc) for doc in bags}
+
+
+def _shingles(text, size):
+    w = words(text)
+    return [tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))] if w else []
+
+
+def shingle_components(docs, size=4, share=85):
+    """{doc_id: (shingles, smallest linked doc_id)}"""
+    sets = {doc: set(_shingles(lower(text or ""), size)) for doc, text in docs}
+    top = _components(sets, lambda x, y: 100 * len(x & y) >= share * len(x | y))
+    return {doc: (len(s), top[doc]) for doc, s in sets.items()}
+
+
+def near_duplicate_classes(docs, size=5, share=80):
+    """{doc_id: smallest linked doc_id}, by the weighted similarity of shingle counts"""
+    bags = {doc: Counter(_shingles(text, size)) for doc, text in docs}
+    return _components(bags, lambda x, y: 100 * (x & y).total() >= share * (x | y).total())
 
 
 def collocations(docs, least=100, best=2000):

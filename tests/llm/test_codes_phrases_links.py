@@ -8,7 +8,7 @@ import models
 import numpy as np
 import pytest
 
-from tidemark.llm import jobs, phrases, shingle_join, vector_codes
+from tidemark.llm import jobs, phrases, set_links, shingle_join, vector_codes
 
 rng = np.random.default_rng(7)
 
@@ -58,8 +58,8 @@ def test_prefixes_hold_enough_shingles():
         order = rng.permutation(common + only.sum())
         x = np.sort(np.concatenate([order[:common], order[common:common + only[0]]]))
         y = np.sort(np.concatenate([order[:common], order[common + only[0]:]]))
-        first = [set(s[:shingle_join.first_shingles(len(s), 85)]) for s in (x, y)]
-        assert len(first[0] & first[1]) >= shingle_join.sure_matches(min(len(x), len(y)), 85)
+        first = [set(s[:set_links.first_elements(len(s), 85)]) for s in (x, y)]
+        assert len(first[0] & first[1]) >= set_links.sure_matches(min(len(x), len(y)), 85)
 
 
 def test_phrases(spark):

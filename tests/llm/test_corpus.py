@@ -144,11 +144,21 @@ def test_signatures_estimate_weighted_similarity():
     assert abs(np.mean(agree) - np.minimum(a, b).sum() / np.maximum(a, b).sum()) < 0.03
 
 
-def test_blocks_find_links_between_classes():
-    import pyarrow as pa
-    texts = pa.array([SHARED, " ".join(EDITED), prose(60), SHARED])
-    a, b = near_dedup.block_links(texts, np.array([1, 2, 3, 1]), 0.8)
-    assert len(a) == 1 and {int(a[0]), int(b[0])} in ({0, 1}, {1, 3})
+def test_near_duplicates_equal_all_pairs(spark):
+    """Groups of copies with so many edits that their pairs lie around the threshold."""
+    rows = []
+    for _ in range(6):
+        original = np.array(prose(int(rng.integers(30, 160))).split() + ["over", "and"] * 8, dtype=object)
+        for share in rng.choice([0, 0.01, 0.02, 0.03, 0.05], 40):
+            copy = original.copy()
+            changed = rng.random(len(copy)) < share
+            copy[changed] = [f"x{k}" for k in rng.integers(0, 40, changed.sum())]
+            rows.append((len(rows), " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = by_id(near_dedup.near_duplicate_classes(docs), "class_id")
+    expected = models.near_duplicate_classes(rows)
+    assert {i: c for i, (c,) in found.items()} == expected
+    assert 12 < len(set(expected.values())) < len(rows) - 60
 
 
 def test_packing(docs):

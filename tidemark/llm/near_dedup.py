@@ -16,15 +16,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import rolling
 from tidemark.llm.columns import row_mark
+from tidemark.llm.components import connected
+from tidemark.llm.set_links import SETS, linked_sets, read_sets
 from tidemark.llm.shared_stretches import step
-from tidemark.session import materialize
 
 #: Words in a shingle; shorter documents are one shingle.
 SHINGLE = 5
@@ -32,8 +32,6 @@ SHINGLE = 5
 #: a band with a probability of 1 - (1 - 0.8 ** 5) ** 24, over 0.9999.
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
-#: Documents in a block when classes are compared with each other.
-BLOCK = 400
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,6 +56,16 @@ def weighted_shingles(data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray,
     return text[first], hashes[first], np.diff(np.append(first, len(text)))
 
 
+def multiset_elements(data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of each shingle, ordered by both; one that a text holds several times has
+    as many different hashes, so multisets become sets."""
+    text, shingles, weights = weighted_shingles(data, limits)
+    level = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
+    text, hashes = np.repeat(text, weights), rolling.mix(np.repeat(shingles, weights) + _STEP * level.astype(np.uint64))
+    order = np.lexsort((hashes, text))
+    return text[order], hashes[order]
+
+
 def signatures(text: np.ndarray, shingles: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarray:
     """One row of REGISTERS times for each text; infinite for texts without shingles."""
     registers = np.full(texts * REGISTERS, np.inf)
@@ -132,31 +140,6 @@ def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "similarity": common / np.maximum(total - common, 1)})
 
 
-def connected(edges: DataFrame) -> DataFrame:
-    """``node`` and ``class``, the smallest node it is connected with, for each node of
-    ``edges``, a written table with columns ``a`` and ``b``.
-
-    Each round gives a node the smallest class around it and then that class's own
-    class, so long chains take a number of rounds that grows with their logarithm.
-    """
-    both = edges.select("a", "b").union(edges.select("b", "a"))
-    classes = materialize(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select(
-        "node", F.least("node", "b").alias("class")), "classes")
-    while True:
-        near = (both.join(classes, both["b"] == classes["node"])
-                .groupBy("a").agg(F.min("class").alias("near")))
-        hooked = classes.join(near, classes["node"] == near["a"]).select(
-            "node", "class", F.least("class", "near").alias("new"))
-        # The old class follows too, so that whole trees move at once.
-        moves = (hooked.select(F.col("class").alias("root"), "new").filter("new < root")
-                 .groupBy("root").agg(F.min("new").alias("to")))
-        moved = materialize(hooked.join(moves, hooked["class"] == moves["root"], "left").select(
-            "node", F.col("class").alias("old"), F.least("new", "to").alias("class")), "classes")
-        if moved.filter("class < old").isEmpty():
-            return moved.select("node", "class")
-        classes = moved.select("node", "class")
-
-
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id``, ``mark`` (see ``row_mark``), ``class_id`` and ``class_mark`` for each row of
     ``docs``: the last two are the smallest ``doc_id`` and its mark among the documents it
@@ -166,7 +149,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     Jaccard similarity of at least ``similarity``.  Equal multisets are one document
     from the start.  In each band, documents are first compared with the
     most central one.  Where that leaves several classes among documents that share
-    bands, those are compared with each other in blocks, so no link is lost.
+    bands, ``linked_sets`` searches those for all further links, so none is lost.
+    ``similarity`` counts in whole percent.
     A null or empty text, or a row without id, is linked with nothing.
     """
     text = F.coalesce("text", F.lit(""))
@@ -197,7 +181,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     classes = step(classes, "linked-classes")
     parted = step(_different_classes(pairs, classes), "parted-classes")
     if not parted.isEmpty():
-        merged = connected(_link_classes(connected(parted), classes, compared, similarity))
+        # Classes are joined by the links found among their documents.
+        found = _links_of_parted(parted, classes, compared, round(100 * similarity))
+        merged = connected(step(_different_classes(found, classes), "links-between-classes"))
         whole = merged.select(F.col("node").alias("class"), F.col("class").alias("whole"))
         classes = classes.join(whole, "class", "left").select(
             "node", F.coalesce("whole", "class").alias("class"))
@@ -232,59 +218,17 @@ def _different_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
             .filter("x != y").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
 
 
-def _link_classes(groups: DataFrame, classes: DataFrame, texts: DataFrame,
-                  similarity: float) -> DataFrame:
-    """Links between different classes (``a`` and ``b``) of one group; ``groups`` has the
-    group of each class as ``class`` and the class as ``node``.
+def _links_of_parted(parted: DataFrame, classes: DataFrame, texts: DataFrame, share: int) -> DataFrame:
+    """All links that matter between documents whose classes stand in ``parted``; texts are compared
+    by the hashes of their shingles."""
+    open_classes = parted.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    texts = step(classes.join(open_classes, "class").join(texts, "node").select("node.*", "text"), "open-texts")
+    sets = step(texts.mapInArrow(read_sets(multiset_elements, False, share), SETS), "first-elements")
 
-    A group is cut into blocks of about BLOCK documents and every two blocks meet in
-    one task, which returns one link for each two classes.
-    """
-    groups = groups.select(F.col("node").alias("class"), F.col("class").alias("group"))
-    members = step(classes.join(groups, "class"), "open-groups")
-    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    meeting = (members.join(sizes, "group").withColumn("own", own)
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("group", F.least("own", "other").alias("low"),
-                       F.greatest("own", "other").alias("high"), "node", "class.*",
-                       F.xxhash64("class").alias("class")).join(texts, "node")
-               .select("group", "low", "high", "doc_id", "mark", "class", "text"))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        links = block_links(pa.array(rows["text"]), rows["class"].to_numpy(), similarity)
-        doc, mark = rows["doc_id"].to_numpy(), rows["mark"].to_numpy()
-        return pd.DataFrame({"a": doc[links[0]], "a_mark": mark[links[0]],
-                             "b": doc[links[1]], "b_mark": mark[links[1]]})
-
-    found = meeting.groupBy("group", "low", "high").applyInPandas(
-        compare, "a long, a_mark long, b long, b_mark long")
-    return step(found.select(*(F.struct(F.col(c).alias("doc_id"), F.col(f"{c}_mark").alias("mark"))
-                               .alias(c) for c in "ab")).distinct(), "links-between-classes")
-
-
-def block_links(texts: pa.Array, classes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """One pair of similar texts for each two classes that have any."""
-    rows = [(row + t, s, w) for row, data, limits in rolling.text_parts(texts)
-            for t, s, w in [weighted_shingles(data, limits)]]
-    text, shingle, weight = (np.concatenate(c) for c in zip(*rows))
-    # A shingle of weight w becomes w different ones, so multisets become sets.
-    level = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
-    text = np.repeat(text, weight)
-    _, column, held = np.unique(rolling.mix(np.repeat(shingle, weight) + _STEP * level.astype(np.uint64)),
-                                return_inverse=True, return_counts=True)
-    size = np.bincount(text, minlength=len(texts))
-    shared = held[column] > 1
-    text, column = text[shared], (np.cumsum(held > 1) - 1)[column[shared]]
-    order = np.argsort(column, kind="stable")
-    text, column = text[order], column[order]
-    common = np.zeros((len(texts), len(texts)), np.float32)
-    for low in range(0, int(column.max(initial=-1)) + 1, 4096):
-        part = slice(*np.searchsorted(column, [low, low + 4096]))
-        has = np.zeros((len(texts), 4096), np.float32)
-        has[text[part], column[part] - low] = 1
-        common += has @ has.T
-    either = size[:, None] + size[None, :] - common
-    a, b = np.nonzero((common >= similarity * either - 1e-3) & (classes[:, None] < classes[None, :]))
-    _, first = np.unique(np.stack([classes[a], classes[b]]), axis=1, return_index=True)
-    return a[first], b[first]
+    def whole(nodes: DataFrame) -> DataFrame:
+        return (texts.join(sets.join(nodes, "node").select("doc_id", "mark"), ["doc_id", "mark"])
+                .mapInArrow(read_sets(multiset_elements, True, share), SETS).select("node", "elements"))
+
+    links = linked_sets(sets.select("node", "size", "elements"), whole, share)
+    one, other = (sets.select(F.col("node").alias(n), F.struct("doc_id", "mark").alias(f"{n}_node")) for n in "ab")
+    return links.join(one, "a").join(other, "b").select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))

@@ -1,42 +1,24 @@
 """Joins documents whose sets of word shingles are nearly equal, without losing a pair.
 
-The search keeps a *prefix* of each set: its rarest shingles, so many that similar sets must
-share one there.  A longer prefix must share correspondingly more, which leaves fewer
-pairs to verify but costs more to search; each document takes the length with the lowest
-estimated cost.
-
-A large group of near copies would still meet pair by pair, since all hold the same shingles.
-So each document is first compared with a *hub*, the most connected document it meets.  Two
-documents of one hub are then searched by what sets them apart from it: unless both are linked
-with the hub, they are only similar if they share such differences, and random
-edits seldom do.
+``set_links`` searches the sets, by prefixes of their rarest shingles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import rolling
 from tidemark.llm.columns import row_mark
-from tidemark.llm.near_dedup import connected
+from tidemark.llm.components import connected
+from tidemark.llm.set_links import SETS, linked_sets, read_sets
 from tidemark.llm.shared_stretches import step
 
 #: Words in a shingle; shorter documents are one shingle.
 SHINGLE = 4
 #: Documents are linked when they share this percentage of their different shingles.
 SHARE = 85
-#: The longest prefix asks for so many matches.
-MOST_MATCHES = 6
-#: Verifying one pair costs as much as finding so many matches.
-VERIFYING = 20
-#: A document is described by its differences from its hub if they have this part (1 / CLOSE) of
-#: their shingles in common.  A passage that many documents hold then leads to no pairs.
-CLOSE = 8
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -60,146 +42,6 @@ def shingle_sets(data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.n
     return text[new], hashes[new]
 
 
-def sure_matches(size, share: int):
-    """How many of their first ``first_shingles`` two similar sets share at least, if the smaller
-    has ``size`` shingles."""
-    return np.maximum(1, size * (100 - share) // 100)
-
-
-def first_shingles(size, share: int):
-    """How many of a set's shingles, those with the smallest hashes, are searched first."""
-    return size * (100 - share) // 100 + sure_matches(size, share)
-
-
-def _read_sets(whole: bool, share: int) -> Callable:
-    """Sets of texts: all shingles or only the first ones, with the size and a hash of all."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, data, limits in rolling.text_parts(batch["text"]):
-                rows = len(limits) - 1
-                text, hashes = shingle_sets(data, limits)
-                size = np.bincount(text, minlength=rows)
-                content = np.zeros(rows, np.uint64)
-                np.add.at(content, text, rolling.mix(hashes))
-                content = rolling.mix(content + size.astype(np.uint64))
-                if not whole:
-                    rank = np.arange(len(text)) - (np.cumsum(size) - size)[text]
-                    first = rank < first_shingles(size, share)[text]
-                    text, hashes = text[first], hashes[first]
-                borders = np.searchsorted(text, np.arange(rows + 1)).astype(np.int32)
-                yield pa.record_batch({
-                    "doc_id": batch["doc_id"].slice(row, rows), "mark": batch["mark"].slice(row, rows),
-                    "node": content.view(np.int64), "size": size,
-                    "shingles": pa.ListArray.from_arrays(pa.array(borders), hashes.view(np.int64))})
-
-    return read
-
-
-_SETS = "doc_id long, mark long, node long, size long, shingles array<long>"
-
-
-def compare_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Sizes of the sets ``x`` and ``y`` of each row and of what they share, then row and hash
-    of each shingle that only one of them has."""
-    sizes = [np.diff(batch[side].offsets.to_numpy()) for side in "xy"]
-    row = np.concatenate([np.repeat(np.arange(len(batch)), n) for n in sizes])
-    hashes = np.concatenate([batch[side].flatten().to_numpy() for side in "xy"])
-    order = np.lexsort((hashes, row))
-    row, hashes = row[order], hashes[order]
-    same = np.append((row[1:] == row[:-1]) & (hashes[1:] == hashes[:-1]), False)
-    apart = ~same
-    apart[1:] &= ~same[:-1]
-    return *sizes, np.bincount(row[same], minlength=len(batch)), row[apart], hashes[apart]
-
-
-def _compare(share: int) -> Callable:
-    """Whether ``a`` and ``b`` are linked and, if they are near enough, what sets them apart."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, y, common, row, hashes = compare_sets(batch)
-            either = x + y - common
-            near = CLOSE * common >= either
-            kept = near[row]
-            borders = np.searchsorted(row[kept], np.arange(len(batch) + 1)).astype(np.int32)
-            yield pa.record_batch({
-                "a": batch["a"], "b": batch["b"], "x": x.astype(np.int64), "y": y.astype(np.int64),
-                "linked": 100 * common >= share * either, "near": near,
-                "apart": pa.ListArray.from_arrays(pa.array(borders), hashes[kept])})
-
-    return compare
-
-
-def _compared(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(
-                _compare(share), "a long, b long, x long, y long, linked boolean, near boolean, "
-                                 "apart array<long>"))
-
-
-def prefixes(tokens: DataFrame, sure: DataFrame, job: str) -> DataFrame:
-    """The prefix of each ``node``: ``token``, ``matches`` (how many the whole prefix must share
-    with another), ``needs`` (the matches from which on this token belongs to it) and ``company``
-    (matches that the node can have with all others).
-
-    ``tokens`` has each ``token`` of a node, and ``sure`` how many of them it shares with any
-    similar one at least.
-    """
-    held = step(tokens.groupBy("token").agg(F.count("*").alias("held")).filter("held > 1"),
-                f"{job}-shared-tokens")
-    shared = (tokens.join(held, "token").groupBy("node")
-              .agg(F.array_sort(F.collect_list(F.struct("held", "token"))).alias("shared"))
-              .join(sure, "node").withColumn("spare", F.size("shared") - F.col("sure")).filter("spare >= 0"))
-    costs = F.expr(f"""transform(sequence(1, cast(least(sure, {MOST_MATCHES}) as int)), m -> struct(
-        aggregate(slice(shared, 1, cast(greatest(0, spare + m) as int)), 0D, (s, t) -> s + t.held - 1)
-        * (1 + {VERIFYING} / m) as cost, m as matches))""")
-    return step(shared.withColumn("matches", F.array_min(costs)["matches"])
-                .withColumn("kept", F.expr("slice(shared, 1, cast(greatest(0, spare + matches) as int))"))
-                .withColumn("company", F.expr("aggregate(kept, 0L, (s, t) -> s + t.held - 1)"))
-                .select("node", "matches", "spare", "company", F.posexplode("kept").alias("at", "t"))
-                .select("node", "matches", "company", "t.token",
-                        F.greatest(F.lit(1), F.col("at") + 1 - F.col("spare")).alias("needs")), job)
-
-
-def _meeting(members: DataFrame, apart: Column) -> DataFrame:
-    """Pairs of nodes, ``a`` below ``b``, that share as much of their prefixes as the shorter one
-    asks for and differ in ``class``; ``apart`` says of ``side`` and ``other_side`` which pairs are
-    searched."""
-    other = members.select("token", *(F.col(c).alias(f"other_{c}") for c in ("node", "matches", "needs", "side", "class")))
-    matches = F.least("matches", "other_matches")
-    return (members.join(other, "token")
-            .filter((F.col("node") < F.col("other_node")) & (F.col("class") != F.col("other_class")) & apart)
-            .filter(F.greatest("needs", "other_needs") <= matches)
-            .groupBy(F.col("node").alias("a"), F.col("other_node").alias("b"))
-            .agg(F.count("*").alias("found"), F.first(matches).alias("asked"))
-            .filter("found >= asked").select("a", "b"))
-
-
-def _classes(nodes: DataFrame, classes: DataFrame) -> DataFrame:
-    """``node`` and ``class`` for all nodes; those without links are their own class."""
-    return nodes.select("node").join(classes, "node", "left").select(
-        "node", F.coalesce("class", "node").alias("class"))
-
-
-def _differences(hubs: DataFrame, share: int) -> DataFrame:
-    """``node``, ``tokens`` for what sets it apart from its hub, ``sure`` (how many of them it shares
-    with a similar document of that hub) and ``side`` (0 if it is linked with the hub).
-
-    The symmetric difference of two similar sets is at most (100 - share) / (100 + share) of their
-    summed sizes.  From it follows what two documents must share of their differences,
-    given that one of them is not linked with the hub.
-    """
-    both, rest = 100 + share, 100 - share
-    sure = (f"case when linked then size(apart) * {share} div {both} + 1 else greatest(1, "
-            f"size(apart) - {rest} * x div {share}, "
-            f"({both} * size(apart) - {rest} * (x + y) + {2 * both - 1}) div {2 * both}) end")
-    return (hubs.filter("near").withColumn("sure", F.expr(sure))
-            .select(F.col("a").alias("node"), "sure", F.when(F.col("linked"), 0).otherwise(1).alias("side"),
-                    F.transform("apart", lambda s: F.xxhash64("b", s)).alias("tokens")))
-
-
 def similar_documents(docs: DataFrame, share: int = SHARE) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``: the size of its set
     of SHINGLE-word shingles, and the smallest ``doc_id`` it is linked with, directly or
@@ -213,41 +55,19 @@ def similar_documents(docs: DataFrame, share: int = SHARE) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.col("doc_id").cast("long"), row_mark(text).alias("mark"), text.alias("text"))
-    sets = step(texts.mapInArrow(_read_sets(False, share), _SETS), "first-shingles")
+    sets = step(texts.mapInArrow(read_sets(shingle_sets, False, share), SETS), "first-shingles")
     known = sets.filter("size > 0 and doc_id is not null")
     # Documents with equal sets are one node.
     first = step(known.groupBy("node", "size").agg(
-        F.min(F.struct("doc_id", "mark")).alias("first"), F.any_value("shingles").alias("shingles"))
-        .select("node", "size", "first.*", "shingles"), "different-sets")
-    ceiling = F.ceil(F.col("size") * share / 100)  # the smallest partner's size
-    sure = F.greatest(F.lit(1), F.floor(ceiling * (100 - share) / 100)).cast("long")
-    members = prefixes(first.select("node", F.explode("shingles").alias("token")),
-                       first.select("node", sure.alias("sure")), "prefixes")
-
-    heads = members.groupBy("token").agg(F.max(F.struct("company", "node")).alias("head"))
-    hubs = members.join(heads, "token").groupBy("node").agg(F.max("head")["node"].alias("hub"))
-    hubs = step(hubs, "hubs")
-    whole = step(texts.join(first.join(hubs, "node").select("doc_id", "mark"), ["doc_id", "mark"])
-                 .dropDuplicates(["doc_id", "mark"]).mapInArrow(_read_sets(True, share), _SETS)
-                 .select("node", "shingles"), "whole-sets")
-    compared = step(_compared(hubs.filter("node != hub").select(
-        F.col("node").alias("a"), F.col("hub").alias("b")), whole, share), "compared-with-hubs")
+        F.min(F.struct("doc_id", "mark")).alias("first"), F.any_value("elements").alias("elements"))
+        .select("node", "size", "first.*", "elements"), "different-sets")
 
-    # What the hubs link already needs no search.
-    linked = step(_classes(hubs, connected(compared.filter("linked").select("a", "b"))), "hub-classes")
-    groups = hubs.join(compared.filter("near").select(F.col("a").alias("node"), F.col("b").alias("near")),
-                       "node", "left").select("node", F.coalesce("near", "node").alias("side"))
-    strangers = _meeting(members.join(groups, "node").join(linked, "node"), F.expr("side != other_side"))
-    apart = _differences(compared, share)
-    fellows = _meeting(prefixes(apart.select("node", F.explode("tokens").alias("token")),
-                                apart.select("node", "sure"), "differing-prefixes")
-                       .join(apart.select("node", "side"), "node").join(linked, "node"),
-                       F.expr("side + other_side > 0"))
-    pairs = step(strangers.union(fellows).distinct(), "candidate-pairs")
-    links = step(_compared(pairs, whole, share).filter("linked").select("a", "b")
-                 .union(compared.filter("linked").select("a", "b")), "links")
+    def whole(nodes: DataFrame) -> DataFrame:
+        return (texts.join(first.join(nodes, "node").select("doc_id", "mark"), ["doc_id", "mark"])
+                .dropDuplicates(["doc_id", "mark"])
+                .mapInArrow(read_sets(shingle_sets, True, share), SETS).select("node", "elements"))
 
-    classes = connected(links)
+    classes = connected(linked_sets(first.select("node", "size", "elements"), whole, share))
     placed = sets.select("doc_id", "size", F.when(F.col("doc_id").isNotNull(), F.col("node")).alias("node")) \
         .join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     least = placed.filter("size > 0").groupBy("class").agg(F.min("doc_id").alias("least"))
