@@ -2,8 +2,10 @@
 
 import math
 import os
+import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import corpus_pipeline
 import models
@@ -221,7 +223,42 @@ def test_leaks_of_a_part(spark):
     benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
     found = [tuple(r) for r in decontamination.find_leaks(docs, benchmark).collect()]
     assert [r for r in found if r[0] != 1] == [(2, 7, 0, len(item), 0)]
-    assert {r for r in found if r[0] == 1} == {(1, 7, 107, 507, 0), (1, 7, 307, 707, 0)}
+    parts = [r for r in found if r[0] == 1]
+    assert len(parts) >= 10 and all(r[1] == 7 and r[3] > 7 and r[2] < 807 for r in parts)
+    assert min(r[2] for r in parts) < 7 + 64 and max(r[3] for r in parts) > 807 - 64
+
+
+def test_half_of_a_short_item_leaks(spark):
+    item = prose(60)[:390]
+    docs = spark.createDataFrame([(1, "before " + item[:195]), (2, item[195:]), (3, item[:90] + prose(90))],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.find_leaks(docs, benchmark).collect()} == {1, 2}
+
+
+def test_bands_count_every_common_gram():
+    """Runs of one character and other patterns, against counting pair by pair."""
+    items = ["-" * 60, "ab" * 20 + "-" * 25, "some words ---------- and more words"]
+    index = SimpleNamespace(**decontamination.index_items([1, 2, 3], items, 0.1))
+    text = "x" + "-" * 150 + "ab" * 40 + "-" * 9 + items[2] + "-" * 30
+    pairs = Counter()
+    for k, item in enumerate(items):
+        for i in range(len(text) - 7):
+            for j in range(len(item) - 7):
+                if text[i:i + 8] == item[j:j + 8]:
+                    band = (i - j) // index.width
+                    pairs.update([(k, band * index.width), (k, (band - 1) * index.width)])
+    found = decontamination.candidates(index, np.frombuffer(text.encode(), np.uint8))
+    assert set(zip(*map(np.ndarray.tolist, found))) == {at for at, n in pairs.items() if n >= index.shared[at[0]]}
+
+
+def test_long_runs_are_searched_in_little_memory():
+    index = SimpleNamespace(**decontamination.index_items([1], ["-" * 120], 0.1))
+    text = np.full(1_000_000, ord("-"), np.uint8)
+    tracemalloc.start()
+    item, _ = decontamination.candidates(index, text)
+    assert len(item) > 50_000 and tracemalloc.get_traced_memory()[1] < 200 << 20
+    tracemalloc.stop()
 
 
 def test_leaking_texts_go_whatever_their_id(spark, tmp_path):

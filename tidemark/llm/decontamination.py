@@ -11,6 +11,7 @@ Long items are also searched for by overlapping passages, so copies of a part ar
 from __future__ import annotations
 
 from collections.abc import Iterator
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,11 @@ from tidemark.llm import rolling
 #: Bytes in a gram; shorter items are ignored.
 Q = 8
 #: Bytes in a passage of a longer item; passages begin half as many bytes apart.
-PASSAGE = 400
+PASSAGE = 128
 #: Bytes of benchmark text that are broadcast at a time.
 BLOCK = 4 << 20
+#: Pairs of equal grams that are listed at a time.
+LISTED = 1 << 20
 #: Bytes of text that are aligned together, unless a single region has more.
 ALIGNED = 4 << 20
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -48,45 +51,85 @@ def _with_passages(text: np.ndarray) -> list[np.ndarray]:
     return [text, *(np.frombuffer(passage, np.uint8) for passage in passages)]
 
 
-class Items:
-    """Benchmark items and their passages with the grams they contain, sorted."""
-
-    def __init__(self, ids: list[int], texts: list[str], edit_share: float):
-        folded = [(i, _FOLD[np.frombuffer(t.encode(), np.uint8)]) for i, t in zip(ids, texts)]
-        parts = [(i, part, k == 0) for i, t in folded if len(t) >= Q
-                 for k, part in enumerate(_with_passages(t))]
-        self.ids, self.texts = np.array([i for i, _, _ in parts]), [t for _, t, _ in parts]
-        self.whole = [whole for _, _, whole in parts]
-        self.sizes = np.array([len(t) for t in self.texts], np.int64)
-        # As many edits as are asked for, while one common gram must remain.
-        self.edits = np.minimum((self.sizes * edit_share).astype(np.int64), self.sizes // Q - 1)
-        self.shared = self.sizes + 1 - Q * (self.edits + 1)
-        self.width = int(self.edits.max(initial=0)) + 1
-        grams = np.concatenate([_grams(t) for t in self.texts] or [np.zeros(0, np.uint64)])
-        order = np.argsort(grams, kind="stable")
-        self.grams = grams[order]
-        self.item = np.repeat(np.arange(len(self.texts)), self.sizes - Q + 1)[order]
-        self.at = np.concatenate([np.arange(n - Q + 1) for n in self.sizes] or [order])[order]
-        self.known = np.zeros(1 << 22, bool)
-        self.known[_slot(self.grams)] = True
-
-    def candidates(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Item and first diagonal of each band with enough common grams."""
-        grams = _grams(data)
-        places = np.flatnonzero(self.known[_slot(grams)])
-        low = np.searchsorted(self.grams, grams[places], "left")
-        n = np.searchsorted(self.grams, grams[places], "right") - low
-        hit = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-        places = np.repeat(places, n)
-        # A diagonal may start before the text, by the length of an item at most.
-        before = int(self.sizes.max(initial=0)) // self.width + 2
-        bands = len(data) // self.width + before + 2
-        keys = self.item[hit] * bands + (places - self.at[hit]) // self.width + before
-        # A band is two widths wide, so each gram counts for two of them.
-        key, count = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
-        item, band = np.divmod(key, bands)
-        enough = count >= self.shared[item]
-        return item[enough], (band[enough] - before) * self.width
+def _runs(grams: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First place and length of each run of equal grams in one text."""
+    new = np.ones(len(grams), bool)
+    new[1:] = (grams[1:] != grams[:-1]) | (texts[1:] != texts[:-1])
+    first = np.flatnonzero(new)
+    return first, np.diff(np.append(first, len(grams)))
+
+
+def index_items(ids: list[int], texts: list[str], edit_share: float) -> dict:
+    """Benchmark items and their passages with the runs of grams they contain, sorted: arrays
+    that workers can read without this package."""
+    folded = [(i, _FOLD[np.frombuffer(t.encode(), np.uint8)]) for i, t in zip(ids, texts)]
+    parts = [(i, part, k == 0) for i, t in folded if len(t) >= Q
+             for k, part in enumerate(_with_passages(t))]
+    texts = [t for _, t, _ in parts]
+    sizes = np.array([len(t) for t in texts], np.int64)
+    # As many edits as are asked for, while one common gram must remain.
+    edits = np.minimum((sizes * edit_share).astype(np.int64), sizes // Q - 1)
+    grams = np.concatenate([_grams(t) for t in texts] or [np.zeros(0, np.uint64)])
+    item = np.repeat(np.arange(len(texts)), sizes - Q + 1)
+    first, length = _runs(grams, item)
+    order = np.argsort(grams[first], kind="stable")
+    first, length = first[order], length[order]
+    known = np.zeros(1 << 22, bool)
+    known[_slot(grams)] = True
+    begins = np.cumsum(sizes - Q + 1) - (sizes - Q + 1)
+    return {"ids": np.array([i for i, _, _ in parts]), "texts": texts, "whole": [w for _, _, w in parts],
+            "sizes": sizes, "edits": edits, "shared": sizes + 1 - Q * (edits + 1),
+            "width": int(edits.max(initial=0)) + 1, "grams": grams[first], "item": item[first],
+            "at": first - begins[item[first]], "length": length, "known": known}
+
+
+def _pairs_below(limit: np.ndarray, some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many pairs of i < ``some`` and k < ``others`` have i + k < ``limit``."""
+    def corner(n: np.ndarray) -> np.ndarray:
+        n = np.maximum(n, 0)
+        return n * (n + 1) // 2
+    return corner(limit) - corner(limit - some) - corner(limit - others) + corner(limit - some - others)
+
+
+def candidates(items: SimpleNamespace, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Item and first diagonal of each band with enough common grams.
+
+    Where a run of equal grams meets another, the pairs on each diagonal are counted by a
+    formula, not listed; the rest is listed in slices of about LISTED pairs.
+    """
+    grams = _grams(data)
+    places, run = _runs(grams, np.zeros(len(grams), np.uint8))
+    known = items.known[_slot(grams[places])]
+    places, run = places[known], run[known]
+    low = np.searchsorted(items.grams, grams[places], "left")
+    n = np.searchsorted(items.grams, grams[places], "right") - low
+    # A diagonal may start before the text, by the length of an item at most.
+    before = int(items.sizes.max(initial=0)) // items.width + 2
+    bands = len(data) // items.width + before + 2
+    keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    slices = np.flatnonzero(np.diff(np.cumsum(n) // LISTED, prepend=-1))
+    for start, stop in zip(slices, np.append(slices[1:], len(n))):
+        m = n[start:stop]
+        hit = np.repeat(low[start:stop] - np.cumsum(m) + m, m) + np.arange(m.sum())
+        some, others = np.repeat(run[start:stop], m), items.length[hit]
+        lowest = np.repeat(places[start:stop], m) - items.at[hit] - others + 1
+        band = lowest // items.width
+        touched = (lowest + some + others - 2) // items.width - band + 1
+        key = items.item[hit] * bands + band + before
+        offset = lowest - band * items.width
+        step = np.arange(touched.sum()) - np.repeat(np.cumsum(touched) - touched, touched)
+        key, offset, some, others = (np.repeat(c, touched) for c in (key, offset, some, others))
+        end = (step + 1) * items.width - offset
+        common = _pairs_below(end, some, others) - _pairs_below(end - items.width, some, others)
+        key, where = np.unique(key + step, return_inverse=True)
+        keys.append(key)
+        counts.append(np.bincount(where, common, len(key)).astype(np.int64))
+    # A band is two widths wide, so each gram counts for two of them.
+    key, where = np.unique(np.concatenate([*keys, *(k - 1 for k in keys)]), return_inverse=True)
+    count = np.bincount(where, np.concatenate(counts * 2), len(key))
+    item, band = np.divmod(key, bands)
+    enough = count >= items.shared[item]
+    return item[enough], (band[enough] - before) * items.width
 
 
 def align(items: list[np.ndarray], texts: np.ndarray, edits: np.ndarray) -> np.ndarray:
@@ -117,25 +160,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -
     A-Z count as lower case and all blanks as spaces.  Returns ``doc_id``,
     ``item_id``, ``start``, ``end`` (bytes) and ``edits``.  Where only a part of an item longer
     than PASSAGE bytes is copied, there is a row for each of its passages found; any copy of
-    1.5 * PASSAGE bytes holds one.  Items of fewer than Q bytes and null texts match nothing.  Benchmarks of any size are searched, in blocks of
-    about BLOCK bytes that are broadcast one after another.
+    1.5 * PASSAGE bytes holds one.  An item of n bytes may have n // Q - 1 edits at most, so those of
+    fewer than 2 * Q bytes are found unchanged only, and those of fewer than Q bytes, like null
+    texts, match nothing.  Repeated rows of ``docs`` have a row each.  Empty tables give an empty
+    result.  Texts of any length are searched whole.  Benchmarks of any size are searched, in
+    blocks of about BLOCK bytes that are broadcast one after another.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
     def search(block: list) -> DataFrame:
-        items = spark.sparkContext.broadcast(
-            Items([r.item_id for r in block], [r.text for r in block], edit_share))
+        index = spark.sparkContext.broadcast(
+            index_items([r.item_id for r in block], [r.text for r in block], edit_share))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            items = SimpleNamespace(**index.value)
             for batch in batches:
                 for row, data, limits in rolling.text_parts(batch["text"]):
-                    found = sorted(_leaks(items.value, _FOLD[data], limits))
+                    found = sorted(_leaks(items, _FOLD[data], limits))
                     if found:
                         text, item, start, end, edits = map(np.array, zip(*found))
                         yield pa.record_batch({
                             "doc_id": batch["doc_id"].take(pa.array(row + text)),
-                            "item_id": items.value.ids[item], "start": start, "end": end, "edits": edits})
+                            "item_id": items.ids[item], "start": start, "end": end, "edits": edits})
 
         return texts.mapInArrow(scan, "doc_id long, item_id long, start long, end long, edits long")
 
@@ -152,10 +199,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -
     return found
 
 
-def _leaks(items: Items, data: np.ndarray, limits: np.ndarray) -> set[tuple[int, ...]]:
+def _leaks(items: SimpleNamespace, data: np.ndarray, limits: np.ndarray) -> set[tuple[int, ...]]:
     """Text, item, start, end and edits of each leak in some texts."""
     regions = []
-    for item, diagonal in zip(*items.candidates(data)):
+    for item, diagonal in zip(*candidates(items, data)):
         size, edits = items.sizes[item], items.edits[item]
         low, high = diagonal - edits, diagonal + 2 * items.width + size + edits
         # The band may touch several texts; each is searched by itself.
@@ -179,7 +226,7 @@ def _leaks(items: Items, data: np.ndarray, limits: np.ndarray) -> set[tuple[int,
         leak[2] < end and leak[3] > start for start, end in copies.get((leak[0], items.ids[leak[1]]), []))}
 
 
-def _verified(items: Items, data: np.ndarray, limits: np.ndarray, item: np.ndarray,
+def _verified(items: SimpleNamespace, data: np.ndarray, limits: np.ndarray, item: np.ndarray,
               diagonal: np.ndarray, text: np.ndarray) -> set[tuple[int, ...]]:
     """The leaks among regions of texts, by their items (longest first) and diagonals."""
     most = items.width - 1  # edits of any item
