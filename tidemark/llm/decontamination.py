@@ -43,12 +43,14 @@ def _slot(grams: np.ndarray) -> np.ndarray:
     return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)
 
 
-def _with_passages(text: np.ndarray) -> list[np.ndarray]:
-    """An item and, if it is longer than that, its different passages."""
+def _with_passages(text: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """An item and, if it is longer than that, its different passages, with their places."""
     last = len(text) - PASSAGE
     starts = [*range(0, last, PASSAGE // 2), last] if last > 0 else []
-    passages = dict.fromkeys(text[at:at + PASSAGE].tobytes() for at in starts)
-    return [text, *(np.frombuffer(passage, np.uint8) for passage in passages)]
+    passages: dict[bytes, int] = {}
+    for at in starts:
+        passages.setdefault(text[at:at + PASSAGE].tobytes(), at)
+    return [(0, text), *((at, np.frombuffer(passage, np.uint8)) for passage, at in passages.items())]
 
 
 def _runs(grams: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,24 +65,28 @@ def index_items(ids: list[int], texts: list[str], edit_share: float) -> dict:
     """Benchmark items and their passages with the runs of grams they contain, sorted: arrays
     that workers can read without this package."""
     folded = [(i, _FOLD[np.frombuffer(t.encode(), np.uint8)]) for i, t in zip(ids, texts)]
-    parts = [(i, part, k == 0) for i, t in folded if len(t) >= Q
-             for k, part in enumerate(_with_passages(t))]
-    texts = [t for _, t, _ in parts]
-    sizes = np.array([len(t) for t in texts], np.int64)
+    folded = [(i, t) for i, t in folded if len(t) >= Q]
+    found = [_with_passages(t) for _, t in folded]
+    offsets, parts = zip(*(part for of_item in found for part in of_item)) if found else ((), ())
+    sizes = np.array([len(t) for t in parts], np.int64)
     # As many edits as are asked for, while one common gram must remain.
     edits = np.minimum((sizes * edit_share).astype(np.int64), sizes // Q - 1)
-    grams = np.concatenate([_grams(t) for t in texts] or [np.zeros(0, np.uint64)])
-    item = np.repeat(np.arange(len(texts)), sizes - Q + 1)
+    several = np.array([len(of_item) for of_item in found], np.int64)
+
+    count = np.array([len(t) - Q + 1 for _, t in folded], np.int64)
+    grams = np.concatenate([_grams(t) for _, t in folded] or [np.zeros(0, np.uint64)])
+    item = np.repeat(np.arange(len(folded)), count)
     first, length = _runs(grams, item)
     order = np.argsort(grams[first], kind="stable")
     first, length = first[order], length[order]
     known = np.zeros(1 << 22, bool)
     known[_slot(grams)] = True
-    begins = np.cumsum(sizes - Q + 1) - (sizes - Q + 1)
-    return {"ids": np.array([i for i, _, _ in parts]), "texts": texts, "whole": [w for _, _, w in parts],
-            "sizes": sizes, "edits": edits, "shared": sizes + 1 - Q * (edits + 1),
-            "width": int(edits.max(initial=0)) + 1, "grams": grams[first], "item": item[first],
-            "at": first - begins[item[first]], "length": length, "known": known}
+    return {"ids": np.repeat(np.array([i for i, _ in folded], np.int64), several), "texts": parts,
+            "whole": np.concatenate([np.arange(n) == 0 for n in several] or [known[:0]]), "sizes": sizes,
+            "edits": edits, "shared": sizes + 1 - Q * (edits + 1), "width": int(edits.max(initial=0)) + 1,
+            "offset": np.array(offsets, np.int64), "parts": several, "first_part": np.cumsum(several) - several,
+            "grams": grams[first], "item": item[first], "at": first - (np.cumsum(count) - count)[item[first]],
+            "length": length, "known": known}
 
 
 def _pairs_below(limit: np.ndarray, some: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -92,7 +98,8 @@ def _pairs_below(limit: np.ndarray, some: np.ndarray, others: np.ndarray) -> np.
 
 
 def candidates(items: SimpleNamespace, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Item and first diagonal of each band with enough common grams.
+    """Item or passage, and first diagonal, of each band with enough common grams.  A passage's grams
+    stand on the diagonals of its item, so only those of whole items are counted.
 
     Where a run of equal grams meets another, the pairs on each diagonal are counted by a
     formula, not listed; the rest is listed in slices of about LISTED pairs.
@@ -114,22 +121,29 @@ def candidates(items: SimpleNamespace, data: np.ndarray) -> tuple[np.ndarray, np
         some, others = np.repeat(run[start:stop], m), items.length[hit]
         lowest = np.repeat(places[start:stop], m) - items.at[hit] - others + 1
         band = lowest // items.width
-        touched = (lowest + some + others - 2) // items.width - band + 1
         key = items.item[hit] * bands + band + before
-        offset = lowest - band * items.width
-        step = np.arange(touched.sum()) - np.repeat(np.cumsum(touched) - touched, touched)
-        key, offset, some, others = (np.repeat(c, touched) for c in (key, offset, some, others))
-        end = (step + 1) * items.width - offset
-        common = _pairs_below(end, some, others) - _pairs_below(end - items.width, some, others)
-        key, where = np.unique(key + step, return_inverse=True)
+        long = np.flatnonzero(some + others > 2)
+        single, common = np.delete(key, long), np.zeros(0, np.int64)
+        if len(long):
+            key, lowest, band, some, others = (c[long] for c in (key, lowest, band, some, others))
+            touched = (lowest + some + others - 2) // items.width - band + 1
+            offset = lowest - band * items.width
+            step = np.arange(touched.sum()) - np.repeat(np.cumsum(touched) - touched, touched)
+            key, offset, some, others = (np.repeat(c, touched) for c in (key, offset, some, others))
+            end, key = (step + 1) * items.width - offset, key + step
+            common = _pairs_below(end, some, others) - _pairs_below(end - items.width, some, others)
+        key, where = np.unique(np.append(single, key[:len(common)]), return_inverse=True)
         keys.append(key)
-        counts.append(np.bincount(where, common, len(key)).astype(np.int64))
+        counts.append(np.bincount(where, np.append(np.ones(len(single), np.int64), common), len(key)).astype(np.int64))
     # A band is two widths wide, so each gram counts for two of them.
     key, where = np.unique(np.concatenate([*keys, *(k - 1 for k in keys)]), return_inverse=True)
     count = np.bincount(where, np.concatenate(counts * 2), len(key))
     item, band = np.divmod(key, bands)
-    enough = count >= items.shared[item]
-    return item[enough], (band[enough] - before) * items.width
+    several = items.parts[item]
+    part = np.repeat(items.first_part[item] - np.cumsum(several) + several, several) + np.arange(several.sum())
+    enough = np.repeat(count, several) >= items.shared[part]
+    part = part[enough]
+    return part, np.repeat((band - before) * items.width, several)[enough] + items.offset[part]
 
 
 def align(items: list[np.ndarray], texts: np.ndarray, edits: np.ndarray) -> np.ndarray:
@@ -211,25 +225,39 @@ def _leaks(items: SimpleNamespace, data: np.ndarray, limits: np.ndarray) -> set[
                     for text in range(first, min(len(limits) - 1, np.searchsorted(limits, high)))
                     if min(high, limits[text + 1]) - max(low, limits[text]) >= size - edits]
     regions = np.array(sorted(regions), np.int64).reshape(-1, 4)
+    whole = items.whole[regions[:, 1]]
+    found = _aligned(items, data, limits, regions[whole])
+    copies: dict[tuple, list] = {}
+    for text, item, start, end, _ in found:
+        copies.setdefault((text, items.ids[item]), []).append((start, end))
+
+    def new(text: int, item: int, first: int, last: int) -> bool:
+        """Passages of a copy that is whole say nothing new."""
+        return not any(first < end and last > start for start, end in copies.get((text, items.ids[item]), []))
+
+    # Wherever it stands in its region, a passage may be sure to touch such a copy.
+    rest = [(size, item, diagonal, text) for size, item, diagonal, text in regions[~whole].tolist()
+            if new(text, item, diagonal + 2 * items.width + items.edits[item] - limits[text],
+                   diagonal - size - 2 * items.edits[item] - limits[text])]
+    parts = _aligned(items, data, limits, np.array(rest, np.int64).reshape(-1, 4))
+    return found | {leak for leak in parts if new(*leak[:4])}
+
+
+def _aligned(items: SimpleNamespace, data: np.ndarray, limits: np.ndarray, regions: np.ndarray) -> set[tuple[int, ...]]:
+    """The leaks among ``regions``: negative size, item, diagonal and text, longest first."""
     found, done = set(), 0
     while done < len(regions):
         together = max(1, ALIGNED // int(4 * items.width - regions[done, 0]))
         _, item, diagonal, text = regions[done:done + together].T
         found |= _verified(items, data, limits, item, diagonal, text)
         done += together
-    copies: dict[tuple, list] = {}
-    for text, item, start, end, _ in found:
-        if items.whole[item]:
-            copies.setdefault((text, items.ids[item]), []).append((start, end))
-    # Passages of a copy that is whole say nothing new.
-    return {leak for leak in found if items.whole[leak[1]] or not any(
-        leak[2] < end and leak[3] > start for start, end in copies.get((leak[0], items.ids[leak[1]]), []))}
+    return found
 
 
 def _verified(items: SimpleNamespace, data: np.ndarray, limits: np.ndarray, item: np.ndarray,
               diagonal: np.ndarray, text: np.ndarray) -> set[tuple[int, ...]]:
     """The leaks among regions of texts, by their items (longest first) and diagonals."""
-    most = items.width - 1  # edits of any item
+    most = int(items.edits[item].max())
 
     def around(begin: np.ndarray, rows: int, direction: int) -> np.ndarray:
         """Bytes from ``begin`` on, one column each; 255 outside of the text."""
