@@ -18,17 +18,31 @@ from tidemark.session import materialize
 from tidemark.tables import read_table
 
 
+def _set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns, and all others as ``row``, so that no name clashes with what an
+    operator adds."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(F.lit(True).alias("set aside"), *others).alias("row"))
+
+
+def _restored(docs: DataFrame, columns: list[str], *used: str) -> DataFrame:
+    return docs.select(*(F.col(c) if c in used else F.col("row")[c].alias(c) for c in columns))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
-    return quality_rules.judge_documents(docs).filter("quality.kept").select(docs.columns)
+    used = ["doc_id", "text", "source"]
+    judged = quality_rules.judge_documents(_set_aside(docs, *used))
+    return _restored(judged.filter("quality.kept"), docs.columns, *used)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The same documents without lines that many repeat; ``n_chars`` follows."""
-    shorter = line_dedup.drop_repeated_lines(docs)
+    used = ["doc_id", "text"]
+    shorter = _restored(line_dedup.drop_repeated_lines(_set_aside(docs, *used)), docs.columns, *used)
     if "n_chars" in docs.columns:
         shorter = shorter.withColumn("n_chars", F.length("text").cast("long"))
-    return shorter.select(docs.columns)
+    return shorter
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -125,6 +125,18 @@ def test_near_duplicates(docs):
     assert {i: c for i, (c,) in classes.items()} == {i: together.get(i, i) for i, _ in DOCS}
 
 
+def test_first_stages_keep_columns_of_any_name(spark):
+    rows = [(i, f"{prose(40)}\n{LINE}", "host", 7, "good", 3, 4) for i in range(6)] + [(9, "few words", "host", 7, "bad", 3, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long, Quality string, "
+                                       "n_lines int, n_dropped int")
+    good = corpus_pipeline.keep_good_documents(spark, docs, "")
+    assert good.columns == docs.columns and sorted(map(tuple, good.collect())) == rows[:6]
+    shorter = corpus_pipeline.drop_common_lines(spark, good, "")
+    assert shorter.columns == docs.columns
+    expected = [(i, t if i == 5 else t.split("\n")[0]) for i, t, *_ in rows[:6]]
+    assert sorted(map(tuple, shorter.collect())) == [(i, t, "host", len(t), "good", 3, 4) for i, t in expected]
+
+
 def test_one_row_of_each_group_stays(spark):
     other = prose(60)
     rows = [(1, SHARED), (1, " ".join(EDITED)), (1, other), (2, SHARED), (None, SHARED), (None, other), (None, other)]
