@@ -1,15 +1,17 @@
 """Streaming jobs on small rows made up here, in batches and with restarts."""
 
+import datetime as dt
 import statistics
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators.compare import RowsDiffer, require_same_rows
 from tidemark.operators.fold import running_fold
 from tidemark.plans.sensor_jobs import smoothed
 from tidemark.sources.topics import page_event
-from tidemark.streaming import closed_windows, count_windows, ingest, limit_alerts, topic_records
+from tidemark.streaming import closed_windows, count_windows, ingest, limit_alerts, outages, topic_records
 from tidemark.streaming.batch_output import read_batches
 
 RECORD = "topic string, partition int, offset long, value string"
@@ -119,3 +121,36 @@ def test_folds_take_functions_that_are_not_associative(spark):
         want[seq, k] = last[k] = smoothed(last.get(k), v)
     assert {(r.seq, r.k): r.s for r in running_fold(df, "k", "seq", "v", smoothed, "s", "double").collect()} == want
     assert [smoothed(None, 20.0), smoothed(20.0, 30.0), smoothed(22.0, None)] == [20.0, 22.0, 22.0]
+
+
+ARRIVALS = [("a", 0), ("b", 3), ("a", 4), ("a", 4), ("a", 14), ("c", 19), ("a", 20), (None, 21), ("b", 22), ("a", 29),
+            ("d", 40)]
+SILENCES = {("a", 4, 14), ("a", 29, None), ("b", 3, 22), ("b", 22, None), ("c", 19, None), (None, 21, None)}
+
+
+@pytest.mark.parametrize("cuts", [(), (5,), (3, 6, 8), tuple(range(1, len(ARRIVALS)))])
+def test_silent_sensors_alert_and_come_back(spark, folder, monkeypatch, cuts):
+    monkeypatch.setattr(outages, "FULL_EVERY", 3)
+    rows = [(sensor, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=at)) for sensor, at in ARRIVALS]
+    borders = [0, *cuts, len(rows)]
+    for low, high in zip(borders, borders[1:]):
+        stream = _land(spark, folder, [rows[low:high]], "sensor_id string, arrived_at timestamp")
+        outages.alert_silent_sensors(stream, f"{folder}/out", f"{folder}/check")
+        if high == 8 and 8 in cuts:  # b has been silent since 3 and has not come back yet
+            assert ("b", 3, None) in _seconds(outages.read_silences(spark, f"{folder}/out"))
+    found = outages.read_silences(spark, f"{folder}/out")
+    assert found.count() == len(SILENCES) and _seconds(found) == SILENCES
+
+
+def _seconds(silences):
+    start = dt.datetime(2024, 1, 1)
+    return {(r.sensor_id, *(t and int((t - start).total_seconds()) for t in (r.silent_since, r.back_at)))
+            for r in silences.collect()}
+
+
+def test_tables_with_other_rows_differ(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "x")], "n int, s string")
+    assert require_same_rows(rows, rows.orderBy("s")) is rows
+    for other in (rows.distinct(), rows.unionAll(rows.limit(1)), rows.filter("n = 1")):
+        with pytest.raises(RowsDiffer):
+            require_same_rows(rows, other)
