@@ -53,17 +53,36 @@ def test_repeated_lines(docs):
     assert by_id(kept, "n_lines", "n_dropped", F.sha2("text", 256)) == models.repeated_lines(DOCS)
 
 
+RUN = "line_hash long, line_check long, held_by long, keeper long"
+
+
 def test_line_runs_are_merged(spark, docs, tmp_path):
-    runs = line_dedup.LineRuns(spark, str(tmp_path), runs_per_level=2)
-    for i in range(5):
-        runs.add(spark.createDataFrame([(7, 7, 2, i), (i, 0, 1, i)],
-                                       "line_hash long, line_check long, held_by long, keeper long"))
+    runs = line_dedup.LineRuns(spark, str(tmp_path), min_docs=100, runs_per_level=2)
+    for i in range(5, 0, -1):
+        runs.add(spark.createDataFrame([(7, 7, 2, i), (i, 0, 1, i)], RUN))
     assert [len(level) for level in runs.levels] == [1, 0, 1]
-    assert {tuple(r) for r in runs.read().collect()} == {(7, 7, 10, 4), *((i, 0, 1, i) for i in range(5))}
+    assert {tuple(r) for r in runs.read().collect()} == {(7, 7, 10, 5), *((i, 0, 1, i) for i in range(1, 6))}
     kept = line_dedup.drop_repeated_lines(docs, batch_lines=2)
     assert by_id(kept, "n_lines", "n_dropped", F.sha2("text", 256)) == models.repeated_lines(DOCS)
 
 
+def test_settled_lines_are_not_added_again(spark, tmp_path):
+    runs = line_dedup.LineRuns(spark, str(tmp_path), min_docs=3)
+    for batch in ([(1, 1, 3, 90), (2, 2, 2, 80)], [(1, 1, 5, 70), (2, 2, 1, 70), (1, 9, 1, 60)],
+                  [(1, 1, 1, 50), (2, 2, 4, 50)]):
+        runs.add(spark.createDataFrame(batch, RUN))
+    sizes = [spark.read.parquet(path).count() for path in runs.levels[0]]
+    assert sizes == [2, 2, 0]
+    assert {tuple(r) for r in runs.read().collect()} == {(1, 1, 3, 90), (2, 2, 3, 80), (1, 9, 1, 60)}
+
+
+def test_batches_of_lines_double(spark):
+    borders = line_dedup.batch_borders(spark.range(1000).select(F.col("id").alias("doc_id")), 100)
+    assert len(borders) == 4
+    assert all(abs(found - wanted) <= 11 for found, wanted in zip(borders, [900, 800, 600, 200]))
+    assert line_dedup.batch_borders(spark.range(0).select(F.col("id").alias("doc_id")), 100) == []
+
+
 def test_repeated_passages(docs):
     kept = substring_dedup.drop_repeated_passages(docs)
     assert by_id(kept, "n_words", "n_removed", F.sha2("text", 256)) == models.repeated_passages(DOCS)

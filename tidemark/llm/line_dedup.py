@@ -1,10 +1,13 @@
 """Removes lines that many documents repeat, such as menus and notices.
 
-How many documents hold a line is kept in an index of *sorted runs*: the lines of
-each batch of documents become a run of their own, and when a level has enough
-runs they are merged into one run of the next level.
-An index therefore grows by small writes and is still read as a few sorted
-tables.
+How many documents hold a line is kept in an index of *sorted runs*.  Documents come in batches,
+those with the largest ids first.  A line that enough documents of earlier batches hold is settled: its
+keeper is known and it goes from all others.  So each batch is anti-joined with the settled lines of
+the runs, and what is left becomes a run of its own.  When a level has enough runs they
+are merged into one run of the next level.
+
+Each batch holds as many lines as all before it, so the index is read a few times only and
+the work stays in proportion to the lines.
 """
 
 from __future__ import annotations
@@ -18,27 +21,32 @@ from tidemark.llm.columns import BLANKS, ascii_lower, row_mark
 from tidemark.session import materialize, run_dir
 
 KEY = ["line_hash", "line_check"]
-#: Long lines that go into the index at a time.
-BATCH_LINES = 1 << 24
+#: Long lines in the first batch; the second has as many and each later one twice as many.
+BATCH_LINES = 1 << 20
 
 
 class LineRuns:
     """Levelled sorted runs of line hashes, each with the number of documents that
-    hold the line and the one that keeps it.  ``folder`` must be on storage that all executors share; runs are
-    written once and never changed."""
+    hold the line and the one that keeps it.  A line is settled once ``min_docs`` documents hold it.
+    ``folder`` must be on storage that all executors share; runs are written once and never changed."""
 
-    def __init__(self, spark: SparkSession, folder: str, runs_per_level: int = 4):
-        self.spark, self.folder, self.runs_per_level = spark, folder, runs_per_level
+    def __init__(self, spark: SparkSession, folder: str, min_docs: int, runs_per_level: int = 4):
+        self.spark, self.folder, self.min_docs = spark, folder, min_docs
+        self.runs_per_level = runs_per_level
         self.levels: list[list[str]] = []
 
     def read(self) -> DataFrame | None:
-        """All lines seen so far: ``line_hash``, ``line_check``, ``held_by``, ``keeper``."""
+        """All lines seen so far: ``line_hash``, ``line_check``, ``held_by``, ``keeper``.  ``held_by`` of
+        settled lines leaves out the batches after that."""
         paths = [path for level in self.levels for path in level]
         return self._merged(paths) if paths else None
 
     def add(self, batch: DataFrame) -> None:
-        """Add the lines of ``batch``, which has the columns of ``read`` and one row for
-        each line.  No document may be in two batches."""
+        """Add the lines of ``batch`` that are not settled.  It has the columns of ``read`` and one row
+        for each line, and its documents have smaller ids than those of all batches before it."""
+        seen = self.read()
+        if seen is not None:
+            batch = batch.join(seen.filter(F.col("held_by") >= self.min_docs), KEY, "left_anti")
         self._write(batch, 0)
 
     def _merged(self, paths: list[str]) -> DataFrame:
@@ -70,6 +78,17 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
                     F.xxhash64(F.lit(1), "key").alias("line_check")))
 
 
+def batch_borders(lines: DataFrame, batch_lines: int) -> list[float]:
+    """Values of ``doc_id``, falling, that cut ``lines`` into batches: the first has about ``batch_lines``
+    rows and each other one as many as all before it."""
+    rows, before, shares = lines.count(), batch_lines, []
+    while before < rows:
+        shares.append(1 - before / rows)
+        before *= 2
+    found = lines.approxQuantile("doc_id", shares, 0.1 * batch_lines / rows) if shares else []
+    return sorted(set(found), reverse=True)
+
+
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
                         batch_lines: int = BATCH_LINES) -> DataFrame:
     """Drop each long line that at least ``min_docs`` documents hold from all of
@@ -77,7 +96,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
 
     Lines are compared without the blanks around them and with A-Z in lower case;
     lines shorter than ``min_chars`` characters always stay.  Documents go through
-    the run index in batches of about ``batch_lines`` long lines, by ranges of ``doc_id``.
+    the run index in batches by ranges of ``doc_id``, the first with about ``batch_lines`` long lines.
 
     Returns the rows and columns of ``docs`` (``doc_id`` a whole number, ``text``)
     with ``text`` shortened, and adds ``n_lines`` (before dropping) and
@@ -90,11 +109,9 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     lines = materialize(_lines(texts.filter("doc_id is not null"), min_chars), "long-lines")
 
-    index = LineRuns(spark, run_dir(spark, "line-runs"))
-    batches = -(-lines.count() // batch_lines)
-    shares = [i / batches for i in range(1, batches)]
-    borders = sorted(set(lines.approxQuantile("doc_id", shares, 0.1 / batches))) if shares else []
-    for low, high in zip([None, *borders], [*borders, None]):
+    index = LineRuns(spark, run_dir(spark, "line-runs"), min_docs)
+    borders = batch_borders(lines, batch_lines)
+    for low, high in zip([*borders, None], [None, *borders]):
         batch = lines
         if low is not None:
             batch = batch.filter(F.col("doc_id") >= low)
