@@ -36,10 +36,11 @@ def _routed_parse(lines: DataFrame, record) -> DataFrame:
         "route", F.when(F.col("rec").isNotNull(), F.lit(VALID)).otherwise(F.lit(QUARANTINE)))
 
 
-def _parse_and_quarantine(spark: SparkSession, lines: DataFrame, record, job: str) -> str:
+def _parse_and_quarantine(spark: SparkSession, lines: DataFrame, record, job: str,
+                          out: str | None) -> str:
     """Parse once and write valid and quarantined rows to their own folders;
     returns the output folder (``route=valid`` and ``route=quarantine``)."""
-    out = run_dir(spark, job)
+    out = out or run_dir(spark, job)
     routing.write_routes(_routed_parse(lines, record), out)
     return out
 
@@ -52,11 +53,12 @@ def _traffic_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "traffic_lines").select("seq", "arrived_at", "line")
 
 
-def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Typed readings (``seq, sensor_id, reading_time, temperature``) from raw
-    sensor lines; unparsable lines go to the quarantine output."""
+    sensor lines; unparsable lines go to the quarantine output, ``route=quarantine`` in the new
+    folder ``out``."""
     out = _parse_and_quarantine(spark, _sensor_lines(spark, data_dir), sensor_record,
-                                "parse_records")
+                                "parse_records", out)
     return spark.read.parquet(f"{out}/route={VALID}").select(
         "seq", F.col("rec.id").alias("sensor_id"), F.col("rec.timestamp").alias("reading_time"),
         F.col("rec.temperature").alias("temperature"))
@@ -88,18 +90,20 @@ FROM v WHERE nf >= 3 AND ts IS NOT NULL AND temp IS NOT NULL
 
 
 def sensor_alert_job(spark: SparkSession, data_dir: str, threshold: float = HIGH_TEMPERATURE,
-                     jump: float = JUMP_DEGREES, span: int = DEFAULT_SPAN) -> DataFrame:
+                     jump: float = JUMP_DEGREES, span: int = DEFAULT_SPAN,
+                     out: str | None = None) -> DataFrame:
     """Whole job: parse raw sensor lines, quarantine bad ones, write readings
     above ``threshold`` to the main output and the rest to a side output, and
     write jump alerts of ``jump`` degrees or more to an alert output.  Returns
-    the alerts as written."""
+    the alerts as written.  The new folder ``out`` then holds ``alerts`` and ``readings``, which has
+    the routes ``high``, ``low`` and ``quarantine``."""
     lines = _sensor_lines(spark, data_dir)
     parsed = _routed_parse(lines, sensor_record)
     t = F.col("rec.temperature")
     routed = parsed.withColumn(
         "route", F.when(F.col("rec").isNull(), F.lit(QUARANTINE))
         .when((t > F.lit(threshold)) & ~F.isnan(t), F.lit("high")).otherwise(F.lit("low")))
-    base = run_dir(spark, "sensor_alert_job")
+    base = out or run_dir(spark, "sensor_alert_job")
     routing.write_routes(routed, f"{base}/readings")
     readings = (spark.read.parquet(f"{base}/readings")
                 .filter(F.col("route").isin("high", "low"))
@@ -122,11 +126,11 @@ SELECT seq, sensor_id, previous, temp AS current FROM l WHERE abs(temp - previou
 """
 
 
-def traffic_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_parse(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Typed vehicle counts (``seq, arrived_at, signal_id, vehicles``) from raw
-    traffic lines; unparsable lines go to the quarantine output."""
+    traffic lines; unparsable lines go to the quarantine output, as in :func:`parse_records`."""
     out = _parse_and_quarantine(spark, _traffic_lines(spark, data_dir), traffic_record,
-                                "traffic_parse")
+                                "traffic_parse", out)
     return spark.read.parquet(f"{out}/route={VALID}").select(
         "seq", "arrived_at", F.col("rec.signal_id").alias("signal_id"),
         F.col("rec.vehicles").alias("vehicles"))

@@ -50,12 +50,12 @@ FROM timed_orders
 """
 
 
-def route_by_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_by_parity(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each order to the ``even`` or ``odd`` side output by the parity of its
     money (null goes to ``odd``); the main output stays empty.  The routes are
-    written to their own folders in one pass and read back."""
+    written to their own folders in the new folder ``out``, in one pass, and read back."""
     df = _orders(spark, data_dir).select("seq", "order_id", "money")
-    out = run_dir(spark, "route_by_parity")
+    out = out or run_dir(spark, "route_by_parity")
     routing.write_routes(routing.route_by_parity(df, "money"), out)
     return spark.read.parquet(out).select("seq", "order_id", "money", "route")
 
@@ -198,11 +198,12 @@ FROM w WHERE class = 'late'
 """
 
 
-def late_events(spark: SparkSession, data_dir: str, span: int = DEFAULT_SPAN) -> DataFrame:
+def late_events(spark: SparkSession, data_dir: str, span: int = DEFAULT_SPAN,
+                out: str | None = None) -> DataFrame:
     """Orders too late even for the allowed lateness, written unchanged to a
-    side output and read back from it."""
+    side output, the new folder ``out``, and read back from it."""
     c = _classified(spark, data_dir, DISORDER_MS, LATENESS_MS, span)
-    out = run_dir(spark, "late_events")
+    out = out or run_dir(spark, "late_events")
     c.filter(F.col("lateness") == lateness.TOO_LATE).select(*ORDER_COLUMNS) \
         .write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)

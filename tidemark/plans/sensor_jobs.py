@@ -164,12 +164,12 @@ SELECT sensor_id AS id, temperature FROM sensor_readings WHERE sensor_id = 'sens
 
 
 def route_by_threshold(spark: SparkSession, data_dir: str,
-                       threshold: float = HIGH_TEMPERATURE) -> DataFrame:
+                       threshold: float = HIGH_TEMPERATURE, out: str | None = None) -> DataFrame:
     """Readings above ``threshold`` to the main output (``high``), all others
-    to a side output (``low``).  Both outputs are written in one pass; the
-    result is read back from them."""
+    to a side output (``low``).  Both outputs are written in one pass to the
+    new folder ``out``; the result is read back from them."""
     df = _readings(spark, data_dir).select("seq", "sensor_id", "temperature")
-    out = run_dir(spark, "route_by_threshold")
+    out = out or run_dir(spark, "route_by_threshold")
     routing.write_routes(routing.route_by_threshold(df, "temperature", threshold), out)
     return spark.read.parquet(out).select("seq", "sensor_id", "temperature", "route")
 

@@ -40,13 +40,13 @@ WHERE topic IN ('page_events', 'sensor_csv')
 """
 
 
-def page_event_topic_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_event_topic_filter(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Page events with status exactly 'success', decoded from JSON values and
-    written to the output topic as JSON objects (nulls kept as null).  Returns
-    the kept events."""
+    written to the output topic, the new folder ``out``, as JSON objects (nulls kept as null).
+    Returns the kept events."""
     recs = topics.distinct_records(_records(spark, data_dir), [PAGE_EVENTS])
     kept = topics.decode_page_events(recs).filter(F.col("status") == SUCCESS)
-    out = run_dir(spark, "page_event_topic_filter")
+    out = out or run_dir(spark, "page_event_topic_filter")
     topics.write_topic_files(topics.encode_json(kept), out)
     return spark.read.schema("value string").text(out).select(
         F.from_json("value", "user_id bigint, page_id bigint, status string").alias("e")) \
@@ -54,12 +54,12 @@ def page_event_topic_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_topic_filter(spark: SparkSession, data_dir: str,
-                        sensor: str = SELECTED_SENSOR) -> DataFrame:
+                        sensor: str = SELECTED_SENSOR, out: str | None = None) -> DataFrame:
     """CSV readings of one sensor from the sensor topic, written to the output
-    topic as ``id,temperature`` values.  Returns the values written."""
+    topic, the new folder ``out``, as ``id,temperature`` values.  Returns the values written."""
     recs = topics.distinct_records(_records(spark, data_dir), [SENSOR_CSV])
     kept = topics.decode_sensor_csv(recs).filter(F.col("id") == sensor)
-    out = run_dir(spark, "sensor_topic_filter")
+    out = out or run_dir(spark, "sensor_topic_filter")
     topics.write_topic_files(topics.encode_sensor_csv(kept), out)
     return spark.read.schema("value string").text(out)
 
