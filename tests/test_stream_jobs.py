@@ -11,7 +11,8 @@ from tidemark.operators.compare import RowsDiffer, require_same_rows
 from tidemark.operators.fold import running_fold
 from tidemark.plans.sensor_jobs import smoothed
 from tidemark.sources.topics import page_event
-from tidemark.streaming import closed_windows, count_windows, ingest, limit_alerts, outages, topic_records
+from tidemark.streaming import (closed_windows, count_windows, ingest, keyed_state, limit_alerts, outages,
+                                topic_records)
 from tidemark.streaming.batch_output import read_batches
 
 RECORD = "topic string, partition int, offset long, value string"
@@ -154,3 +155,13 @@ def test_tables_with_other_rows_differ(spark):
     for other in (rows.distinct(), rows.unionAll(rows.limit(1)), rows.filter("n = 1")):
         with pytest.raises(RowsDiffer):
             require_same_rows(rows, other)
+
+
+def test_sums_of_count_windows_are_exact(spark, folder):
+    large = 2**53 + 1
+    batches = [[("a", 0, large), ("b", 1, None), ("a", 2, 2)], [("b", 3, None), ("a", 4, large), ("a", 5, None)]]
+    stream = _land(spark, folder, batches, "k string, seq long, v long")
+    ingest.run_to_table(keyed_state.count_windows(stream, "k", "seq", "v", 3, 2, "sum", "total"),
+                        f"{folder}/out", f"{folder}/check")
+    found = spark.read.parquet(f"{folder}/out").collect()
+    assert sorted(map(tuple, found)) == [("a", 2, large + 2), ("a", 4, large + 2), ("b", 2, None)]
