@@ -114,6 +114,21 @@ def test_window_rows_are_written_once_and_unchanged(spark, folder):
     assert run([]) == early | {("a", 40): (1, 7.0)}
 
 
+def test_late_rows_count_until_their_window_closes(spark, folder):
+    schema = "k string, at timestamp, v double"
+    closed_windows.start_input(spark, f"{folder}/ending")
+    for part in ([(None, 1, 5.0), ("a", 8, 1.0)], [(None, 2, 3.0), ("a", 12, None)], [("a", 3, 9.0)], []):
+        rows = [(k, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=at), v) for k, at, v in part]
+        if not rows:
+            closed_windows.end_input(spark, f"{folder}/ending")
+        found = closed_windows.window_apply(
+            _land(spark, folder, [rows] if rows else [], schema), "k", "at", "10 seconds",
+            lambda w: (len(w), sum(r.v is not None for r in w)), "n long, known double", f"{folder}/ending")
+        ingest.run_to_table(found, f"{folder}/out", f"{folder}/check")
+    got = {(r.k, r.window_end.second): (r.n, r.known) for r in spark.read.parquet(f"{folder}/out").collect()}
+    assert got == {(None, 10): (2, 2.0), ("a", 10): (1, 1.0), ("a", 20): (1, 0.0)}
+
+
 def test_folds_take_functions_that_are_not_associative(spark):
     rows = [(i, k, None if i % 7 == 0 else float((i * 37) % 50)) for i in range(400) for k in ("a", None, "b")[:1 + i % 3]]
     df = spark.createDataFrame(rows, "seq long, k string, v double").repartition(5)

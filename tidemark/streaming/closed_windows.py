@@ -8,11 +8,11 @@ into it, and the next run closes everything.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidemark.streaming.batch_output import write_batch
@@ -68,46 +68,22 @@ def busiest_signals(lines: DataFrame, ending: str, out_dir: str, checkpoint: str
                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-class _WindowRows(StatefulProcessor):
-    """Keeps the rows of one key and window until the watermark passes its end."""
-
-    def __init__(self, names: list[str], rows: StructType, function: Callable):
-        self.names, self.rows, self.function = names, rows, function
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.kept = handle.getListState("rows", self.rows)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        if not self.kept.exists():
-            self.handle.registerTimer(int(key[1].timestamp() * 1000))
-        self.kept.appendList([tuple(row[name] for name in self.rows.names) for row in rows])
-        yield from ()
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        rows = [Row(**dict(zip(self.rows.names, values))) for values in self.kept.get()]
-        self.kept.clear()
-        yield Row(**dict(zip(self.names, (*key, *self.function(rows)))))
-
-    def close(self) -> None:
-        pass
-
-
 def window_apply(rows: DataFrame, key: str, time: str, window: str, function: Callable[[list[Row]], tuple],
                  result: str, ending: str, delay: str = "1 second") -> DataFrame:
     """``function`` over all rows of each key's window, once it has closed.
 
     The function gets the rows' other columns in any order and returns one value for each
     column of the schema ``result``.  Output: ``key``, ``window_end`` and these.  The rows of one
-    key and window are held in memory when it closes.  Rows must have a ``time``, and those ``delay``
-    or more behind the latest time of earlier batches are dropped.
+    key and window are held in memory when it closes.  Rows must have a ``time``, and those of
+    windows that closed in earlier batches are dropped.
+
+    Spark gathers the rows in its own state, so that Python runs once for each closed window
+    and not for each key and batch.
     """
-    others = [c for c in rows.columns if c not in (key, time)]
-    found = closable(rows, time, ending, delay).withColumn("window_end", F.window(time, window)["end"])
-    # The row that ends the input belongs to no key and must not wait for a timer.
-    found = found.filter(F.col(time) < F.expr(FAR_AHEAD))
-    out = rows.select(key, F.expr("timestamp '1970-01-01'").alias("window_end")).schema
-    for field in StructType.fromDDL(result):
-        out = StructType([*out, field])
-    return found.groupBy(key, "window_end").transformWithState(
-        _WindowRows(out.names, rows.select(*others).schema, function), out, "Append", "EventTime")
+    others = F.struct(*[c for c in rows.columns if c not in (key, time)])
+    closed = (closable(rows, time, ending, delay)
+              .filter(F.col(time) < F.expr(FAR_AHEAD))  # the row that ends the input belongs to no key
+              .groupBy(key, F.window(time, window).alias("w")).agg(F.collect_list(others).alias("rows")))
+    apply = F.udf(function, StructType.fromDDL(result), useArrow=True)
+    return closed.select(key, F.col("w.end").alias("window_end"), apply("rows").alias("found")) \
+        .select(key, "window_end", "found.*")
