@@ -2,10 +2,12 @@
 
 import hashlib
 import os
+import tracemalloc
 
 import duckdb
 import models
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import jobs, phrases, set_links, shingle_join, vector_codes
@@ -75,6 +77,16 @@ def test_phrases(spark):
     assert phrases.collocations(df.limit(0)).collect() == []
 
 
+def test_words_are_read_in_little_memory():
+    texts = [" ".join(str(i * j) for j in range(300)) for i in range(3000)]  # 6 MB
+    batch = pa.record_batch({"language": np.zeros(len(texts), np.int64), "text": texts})
+    tracemalloc.start()
+    words = sum(len(starts) for _, _, starts, *_ in phrases._words(batch))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert words == 300 * len(texts) and peak < 60_000_000
+
+
 def test_phrase_scores_beyond_64_bits(spark):
     a, n, left, right = 10**12 + 7, 10**14 + 3, 10**12 + 9, 10**13 + 1
     df = spark.createDataFrame([(a, n, left, right)], "a long, n long, l long, r long")

@@ -27,6 +27,8 @@ LONGEST = 5
 #: size of the corpus, and counted by hashes below SLOTS.  Several may share a bit or a slot,
 #: which costs work but changes no result.
 BITS, SLOTS = 1 << 25, 1 << 40
+#: Bytes of text whose words are counted at a time.  Their arrays take many times as much memory.
+PART = 1 << 19
 #: A language's phrases are ranked in so many parts before the best of all parts meet.
 RANKED_PARTS = 256
 _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
@@ -40,7 +42,7 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple]:
     """Bytes, word starts, word ends, hashes by language, and whether the next word follows
     in the same piece, for some texts at a time."""
     languages = batch["language"].to_numpy().view(np.uint64)
-    for row, data, limits in rolling.text_parts(batch["text"]):
+    for row, data, limits in rolling.text_parts(batch["text"], PART):
         data = _PLAIN[data]
         starts, ends = rolling.word_bounds(data, limits)
         if not len(starts):
