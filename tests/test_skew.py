@@ -5,7 +5,7 @@ gives, while the hot key is actually cut into many buckets."""
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidemark.operators import scan, windows
+from tidemark.operators import lateness, scan, windows
 
 
 def _skewed(spark, rows=6000):
@@ -71,3 +71,11 @@ def test_sessions_match_plain_windows_under_skew(spark):
         .select("k", F.timestamp_millis("_sid").alias("session_start"),
                 F.timestamp_millis(F.col("_last") + 2_000).alias("session_end"), "n")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_watermarks_of_many_rows_are_taken_in_many_tasks(spark):
+    rows = spark.range(600_000).select(F.col("id").alias("seq"), (F.col("id") * 10).alias("t"))
+    marked = lateness.arrival_watermark(rows, "seq", "t", 3_000)
+    in_task = marked.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"))
+    assert in_task.agg(F.max("n")).first()[0] <= 300_000
+    assert marked.filter("max_before is distinct from if(seq = 0, null, t - 10)").isEmpty()

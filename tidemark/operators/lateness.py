@@ -25,14 +25,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import DEFAULT_SPAN, Running, bucket_by, running
+from tidemark.operators.scan import Running, bucket_by, running
 from tidemark.operators.windows import epoch_ms_window
 
 ON_TIME, LATE, TOO_LATE = "on_time", "late", "too_late"
+#: Sequence numbers that one step of the watermark scan covers.  Whole rows pass through it, so
+#: it holds fewer than other scans do; each step adds only one row to the summaries.
+ARRIVAL_SPAN = 1 << 16
 
 
 def arrival_watermark(df: DataFrame, seq: str, event_time: str, delay_ms: int,
-                      span: int = DEFAULT_SPAN, prior_max: int | None = None) -> DataFrame:
+                      span: int = ARRIVAL_SPAN, prior_max: int | None = None) -> DataFrame:
     """Add ``max_before`` (largest event time among rows with a smaller seq,
     null for the first) and ``watermark`` (``max_before - delay_ms``).
 
@@ -49,7 +52,7 @@ def arrival_watermark(df: DataFrame, seq: str, event_time: str, delay_ms: int,
 
 def classify(df: DataFrame, seq: str, event_time: str, window_ms: int,
              delay_ms: int, lateness_ms: int = 0,
-             span: int = DEFAULT_SPAN, prior_max: int | None = None) -> DataFrame:
+             span: int = ARRIVAL_SPAN, prior_max: int | None = None) -> DataFrame:
     """Add ``window_start_ms``, ``window_end_ms``, ``watermark`` and
     ``lateness`` (``on_time``, ``late`` or ``too_late``)."""
     marked = arrival_watermark(df, seq, event_time, delay_ms, span, prior_max) \
@@ -128,7 +131,7 @@ def window_results(classified: DataFrame, key: str, value: str, out: str) -> Dat
 
 
 def delay_profile(df: DataFrame, seq: str, event_time: str, window_ms: int,
-                  span: int = DEFAULT_SPAN) -> DataFrame:
+                  span: int = ARRIVAL_SPAN) -> DataFrame:
     """How many rows each watermark delay keeps on time, in whole seconds: ``delay_seconds``,
     ``orders`` that need just this delay, and ``on_time_orders`` that are on time under it.
 

@@ -88,7 +88,7 @@ def _classified(spark: SparkSession, data_dir: str, delay_ms: int, lateness_ms:
 
 
 def order_disorder_audit(spark: SparkSession, data_dir: str, delay_ms: int = DISORDER_MS,
-                         span: int = DEFAULT_SPAN) -> DataFrame:
+                         span: int = lateness.ARRIVAL_SPAN) -> DataFrame:
     """Each order with the watermark it met on arrival and how far its event
     time lay behind the largest event time seen before it."""
     df = _orders(spark, data_dir).select("seq", "order_id", "event_time")
@@ -110,7 +110,7 @@ FROM m
 """
 
 
-def order_event_time_sum(spark: SparkSession, data_dir: str, span: int = DEFAULT_SPAN) -> DataFrame:
+def order_event_time_sum(spark: SparkSession, data_dir: str, span: int = lateness.ARRIVAL_SPAN) -> DataFrame:
     """Money per user in 5 s event-time windows, watermark 3 s behind, no
     allowed lateness (late rows are dropped)."""
     c = _classified(spark, data_dir, DISORDER_MS, 0, span)
@@ -126,7 +126,7 @@ GROUP BY user_id, ws, we
 
 
 def order_window_stats(spark: SparkSession, data_dir: str, use_sql: bool = False,
-                       span: int = DEFAULT_SPAN) -> DataFrame:
+                       span: int = lateness.ARRIVAL_SPAN) -> DataFrame:
     """Order count, largest and smallest money per user and 5 s window, with a
     2 s watermark.  With ``use_sql`` the grouping runs as Spark SQL over the
     view ``orders_with_time``; both forms give the same rows."""
@@ -153,7 +153,7 @@ GROUP BY user_id, ws, we
 """
 
 
-def order_window_members(spark: SparkSession, data_dir: str, span: int = DEFAULT_SPAN) -> DataFrame:
+def order_window_members(spark: SparkSession, data_dir: str, span: int = lateness.ARRIVAL_SPAN) -> DataFrame:
     """The on-time orders' event times (``HH:mm:ss`` UTC, in arrival order) in
     each user's 5 s window, with the window's bounds."""
     c = _classified(spark, data_dir, DISORDER_MS, 0, span)
@@ -170,7 +170,7 @@ GROUP BY user_id, ws, we
 """
 
 
-def allowed_lateness(spark: SparkSession, data_dir: str, span: int = DEFAULT_SPAN) -> DataFrame:
+def allowed_lateness(spark: SparkSession, data_dir: str, span: int = lateness.ARRIVAL_SPAN) -> DataFrame:
     """Window sums that stay open 3 s after firing: firing 0 is the on-time
     sum, and each late order emits a corrected sum for its window."""
     c = _classified(spark, data_dir, DISORDER_MS, LATENESS_MS, span)
@@ -198,7 +198,7 @@ FROM w WHERE class = 'late'
 """
 
 
-def late_events(spark: SparkSession, data_dir: str, span: int = DEFAULT_SPAN,
+def late_events(spark: SparkSession, data_dir: str, span: int = lateness.ARRIVAL_SPAN,
                 out: str | None = None) -> DataFrame:
     """Orders too late even for the allowed lateness, written unchanged to a
     side output, the new folder ``out``, and read back from it."""
@@ -214,7 +214,7 @@ SELECT seq, order_id, user_id, money, event_time, arrived_at FROM c WHERE class
 """
 
 
-def late_class_summary(spark: SparkSession, data_dir: str, span: int = DEFAULT_SPAN) -> DataFrame:
+def late_class_summary(spark: SparkSession, data_dir: str, span: int = lateness.ARRIVAL_SPAN) -> DataFrame:
     """Per user and UTC day of event time, the numbers of on-time, late and
     too-late orders."""
     c = _classified(spark, data_dir, DISORDER_MS, LATENESS_MS, span)
@@ -263,7 +263,7 @@ FROM s GROUP BY user_id, sid
 """
 
 
-def watermark_delay_profile(spark: SparkSession, data_dir: str, span: int = DEFAULT_SPAN) -> DataFrame:
+def watermark_delay_profile(spark: SparkSession, data_dir: str, span: int = lateness.ARRIVAL_SPAN) -> DataFrame:
     """How many orders each watermark delay would keep on time, to choose one for
     the windowed jobs."""
     return lateness.delay_profile(_orders(spark, data_dir), "seq", "event_time", WINDOW_MS, span)

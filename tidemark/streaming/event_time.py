@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import lateness
-from tidemark.operators.scan import DEFAULT_SPAN
 from tidemark.operators.windows import epoch_ms_window
 from tidemark.session import materialize
 from tidemark.streaming import live_alerts
@@ -63,7 +62,7 @@ def _prior_max(spark: SparkSession, path: str, batch_id: int) -> int | None:
 def late_window_job(spark: SparkSession, orders: DataFrame, out_dir: str, checkpoint: str,
                     key: str = "user_id", seq: str = "seq", event_time: str = "event_time",
                     value: str = "money", window_ms: int = 5_000, delay_ms: int = 3_000,
-                    lateness_ms: int = 3_000, span: int = DEFAULT_SPAN,
+                    lateness_ms: int = 3_000, span: int = lateness.ARRIVAL_SPAN,
                     audit_columns: list[str] | None = None,
                     timeout_s: float | None = None) -> StreamingQuery:
     """Windowed sums with disorder and allowed lateness over a stream.
