@@ -64,6 +64,23 @@ def test_prefixes_hold_enough_shingles():
         assert len(first[0] & first[1]) >= set_links.sure_matches(min(len(x), len(y)), 85)
 
 
+def test_sets_of_too_different_sizes_do_not_meet(spark, monkeypatch):
+    # Both hold 1 to 16, as two texts with a common passage do.
+    sets = {1: [*range(1, 17), *range(100, 184)], 2: [*range(1, 17), *range(200, 244)]}
+    first = spark.createDataFrame([(n, len(e), e[:set_links.first_elements(len(e), 80)]) for n, e in sets.items()],
+                                  "node long, size long, elements array<long>")
+    whole = spark.createDataFrame(list(sets.items()), "node long, elements array<long>")
+    written, step = {}, set_links.step
+
+    def kept(df, job):
+        written[job] = step(df, job)
+        return written[job]
+
+    monkeypatch.setattr(set_links, "step", kept)
+    assert set_links.linked_sets(first, lambda nodes: whole.join(nodes, "node"), 80).isEmpty()
+    assert written["hubs"].count() == 2 and written["stranger-pairs"].isEmpty()
+
+
 def test_phrases(spark):
     words = ["of", "the", "New", "york", "city", "é中", "a", "b"]
     docs = [(lang, " ".join(w + rng.choice(["", "", "", ",", "\n", "\t", "  ", "."]) for w in

@@ -118,8 +118,8 @@ def _compared(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
 
 def prefixes(tokens: DataFrame, sure: DataFrame, job: str) -> DataFrame:
     """The prefix of each ``node``: ``token``, ``matches`` (how many the whole prefix must share
-    with another), ``needs`` (the matches from which on this token belongs to it) and ``company``
-    (matches that the node can have with all others).
+    with another), ``left`` (how many of the node's shared tokens are no rarer than this one) and
+    ``company`` (matches that the node can have with all others).
 
     ``tokens`` has each ``token`` of a node, and ``sure`` how many of them it shares with any
     similar one at least.
@@ -135,20 +135,25 @@ def prefixes(tokens: DataFrame, sure: DataFrame, job: str) -> DataFrame:
     return step(shared.withColumn("matches", F.array_min(costs)["matches"])
                 .withColumn("kept", F.expr("slice(shared, 1, cast(greatest(0, spare + matches) as int))"))
                 .withColumn("company", F.expr("aggregate(kept, 0L, (s, t) -> s + t.held - 1)"))
-                .select("node", "matches", "spare", "company", F.posexplode("kept").alias("at", "t"))
-                .select("node", "matches", "company", "t.token",
-                        F.greatest(F.lit(1), F.col("at") + 1 - F.col("spare")).alias("needs")), job)
+                .select("node", "matches", "company", F.size("shared").alias("all"), F.posexplode("kept").alias("at", "t"))
+                .select("node", "matches", "company", "t.token", (F.col("all") - F.col("at")).alias("left")), job)
 
 
-def _meeting(members: DataFrame, apart: Column) -> DataFrame:
+def _meeting(members: DataFrame, apart: Column, sure: Column) -> DataFrame:
     """Pairs of nodes, ``a`` below ``b``, that share as much of their prefixes as the shorter one
     asks for and differ in ``class``; ``apart`` says of ``side`` and ``other_side`` which pairs are
-    searched."""
-    other = members.select("token", *(F.col(c).alias(f"other_{c}") for c in ("node", "matches", "needs", "side", "class")))
+    searched.
+
+    ``sure`` tells from ``weight`` and ``other_weight`` how many tokens two nodes share at least if
+    they are similar.  That is often more than a node shares with any similar one, so a common
+    token with too few behind it does not count.
+    """
+    other = members.select("token", *(F.col(c).alias(f"other_{c}") for c in (
+        "node", "matches", "left", "side", "class", "weight")))
     matches = F.least("matches", "other_matches")
     return (members.join(other, "token")
             .filter((F.col("node") < F.col("other_node")) & (F.col("class") != F.col("other_class")) & apart)
-            .filter(F.greatest("needs", "other_needs") <= matches)
+            .filter(sure < F.least("left", "other_left") + matches)
             .groupBy(F.col("node").alias("a"), F.col("other_node").alias("b"))
             .agg(F.count("*").alias("found"), F.first(matches).alias("asked"))
             .filter("found >= asked").select("a", "b"))
@@ -200,12 +205,17 @@ def _fellow_links(sets: DataFrame, classes: DataFrame, share: int) -> DataFrame:
     far = sets.filter("not linked").groupBy("hub").agg(F.min("excess").alias("least_far"))
     sets = step(sets.join(far, "hub").join(classes, "node"), "unlinked-groups")
 
+    def shared(excess: Column) -> Column:
+        return F.greatest(F.lit(1), F.ceil(excess / (2 * (100 + share)))).cast("long")
+
     def search(some: DataFrame, partner: Column, pairs: Column, job: str) -> DataFrame:
-        sure = F.greatest(F.lit(1), F.ceil((F.col("excess") + partner) / (2 * (100 + share)))).cast("long")
+        sure = shared(F.col("excess") + partner)
         tokens = some.select("node", F.explode("apart").alias("t"), "hub").select(
             "node", F.xxhash64("hub", "t").alias("token"))
         found = prefixes(tokens, some.select("node", sure.alias("sure")), job)
-        return _meeting(found.join(some.select("node", "class", F.col("linked").alias("side")), "node"), pairs)
+        return _meeting(found.join(some.select(
+            "node", "class", F.col("linked").alias("side"), F.col("excess").alias("weight")), "node"),
+            pairs, shared(F.col("weight") + F.col("other_weight")))
 
     # Those far from the nearest one share many differences with each other, if they are similar.
     pairs = search(sets.filter("not linked"), F.col("least_far"), F.lit(True), "far-prefixes").union(
@@ -225,10 +235,12 @@ def linked_sets(first: DataFrame, read_whole: Callable[[DataFrame], DataFrame],
     ``first`` has one row for each different set: ``node``, ``size`` and its ``first_elements`` as
     ``elements``.  ``read_whole`` returns ``node`` and all ``elements`` of the nodes it is given.
     """
+    def shared(smaller: Column) -> Column:
+        return F.greatest(F.lit(1), F.floor(smaller * (100 - share) / 100)).cast("long")
+
     ceiling = F.ceil(F.col("size") * share / 100)  # the smallest partner's size
-    sure = F.greatest(F.lit(1), F.floor(ceiling * (100 - share) / 100)).cast("long")
     members = prefixes(first.select("node", F.explode("elements").alias("token")),
-                       first.select("node", sure.alias("sure")), "prefixes")
+                       first.select("node", shared(ceiling).alias("sure")), "prefixes")
 
     heads = members.groupBy("token").agg(F.max(F.struct("company", "node")).alias("head"))
     hubs = step(members.join(heads, "token").groupBy("node").agg(F.max("head")["node"].alias("hub")), "hubs")
@@ -243,7 +255,9 @@ def linked_sets(first: DataFrame, read_whole: Callable[[DataFrame], DataFrame],
     classes = step(_classes(hubs, connected(known)), "first-classes")
     groups = hubs.join(compared.filter("near").select(F.col("a").alias("node"), F.col("b").alias("near")),
                        "node", "left").select("node", F.coalesce("near", "node").alias("side"))
-    strangers = step(_meeting(members.join(groups, "node").join(classes, "node"), F.expr("side != other_side")),
-                     "stranger-pairs")
+    smaller, larger = F.least("weight", "other_weight"), F.greatest("weight", "other_weight")
+    strangers = step(_meeting(
+        members.join(groups, "node").join(classes, "node").join(first.select("node", F.col("size").alias("weight")), "node"),
+        F.expr("side != other_side") & (100 * smaller >= share * larger), shared(smaller)), "stranger-pairs")
     return step(_compared(strangers, whole, share).filter("linked").select("a", "b")
                 .union(_fellow_links(described, classes, share)).union(known), "links")
