@@ -13,8 +13,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import (chat_format, decontamination, jobs, line_dedup, near_dedup, packing, pii,
+from tidemark.llm import (chat_format, decontamination, jobs, key_filter, line_dedup, near_dedup, packing, pii,
                           quality_rules, substring_dedup, suffix_dedup, url_rules)
+from tidemark.session import materialize
 
 WORDS = ["alder", "birch", "cedar", "dogwood", "elm", "fir", "ginkgo", "hazel", "ivy", "juniper"]
 rng = np.random.default_rng(4)
@@ -166,6 +167,34 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter(kept) == Counter([*first, (1, other), (None, SHARED), (None, other)])
 
 
+def test_texts_without_a_shared_band_are_not_moved(spark, monkeypatch):
+    plans = {}
+
+    def step(df, job):
+        plans[job] = df._jdf.queryExecution().optimizedPlan().toString()
+        return materialize(df, job)
+
+    monkeypatch.setattr(near_dedup, "step", step)
+    rows = [(i, SHARED + f" {i}" if i < 5 else prose(40)) for i in range(50)]
+    found = near_dedup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert by_id(found, "class_id") == {i: (0 if i < 5 else i,) for i in range(50)}
+    # The innermost join only looks whether a row can have a partner.
+    joins = [line for line in plans["compared-texts"].splitlines() if "Join " in line]
+    assert "LeftSemi" in joins[-1] and "broadcast" in joins[-1]
+
+
+def test_rows_that_may_match_keys(spark):
+    rows = [(k, k % 7, f"text {k}") for k in range(20000)] + [(None, 3, "no id"), (None, 3, "again"), (None, 4, "no id")]
+    rows = spark.createDataFrame(rows, "a long, b long, text string")
+    for condition in ("a % 20 = 5", "a = 77", "a is null and b = 3", "false"):
+        keys = materialize(rows.filter(condition).select("a", "b"), "keys")
+        may, cannot = (Counter(map(tuple, part.collect())) for part in key_filter.split_by_keys(rows, keys, ["a", "b"]))
+        assert may + cannot == Counter(map(tuple, rows.collect()))
+        wanted = Counter(map(tuple, rows.filter(condition).collect()))
+        assert wanted <= may
+        assert (may - wanted).total() < 20003 / 8
+
+
 def test_signatures_estimate_weighted_similarity():
     shingles = rng.integers(1, 2**63, 400, dtype=np.uint64)
     a, b = rng.integers(1, 9, 400), rng.integers(1, 9, 400)

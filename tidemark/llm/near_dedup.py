@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import rolling
 from tidemark.llm.columns import row_mark
 from tidemark.llm.components import connected
+from tidemark.llm.key_filter import split_by_keys
 from tidemark.llm.set_links import SETS, linked_sets, read_sets
 from tidemark.llm.shared_stretches import step
 
@@ -167,8 +168,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     held = bands.groupBy(*band).agg(F.count("*").alias("held")).filter("held > 1")
     bands = step(bands.join(held, band), "common-bands")
     nodes = step(bands.groupBy("node").agg(F.sum("held").alias("company")), "band-members")
-    compared = step(texts.join(nodes.select("node.*"), ["doc_id", "mark"])
-                    .dropDuplicates(["doc_id", "mark"]).select(node, "text"), "compared-texts")
+    # Most texts share no band, and those stay where they are.
+    members, key = nodes.select("node.*"), ["doc_id", "mark"]
+    compared = step(split_by_keys(texts, members, key)[0].join(members, key)
+                    .dropDuplicates(key).select(node, "text"), "compared-texts")
 
     bands = step(bands.join(nodes, "node"), "common-bands")
 
