@@ -168,11 +168,13 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_rows_without_copies_are_not_moved(spark):
-    rows = [(i, SHARED if i % 50 == 0 else prose(40)) for i in range(500)]
+    ids = [k * 211 % 500 for k in range(500)]
+    rows = [(i, SHARED if i % 50 == 0 else prose(40)) for i in ids]
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     kept = [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
     assert sorted(kept) == [i for i in range(500) if i == 0 or i % 50]
-    assert sum(a > b for a, b in zip(kept, kept[1:])) < 50  # a shuffle by key would mix all
+    places = [ids.index(i) for i in kept]
+    assert sum(a > b for a, b in zip(places, places[1:])) < 50  # a shuffle by key would mix all
 
 
 def test_texts_without_a_shared_band_are_not_moved(spark, monkeypatch):
